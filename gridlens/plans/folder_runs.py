@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.periods import GRAINS, LONG_GRAINS, SHORT_GRAINS
+from gridlens.plans import alarm_reports as AR
 from gridlens.plans import status_reports as SR
 from gridlens.sources.tables import Tables, day_range
 
@@ -81,3 +82,64 @@ def _first(grain: str, lo):
     return py_period_start(lo, grain)
 
 
+
+
+# --- per-asset alarms ----------------------------------------------------------------------
+
+
+def _alarm_days(t: Tables):
+    return day_range(t.alarms, "dt", "alarm_date")
+
+
+def feeder_alarms_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return AR.feeder_alarms_daily(t.feeders, t.alarms, lo, hi)
+
+
+def feeder_alarms_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _union([AR.feeder_alarms_rollup(t.feeders, t.alarms, g, _first(g, lo), hi) for g in SHORT_GRAINS])
+
+
+def feeder_alarms_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _union([AR.feeder_alarms_long(t.feeders, t.alarms, g, _first(g, lo), hi) for g in LONG_GRAINS])
+
+
+def transformer_alarms_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return AR.transformer_alarms_daily(t.alarms, lo, hi)
+
+
+def transformer_alarms_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _union([
+        AR.transformer_alarms_rollup(t.alarms, t.transformers, g, _first(g, lo), hi) for g in SHORT_GRAINS
+    ])
+
+
+def transformer_alarms_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _union([
+        AR.transformer_alarms_long(t.alarms, t.transformers, g, _first(g, lo), hi) for g in LONG_GRAINS
+    ])
+
+
+def clean_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _union([AR.clean_alarm_rows(t.alarms, g, _first(g, lo), hi) for g in GRAINS])
+
+
+def alarm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected daily transformer alarm rows with the rules they fail."""
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    _, rejected = AR.alarm_quarantine(t.alarms, lo, hi)
+    return rejected

@@ -12,6 +12,7 @@ import datetime as _dt
 import decimal
 import math
 import os
+import re
 from pathlib import Path
 
 from gridlens.sources.tables import TABLES
@@ -19,9 +20,50 @@ from gridlens.sources.tables import TABLES
 SQL_DIR = Path(__file__).resolve().parent.parent / "plans" / "sql"
 
 
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+_PKEY = re.compile(r"PKEY\(([\w.]+),\s*([\w.']+)\)")
+_PSTART = re.compile(r"PSTART\(([\w.]+),\s*([\w.']+)\)")
+
+
+def _pkey(d: str, g: str) -> str:
+    return (
+        f"(CASE {g} WHEN 'day' THEN strftime({d}, '%Y%m%d') "
+        f"WHEN 'week' THEN CAST(date_part('isoyear', {d}) AS VARCHAR) || lpad(CAST(date_part('week', {d}) AS VARCHAR), 2, '0') "
+        f"WHEN 'month' THEN strftime({d}, '%Y%m') "
+        f"WHEN 'quarter' THEN CAST(year({d}) AS VARCHAR) || '0' || CAST(quarter({d}) AS VARCHAR) "
+        f"WHEN 'half' THEN CAST(year({d}) AS VARCHAR) || CASE WHEN month({d}) <= 6 THEN '01' ELSE '02' END "
+        f"ELSE CAST(year({d}) AS VARCHAR) END)"
+    )
+
+
+def _pstart(d: str, g: str) -> str:
+    return (
+        f"(CASE {g} WHEN 'day' THEN CAST({d} AS DATE) "
+        f"WHEN 'week' THEN CAST(date_trunc('week', {d}) AS DATE) "
+        f"WHEN 'month' THEN CAST(date_trunc('month', {d}) AS DATE) "
+        f"WHEN 'quarter' THEN CAST(date_trunc('quarter', {d}) AS DATE) "
+        f"WHEN 'half' THEN make_date(year({d}), CASE WHEN month({d}) <= 6 THEN 1 ELSE 7 END, 1) "
+        f"ELSE CAST(date_trunc('year', {d}) AS DATE) END)"
+    )
+
+
+def _expand(text: str, sources: dict[str, str], depth: int = 0) -> str:
+    if depth > 10:
+        raise ValueError("SQL includes nest too deeply")
+    text = _INCLUDE.sub(lambda m: "(" + _expand(sources[m.group(1)], sources, depth + 1) + ")", text)
+    text = _PKEY.sub(lambda m: _pkey(m.group(1), m.group(2)), text)
+    return _PSTART.sub(lambda m: _pstart(m.group(1), m.group(2)), text)
+
+
 def report_sql() -> dict[str, str]:
-    """Every report's SQL text, by report name."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Every report's SQL text, by report name.
+
+    Files may include another report's query as ``{{name}}`` and use
+    ``PKEY(date, grain)`` / ``PSTART(date, grain)`` for the period key and start.
+    Files whose name starts with an underscore are shared parts only.
+    """
+    sources = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {n: _expand(t, sources) for n, t in sources.items() if not n.startswith("_")}
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
