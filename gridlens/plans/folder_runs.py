@@ -13,10 +13,12 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlens.functions.periods import GRAINS, LONG_GRAINS, SHORT_GRAINS
+from gridlens.functions.periods import DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS
 from gridlens.plans import alarm_reports as AR
 from gridlens.plans import status_reports as SR
+from gridlens.plans import ticket_trip_reports as TT
 from gridlens.sources.tables import Tables, day_range
 
 
@@ -143,3 +145,77 @@ def alarm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     lo, hi = _alarm_days(t)
     _, rejected = AR.alarm_quarantine(t.alarms, lo, hi)
     return rejected
+
+
+# --- tickets, trips and reliability ---------------------------------------------------------
+
+
+def repair_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TT.repair_durations(Tables(spark, data_dir).tickets)
+
+
+def ticket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = day_range(t.tickets, "stat_date")
+    return _union([TT.ticket_summary(t.tickets, t.org_units, g, _first(g, lo), hi) for g in GRAINS])
+
+
+def _trip_days(t: Tables):
+    return day_range(t.switch_events, "ts")
+
+
+def untagged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _trip_days(t)
+    return _union([
+        TT.untagged_trips(t.switch_events, t.switch_tags, g, _first(g, lo), hi).drop("period_start")
+        for g in GRAINS
+    ])
+
+
+def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _trip_days(t)
+    return _union([
+        TT.enriched_trips(t.switch_events, t.switch_tags, t.switches, t.feeders, g, _first(g, lo), hi)
+        .drop("period_start")
+        for g in GRAINS
+    ])
+
+
+def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _trip_days(t)
+    return _union([
+        TT.trip_summary(t.switch_events, t.switch_tags, t.switches, t.feeders, t.org_units, g, _first(g, lo), hi)
+        for g in GRAINS
+    ])
+
+
+def trip_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _trip_days(t)
+    return TT.trip_year_to_date(t.switch_events, t.switch_tags, t.switches, t.feeders, _first(MONTH, lo), hi)
+
+
+def trip_period_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _trip_days(t)
+    return _union([
+        TT.trip_period_ratios(t.switch_events, t.switch_tags, t.switches, t.feeders, g, _first(g, lo), hi)
+        for g in (MONTH, QUARTER)
+    ])
+
+
+def device_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return TT.device_population(t.transformers, t.org_units)
+
+
+def supply_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    frames = []
+    for g in (DAY, MONTH):
+        lo, hi = day_range(t.outages.where(F.col("grain") == g), "period_start")
+        frames.append(TT.supply_reliability(t.outages, t.transformers, t.org_units, g, _first(g, lo), hi))
+    return _union(frames)

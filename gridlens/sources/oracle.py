@@ -84,32 +84,48 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         con.close()
 
 
-def _norm(v, digits: int):
-    if v is None:
-        return None
-    if isinstance(v, bool):
+def _norm(v):
+    if v is None or isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        v = float(v)
+        return float(v)
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, int):
         return float(v)
     if isinstance(v, _dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def normalized(rows, digits: int = 9) -> list[tuple]:
-    """Rows as comparable tuples, floats to ``digits`` significant digits, sorted."""
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+def _sort_key(row):
+    def k(x):
+        if isinstance(x, float):
+            x = float(f"{x:.5g}") if x != 0 else 0.0
+        return (x is None, str(type(x)), str(x))
+
+    return tuple(k(x) for x in row)
+
+
+def normalized(rows) -> list[tuple]:
+    """Rows as comparable tuples (numbers as floats), in a stable order."""
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(left: list[tuple], right: list[tuple]) -> bool:
+    """Equal multisets of normalized rows, floats compared with a relative tolerance."""
+    return len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right))
 
 
 def diff_rows(left, right, limit: int = 5) -> str:
