@@ -15,8 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions.periods import DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS
+from gridlens.functions.periods import (
+    DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, py_period_start,
+)
+from gridlens.operators import assets as A
 from gridlens.plans import alarm_reports as AR
+from gridlens.plans import registry_reports as RR
 from gridlens.plans import status_reports as SR
 from gridlens.plans import ticket_trip_reports as TT
 from gridlens.sources.tables import Tables, day_range
@@ -79,13 +83,9 @@ def transformer_status_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _first(grain: str, lo):
     """Start of the period of ``grain`` holding the first data day, so it is covered whole."""
-    from gridlens.functions.periods import py_period_start
-
     return py_period_start(lo, grain)
 
 
-
-
 # --- per-asset alarms ----------------------------------------------------------------------
 
 
@@ -219,3 +219,51 @@ def supply_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
         lo, hi = day_range(t.outages.where(F.col("grain") == g), "period_start")
         frames.append(TT.supply_reliability(t.outages, t.transformers, t.org_units, g, _first(g, lo), hi))
     return _union(frames)
+
+
+# --- registries, crosswalk and calendar -------------------------------------------------------
+
+
+def period_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RR.period_assignment(Tables(spark, data_dir).tickets)
+
+
+def asset_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return A.asset_classes(t.feeders, t.transformers)
+
+
+def readings_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return RR.readings_normalized(t.feeder_readings, t.transformer_readings)
+
+
+def feeder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return A.feeder_profile(t.feeders, t.org_units)
+
+
+def transformer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return A.transformer_profile(t.transformers, t.meter_links, t.org_units)
+
+
+def transformer_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.transformer_registry(Tables(spark, data_dir).transformers)
+
+
+def resolved_transformer_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return SR.resolved_transformer_readings(t.transformer_readings, t.meter_links, t.transformers)
+
+
+def asset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo1, hi1 = day_range(t.feeder_readings, "dt")
+    lo2, hi2 = day_range(t.transformer_readings, "dt")
+    lo, hi = min(lo1, lo2), max(hi1, hi2)
+    return _union([
+        RR.asset_coverage(t.feeders, t.transformers, t.meter_links, t.feeder_readings, t.transformer_readings,
+                          g, _first(g, lo), hi)
+        for g in GRAINS
+    ])
