@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.periods import (
-    DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, py_period_start,
+    DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, py_period_span, py_period_start,
 )
+
+COARSE_GRAINS = GRAINS[1:]
 from gridlens.operators import assets as A
 from gridlens.plans import alarm_reports as AR
 from gridlens.plans import registry_reports as RR
 from gridlens.plans import status_reports as SR
 from gridlens.plans import ticket_trip_reports as TT
+from gridlens.plans import unit_reports as UR
 from gridlens.sources.tables import Tables, day_range
 
 
@@ -267,3 +270,152 @@ def asset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                           g, _first(g, lo), hi)
         for g in GRAINS
     ])
+
+
+# --- completeness, unit alarm summaries and breakdowns -----------------------------------------
+
+
+def _feeder_days(t: Tables):
+    return day_range(t.feeder_readings, "dt")
+
+
+def _transformer_days(t: Tables):
+    return day_range(t.transformer_readings, "dt")
+
+
+def feeder_completeness_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _feeder_days(t)
+    return UR.feeder_completeness(t.feeders, t.org_units, t.meter_links, t.feeder_readings, UR.CITY, lo, hi)
+
+
+def feeder_completeness_crew(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _feeder_days(t)
+    return UR.feeder_completeness(t.feeders, t.org_units, t.meter_links, t.feeder_readings, UR.CREW, lo, hi)
+
+
+def transformer_completeness_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _transformer_days(t)
+    return UR.transformer_completeness(t.transformers, t.org_units, t.meter_links, t.transformer_readings, UR.CITY, lo, hi)
+
+
+def transformer_completeness_crew(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _transformer_days(t)
+    return UR.transformer_completeness(t.transformers, t.org_units, t.meter_links, t.transformer_readings, UR.CREW, lo, hi)
+
+
+def feeder_completeness_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _feeder_days(t)
+    frames = []
+    for g in COARSE_GRAINS:
+        glo, ghi = py_period_span(g, _first(g, lo), hi)
+        daily = _union([
+            UR.feeder_completeness(t.feeders, t.org_units, t.meter_links, t.feeder_readings, sc, glo, ghi)
+            .withColumn("scope", F.lit(sc))
+            for sc in (UR.CITY, UR.CREW)
+        ])
+        frames.append(UR.completeness_rollup(daily, g, "line_type"))
+    return _union(frames)
+
+
+def transformer_completeness_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _transformer_days(t)
+    frames = []
+    for g in COARSE_GRAINS:
+        glo, ghi = py_period_span(g, _first(g, lo), hi)
+        daily = _union([
+            UR.transformer_completeness(t.transformers, t.org_units, t.meter_links, t.transformer_readings, sc, glo, ghi)
+            .withColumn("scope", F.lit(sc))
+            for sc in (UR.CITY, UR.CREW)
+        ])
+        frames.append(UR.completeness_rollup(daily, g, "ownership"))
+    return _union(frames)
+
+
+def completeness_direct(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    flo, fhi = _feeder_days(t)
+    tlo, thi = _transformer_days(t)
+    frames = []
+    for g in GRAINS:
+        for sc in (UR.CITY, UR.CREW):
+            f = UR.completeness_report(A.FEEDER, sc, t.feeders, None, t.meter_links, t.org_units, t.feeder_readings,
+                                       g, _first(g, flo), fhi)
+            tr = UR.completeness_report(A.TRANSFORMER, sc, None, t.transformers, t.meter_links, t.org_units,
+                                        t.transformer_readings, g, _first(g, tlo), thi)
+            for kind, df in ((A.FEEDER, f), (A.TRANSFORMER, tr)):
+                frames.append(df.select(
+                    F.lit(kind).alias("asset_kind"), F.lit(sc).alias("scope"), "grain", "period_key", "unit_id",
+                    "unit_name", "unit_level", "class_value", "area", "channel", "registered", "mapped",
+                    "reporting", "expected", "collected_devices", "collected_samples",
+                ))
+    return _union(frames)
+
+
+def _unit_alarm_days(t: Tables):
+    a_lo, a_hi = _alarm_days(t)
+    return a_lo, a_hi
+
+
+def feeder_unit_alarms_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feeder_unit_alarms(spark, data_dir, UR.CITY)
+
+
+def feeder_unit_alarms_crew(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feeder_unit_alarms(spark, data_dir, UR.CREW)
+
+
+def _feeder_unit_alarms(spark, data_dir, scope):
+    t = Tables(spark, data_dir)
+    lo, hi = _unit_alarm_days(t)
+    return _union([
+        UR.feeder_unit_alarms(t.feeders, t.org_units, t.meter_links, t.feeder_readings, t.alarms, scope, g,
+                              _first(g, lo), hi)
+        for g in GRAINS
+    ])
+
+
+def transformer_unit_alarms_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _transformer_unit_alarms(spark, data_dir, UR.CITY)
+
+
+def transformer_unit_alarms_crew(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _transformer_unit_alarms(spark, data_dir, UR.CREW)
+
+
+def _transformer_unit_alarms(spark, data_dir, scope):
+    from gridlens.operators.alarms import clean_alarms as _clean
+
+    t = Tables(spark, data_dir)
+    lo, hi = _unit_alarm_days(t)
+    frames = []
+    for g in GRAINS:
+        start = _first(g, lo)
+        clean = _clean(t.alarms, A.TRANSFORMER, g, start, hi)
+        reg = UR.transformer_population_lookup(t.transformers, t.meter_links, t.org_units, g, start, hi)
+        frames.append(UR.transformer_unit_alarms(clean, t.org_units, reg, scope, g))
+    return _union(frames)
+
+
+def feeder_alarm_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _union([
+        UR.alarm_breakdown(A.FEEDER, t.feeders, None, t.meter_links, t.org_units, t.alarms, g, _first(g, lo), hi)
+        for g in GRAINS
+    ])
+
+
+def transformer_alarm_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _union([
+        UR.alarm_breakdown(A.TRANSFORMER, None, t.transformers, t.meter_links, t.org_units, t.alarms, g,
+                           _first(g, lo), hi)
+        for g in GRAINS
+    ])
