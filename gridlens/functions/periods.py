@@ -251,3 +251,93 @@ def stamp_all_grains(df: DataFrame, date_col: str, grains: Iterable[str] = GRAIN
         for g in grains
     ]
     return df.select("*", F.inline(F.array(*structs)))
+
+
+# --- several grains in one pass ----------------------------------------------------------------
+
+
+def grain_spans(grains: Iterable[str], start, end) -> dict[str, tuple[_dt.date, _dt.date]]:
+    """For each grain, the caller's ``[start, end)`` range of period starts."""
+    return {g: (py_date(start), py_date(end)) for g in grains}
+
+
+def day_span(spans: dict[str, tuple]) -> tuple[_dt.date, _dt.date]:
+    """Smallest day range covering every period of every grain in ``spans`` whole."""
+    pairs = [py_period_span(g, s, e) for g, (s, e) in spans.items()]
+    pairs = [p for p in pairs if p[1] > p[0]]
+    if not pairs:
+        d = py_date(next(iter(spans.values()))[0])
+        return d, d
+    return min(p[0] for p in pairs), max(p[1] for p in pairs)
+
+
+def stamp_grains(df: DataFrame, date_col: str, spans: dict[str, tuple]) -> DataFrame:
+    """One row per input row and grain whose period of ``date_col`` begins in that grain's range.
+
+    A range of ``None`` keeps every period of that grain.
+
+    Adds grain, period_key, period_start.  Facts are reduced per day before
+    this expansion, so it multiplies day-level rows, not raw facts.
+    """
+    structs = [
+        F.struct(
+            F.lit(g).alias("grain"),
+            period_key(date_col, g).alias("period_key"),
+            period_start(date_col, g).alias("period_start"),
+        )
+        for g in spans
+    ]
+    out = df.select("*", F.inline(F.array(*structs)))
+    cond = None
+    for g, span in spans.items():
+        if span is None:
+            c = F.col("grain") == g
+        else:
+            s, e = span
+            c = (F.col("grain") == g) & (F.col("period_start") >= F.lit(py_date(s))) & (
+                F.col("period_start") < F.lit(py_date(e))
+            )
+        cond = c if cond is None else cond | c
+    return out.where(cond)
+
+
+def period_list(spans: dict[str, tuple]) -> Column:
+    """Literal array of (grain, period_start) structs of every period in ``spans``."""
+    items = [
+        F.struct(F.lit(g).alias("grain"), F.lit(p).alias("period_start"))
+        for g, (s, e) in spans.items()
+        for p in py_period_starts(g, s, e)
+    ]
+    if not items:
+        return F.array().cast("array<struct<grain:string,period_start:date>>")
+    return F.array(*items)
+
+
+def period_key_any(start_col: str = "period_start", grain_col: str = "grain") -> Column:
+    """Period key of a period start when the grain is a column."""
+    g = F.col(grain_col)
+    expr = None
+    for gr in GRAINS:
+        k = period_key(start_col, gr)
+        expr = F.when(g == gr, k) if expr is None else expr.when(g == gr, k)
+    return expr
+
+
+def period_days_any(start_col: str = "period_start", grain_col: str = "grain") -> Column:
+    """Number of days of the period beginning on ``start_col`` when the grain is a column."""
+    g = F.col(grain_col)
+    expr = None
+    for gr in GRAINS:
+        d = F.datediff(period_end(start_col, gr), F.col(start_col))
+        expr = F.when(g == gr, d) if expr is None else expr.when(g == gr, d)
+    return expr
+
+
+def period_start_any(date, grain_col: str = "grain") -> Column:
+    """Period start of ``date`` when the grain is a column."""
+    g = F.col(grain_col)
+    expr = None
+    for gr in GRAINS:
+        s = period_start(date, gr)
+        expr = F.when(g == gr, s) if expr is None else expr.when(g == gr, s)
+    return expr

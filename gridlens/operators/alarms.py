@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.periods import DAY, assign_period, period_start, py_period_span
+from gridlens.functions.periods import assign_period, day_span, period_start_any, stamp_grains
 from gridlens.sources.tables import scan_period
 
 # The 17 base alarm codes, in code order.
@@ -57,23 +57,29 @@ def family_of(code) -> Column:
     return expr
 
 
-def clean_alarms(alarms: DataFrame, kind: str, grain: str, start, end) -> DataFrame:
-    """Alarm rows of ``kind`` that count for periods of ``grain`` beginning in ``[start, end)``.
+def clean_alarms_spans(alarms: DataFrame, kind: str, spans: dict) -> DataFrame:
+    """Alarm rows of ``kind`` that count for the periods of ``spans`` (grain -> ``[start, end)``).
 
     Feeders: ``alarm_date`` and ``dt`` both fall in the same period.
-    Transformers: ``alarm_date`` equals ``dt``.  Identical rows are kept once.
-    Adds ``grain``, ``period_key`` and ``period_start`` (of ``alarm_date``).
+    Transformers: ``alarm_date`` equals ``dt``.  Identical rows are kept once
+    (deduplicated before the grains are stamped, so the shuffle carries each
+    raw row once).  Adds ``grain``, ``period_key`` and ``period_start`` of
+    ``alarm_date``.
     """
-    lo, hi = py_period_span(grain, start, end)
+    lo, hi = day_span(spans)
     rows = scan_period(alarms, "dt", lo, hi).where(F.col("asset_kind") == kind)
     rows = scan_period(rows, "alarm_date", lo, hi)
     if kind == "transformer":
         rows = rows.where(F.col("alarm_date") == F.col("dt"))
-    elif grain != DAY:
-        rows = rows.where(period_start("alarm_date", grain) == period_start("dt", grain))
-    else:
-        rows = rows.where(F.col("alarm_date") == F.col("dt"))
-    return assign_period(rows.select(*ALARM_COLUMNS).distinct(), "alarm_date", grain)
+    stamped = stamp_grains(rows.select(*ALARM_COLUMNS).distinct(), "alarm_date", spans)
+    if kind != "transformer":
+        stamped = stamped.where(period_start_any("dt") == F.col("period_start"))
+    return stamped
+
+
+def clean_alarms(alarms: DataFrame, kind: str, grain: str, start, end) -> DataFrame:
+    """Counted alarm rows of ``kind`` for periods of ``grain`` beginning in ``[start, end)``."""
+    return clean_alarms_spans(alarms, kind, {grain: (start, end)})
 
 
 def day_summary(clean: DataFrame, keys: list[str], attrs: tuple[str, ...] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.periods import DAY, LONG_GRAINS, MONTH, SHORT_GRAINS, assign_period, py_period_span
+from gridlens.functions.periods import DAY, LONG_GRAINS, MONTH, SHORT_GRAINS, day_span, stamp_grains
 from gridlens.operators import alarms as AL
 from gridlens.operators import assets as A
 
@@ -41,33 +41,45 @@ def feeder_alarms_daily(feeders: DataFrame, alarms: DataFrame, start, end) -> Da
     return summary.select("asset_id", "day", "period_key", "code", *DAILY_MEASURES)
 
 
-def rollup_alarms(daily: DataFrame, grain: str) -> DataFrame:
-    """Merge per-code day rows into weeks or months."""
-    stamped = assign_period(daily.drop("period_key"), "day", grain)
+def rollup_alarms(daily: DataFrame, spans: dict) -> DataFrame:
+    """Merge per-code day rows into the periods of ``spans`` (grain -> range or None)."""
+    stamped = stamp_grains(daily.drop("period_key"), "day", spans)
     merged = AL.merge_alarm_rows(stamped, ["asset_id", *PERIOD_KEYS], child="day")
     return merged.select("asset_id", *PERIOD_KEYS, "code", *MERGED_MEASURES)
 
 
-def long_alarms(monthly: DataFrame, grain: str) -> DataFrame:
+def long_alarms(monthly: DataFrame, spans: dict) -> DataFrame:
     """Merge per-code month rows into quarters, halves or years (months compared as dates)."""
-    stamped = assign_period(
-        monthly.drop("grain", "period_key").withColumnRenamed("period_start", "month_start"),
-        "month_start", grain,
-    )
+    rows = monthly.drop("grain", "period_key").withColumnRenamed("period_start", "month_start")
+    stamped = stamp_grains(rows, "month_start", spans)
     merged = AL.merge_alarm_rows(stamped, ["asset_id", *PERIOD_KEYS], child="month_start", days_col="alarm_days")
     return merged.select("asset_id", *PERIOD_KEYS, "code", *MERGED_MEASURES)
 
 
+def _checked(spans: dict, allowed) -> dict:
+    for g in spans:
+        _check(g, allowed)
+    return spans
+
+
+def feeder_alarms_rollups(feeders: DataFrame, alarms: DataFrame, spans: dict) -> DataFrame:
+    """Feeder alarm summaries of weeks and/or months, from day rows computed once."""
+    lo, hi = day_span(_checked(spans, SHORT_GRAINS))
+    return rollup_alarms(feeder_alarms_daily(feeders, alarms, lo, hi), spans)
+
+
+def feeder_alarms_longs(feeders: DataFrame, alarms: DataFrame, spans: dict) -> DataFrame:
+    """Feeder alarm summaries of quarters, halves and/or years, from month rows."""
+    lo, hi = day_span(_checked(spans, LONG_GRAINS))
+    return long_alarms(feeder_alarms_rollups(feeders, alarms, {MONTH: (lo, hi)}), spans)
+
+
 def feeder_alarms_rollup(feeders: DataFrame, alarms: DataFrame, grain: str, start, end) -> DataFrame:
-    _check(grain, SHORT_GRAINS)
-    lo, hi = py_period_span(grain, start, end)
-    return rollup_alarms(feeder_alarms_daily(feeders, alarms, lo, hi), grain)
+    return feeder_alarms_rollups(feeders, alarms, {grain: (start, end)})
 
 
 def feeder_alarms_long(feeders: DataFrame, alarms: DataFrame, grain: str, start, end) -> DataFrame:
-    _check(grain, LONG_GRAINS)
-    lo, hi = py_period_span(grain, start, end)
-    return long_alarms(feeder_alarms_rollup(feeders, alarms, MONTH, lo, hi), grain)
+    return feeder_alarms_longs(feeders, alarms, {grain: (start, end)})
 
 
 def transformer_alarms_daily(alarms: DataFrame, start, end) -> DataFrame:
@@ -94,32 +106,39 @@ def _with_registry(merged: DataFrame, transformers: DataFrame) -> DataFrame:
     )
 
 
-def rollup_transformer_alarms(daily: DataFrame, transformers: DataFrame, grain: str) -> DataFrame:
-    return _with_registry(rollup_alarms(daily, grain), transformers)
+def rollup_transformer_alarms(daily: DataFrame, transformers: DataFrame, spans: dict) -> DataFrame:
+    return _with_registry(rollup_alarms(daily, spans), transformers)
+
+
+def long_transformer_alarms(monthly: DataFrame, transformers: DataFrame, spans: dict) -> DataFrame:
+    return _with_registry(long_alarms(monthly, spans), transformers)
+
+
+def transformer_alarms_rollups(alarms: DataFrame, transformers: DataFrame, spans: dict) -> DataFrame:
+    """Transformer alarm summaries of weeks and/or months for registered transformers."""
+    lo, hi = day_span(_checked(spans, SHORT_GRAINS))
+    return rollup_transformer_alarms(transformer_alarms_daily(alarms, lo, hi), transformers, spans)
 
 
-def long_transformer_alarms(monthly: DataFrame, transformers: DataFrame, grain: str) -> DataFrame:
-    return _with_registry(long_alarms(monthly, grain), transformers)
+def transformer_alarms_longs(alarms: DataFrame, transformers: DataFrame, spans: dict) -> DataFrame:
+    """Transformer alarm summaries of quarters, halves and/or years from month rows."""
+    lo, hi = day_span(_checked(spans, LONG_GRAINS))
+    monthly = rollup_alarms(transformer_alarms_daily(alarms, lo, hi), {MONTH: (lo, hi)})
+    return long_transformer_alarms(monthly, transformers, spans)
 
 
 def transformer_alarms_rollup(alarms: DataFrame, transformers: DataFrame, grain: str, start, end) -> DataFrame:
-    _check(grain, SHORT_GRAINS)
-    lo, hi = py_period_span(grain, start, end)
-    daily = transformer_alarms_daily(alarms, lo, hi)
-    return rollup_transformer_alarms(daily, transformers, grain)
+    return transformer_alarms_rollups(alarms, transformers, {grain: (start, end)})
 
 
 def transformer_alarms_long(alarms: DataFrame, transformers: DataFrame, grain: str, start, end) -> DataFrame:
-    _check(grain, LONG_GRAINS)
-    lo, hi = py_period_span(grain, start, end)
-    monthly = transformer_alarms_rollup(alarms, transformers, MONTH, lo, hi)
-    return long_transformer_alarms(monthly, transformers, grain)
+    return transformer_alarms_longs(alarms, transformers, {grain: (start, end)})
 
 
-def clean_alarm_rows(alarms: DataFrame, grain: str, start, end) -> DataFrame:
-    """Counted alarm rows of both kinds for periods of ``grain``, identical rows once."""
-    both = AL.clean_alarms(alarms, A.FEEDER, grain, start, end).unionByName(
-        AL.clean_alarms(alarms, A.TRANSFORMER, grain, start, end)
+def clean_alarm_rows(alarms: DataFrame, spans: dict) -> DataFrame:
+    """Counted alarm rows of both kinds for the periods of ``spans``, identical rows once."""
+    both = AL.clean_alarms_spans(alarms, A.FEEDER, spans).unionByName(
+        AL.clean_alarms_spans(alarms, A.TRANSFORMER, spans)
     )
     return both.select("grain", "period_key", *AL.ALARM_COLUMNS)
 

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.periods import (
-    DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, py_period_span, py_period_start,
+    DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, py_period_start,
 )
 
-COARSE_GRAINS = GRAINS[1:]
+from gridlens.operators import alarms as AL
 from gridlens.operators import assets as A
 from gridlens.plans import alarm_reports as AR
 from gridlens.plans import registry_reports as RR
@@ -28,6 +28,8 @@ from gridlens.plans import ticket_trip_reports as TT
 from gridlens.plans import unit_reports as UR
 from gridlens.sources.tables import Tables, day_range
 
+COARSE_GRAINS = GRAINS[1:]
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -45,19 +47,13 @@ def feeder_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def feeder_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = day_range(t.feeder_readings, "dt")
-    return _union([
-        SR.feeder_status_rollup(t.feeders, t.org_units, t.feeder_readings, g, _first(g, lo), hi)
-        for g in SHORT_GRAINS
-    ])
+    return SR.feeder_status_rollups(t.feeders, t.org_units, t.feeder_readings, _spans(SHORT_GRAINS, lo, hi))
 
 
 def feeder_status_long(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = day_range(t.feeder_readings, "dt")
-    return _union([
-        SR.feeder_status_long(t.feeders, t.org_units, t.feeder_readings, g, _first(g, lo), hi)
-        for g in LONG_GRAINS
-    ])
+    return SR.feeder_status_longs(t.feeders, t.org_units, t.feeder_readings, _spans(LONG_GRAINS, lo, hi))
 
 
 def transformer_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,19 +65,13 @@ def transformer_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def transformer_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = day_range(t.transformer_readings, "dt")
-    return _union([
-        SR.transformer_status_rollup(t.transformers, t.meter_links, t.transformer_readings, g, _first(g, lo), hi)
-        for g in SHORT_GRAINS
-    ])
+    return SR.transformer_status_rollups(t.transformers, t.meter_links, t.transformer_readings, _spans(SHORT_GRAINS, lo, hi))
 
 
 def transformer_status_long(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = day_range(t.transformer_readings, "dt")
-    return _union([
-        SR.transformer_status_long(t.transformers, t.meter_links, t.transformer_readings, g, _first(g, lo), hi)
-        for g in LONG_GRAINS
-    ])
+    return SR.transformer_status_longs(t.transformers, t.meter_links, t.transformer_readings, _spans(LONG_GRAINS, lo, hi))
 
 
 def _first(grain: str, lo):
@@ -89,6 +79,11 @@ def _first(grain: str, lo):
     return py_period_start(lo, grain)
 
 
+def _spans(grains, lo, hi) -> dict:
+    """Per grain, the periods from the one holding the first data day up to the last data day."""
+    return {g: (_first(g, lo), hi) for g in grains}
+
+
 # --- per-asset alarms ----------------------------------------------------------------------
 
 
@@ -105,13 +100,13 @@ def feeder_alarms_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def feeder_alarms_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = _alarm_days(t)
-    return _union([AR.feeder_alarms_rollup(t.feeders, t.alarms, g, _first(g, lo), hi) for g in SHORT_GRAINS])
+    return AR.feeder_alarms_rollups(t.feeders, t.alarms, _spans(SHORT_GRAINS, lo, hi))
 
 
 def feeder_alarms_long(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = _alarm_days(t)
-    return _union([AR.feeder_alarms_long(t.feeders, t.alarms, g, _first(g, lo), hi) for g in LONG_GRAINS])
+    return AR.feeder_alarms_longs(t.feeders, t.alarms, _spans(LONG_GRAINS, lo, hi))
 
 
 def transformer_alarms_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,23 +118,19 @@ def transformer_alarms_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def transformer_alarms_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = _alarm_days(t)
-    return _union([
-        AR.transformer_alarms_rollup(t.alarms, t.transformers, g, _first(g, lo), hi) for g in SHORT_GRAINS
-    ])
+    return AR.transformer_alarms_rollups(t.alarms, t.transformers, _spans(SHORT_GRAINS, lo, hi))
 
 
 def transformer_alarms_long(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = _alarm_days(t)
-    return _union([
-        AR.transformer_alarms_long(t.alarms, t.transformers, g, _first(g, lo), hi) for g in LONG_GRAINS
-    ])
+    return AR.transformer_alarms_longs(t.alarms, t.transformers, _spans(LONG_GRAINS, lo, hi))
 
 
 def clean_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = _alarm_days(t)
-    return _union([AR.clean_alarm_rows(t.alarms, g, _first(g, lo), hi) for g in GRAINS])
+    return AR.clean_alarm_rows(t.alarms, _spans(GRAINS, lo, hi))
 
 
 def alarm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,56 +301,36 @@ def transformer_completeness_crew(spark: SparkSession, data_dir: str) -> DataFra
 def feeder_completeness_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = _feeder_days(t)
-    frames = []
-    for g in COARSE_GRAINS:
-        glo, ghi = py_period_span(g, _first(g, lo), hi)
-        daily = _union([
-            UR.feeder_completeness(t.feeders, t.org_units, t.meter_links, t.feeder_readings, sc, glo, ghi)
-            .withColumn("scope", F.lit(sc))
-            for sc in (UR.CITY, UR.CREW)
-        ])
-        frames.append(UR.completeness_rollup(daily, g, "line_type"))
-    return _union(frames)
+    return UR.completeness_rollup_from_readings(
+        A.FEEDER, t.feeders, None, t.meter_links, t.org_units, t.feeder_readings, _spans(COARSE_GRAINS, lo, hi)
+    )
 
 
 def transformer_completeness_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = _transformer_days(t)
-    frames = []
-    for g in COARSE_GRAINS:
-        glo, ghi = py_period_span(g, _first(g, lo), hi)
-        daily = _union([
-            UR.transformer_completeness(t.transformers, t.org_units, t.meter_links, t.transformer_readings, sc, glo, ghi)
-            .withColumn("scope", F.lit(sc))
-            for sc in (UR.CITY, UR.CREW)
-        ])
-        frames.append(UR.completeness_rollup(daily, g, "ownership"))
-    return _union(frames)
+    return UR.completeness_rollup_from_readings(
+        A.TRANSFORMER, None, t.transformers, t.meter_links, t.org_units, t.transformer_readings,
+        _spans(COARSE_GRAINS, lo, hi),
+    )
 
 
 def completeness_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     flo, fhi = _feeder_days(t)
     tlo, thi = _transformer_days(t)
-    frames = []
-    for g in GRAINS:
-        for sc in (UR.CITY, UR.CREW):
-            f = UR.completeness_report(A.FEEDER, sc, t.feeders, None, t.meter_links, t.org_units, t.feeder_readings,
-                                       g, _first(g, flo), fhi)
-            tr = UR.completeness_report(A.TRANSFORMER, sc, None, t.transformers, t.meter_links, t.org_units,
-                                        t.transformer_readings, g, _first(g, tlo), thi)
-            for kind, df in ((A.FEEDER, f), (A.TRANSFORMER, tr)):
-                frames.append(df.select(
-                    F.lit(kind).alias("asset_kind"), F.lit(sc).alias("scope"), "grain", "period_key", "unit_id",
-                    "unit_name", "unit_level", "class_value", "area", "channel", "registered", "mapped",
-                    "reporting", "expected", "collected_devices", "collected_samples",
-                ))
-    return _union(frames)
-
-
-def _unit_alarm_days(t: Tables):
-    a_lo, a_hi = _alarm_days(t)
-    return a_lo, a_hi
+    scopes = (UR.CITY, UR.CREW)
+    f = UR.completeness_report(A.FEEDER, scopes, t.feeders, None, t.meter_links, t.org_units, t.feeder_readings,
+                               _spans(GRAINS, flo, fhi))
+    tr = UR.completeness_report(A.TRANSFORMER, scopes, None, t.transformers, t.meter_links, t.org_units,
+                                t.transformer_readings, _spans(GRAINS, tlo, thi))
+    cols = [
+        "scope", "grain", "period_key", "unit_id", "unit_name", "unit_level", "class_value", "area", "channel",
+        "registered", "mapped", "reporting", "expected", "collected_devices", "collected_samples",
+    ]
+    return f.select(F.lit(A.FEEDER).alias("asset_kind"), *cols).unionByName(
+        tr.select(F.lit(A.TRANSFORMER).alias("asset_kind"), *cols)
+    )
 
 
 def feeder_unit_alarms_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,12 +343,9 @@ def feeder_unit_alarms_crew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feeder_unit_alarms(spark, data_dir, scope):
     t = Tables(spark, data_dir)
-    lo, hi = _unit_alarm_days(t)
-    return _union([
-        UR.feeder_unit_alarms(t.feeders, t.org_units, t.meter_links, t.feeder_readings, t.alarms, scope, g,
-                              _first(g, lo), hi)
-        for g in GRAINS
-    ])
+    lo, hi = _alarm_days(t)
+    return UR.feeder_unit_alarms(t.feeders, t.org_units, t.meter_links, t.feeder_readings, t.alarms, scope,
+                                 _spans(GRAINS, lo, hi))
 
 
 def transformer_unit_alarms_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,33 +357,22 @@ def transformer_unit_alarms_crew(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _transformer_unit_alarms(spark, data_dir, scope):
-    from gridlens.operators.alarms import clean_alarms as _clean
-
     t = Tables(spark, data_dir)
-    lo, hi = _unit_alarm_days(t)
-    frames = []
-    for g in GRAINS:
-        start = _first(g, lo)
-        clean = _clean(t.alarms, A.TRANSFORMER, g, start, hi)
-        reg = UR.transformer_population_lookup(t.transformers, t.meter_links, t.org_units, g, start, hi)
-        frames.append(UR.transformer_unit_alarms(clean, t.org_units, reg, scope, g))
-    return _union(frames)
+    lo, hi = _alarm_days(t)
+    spans = _spans(GRAINS, lo, hi)
+    clean = AL.clean_alarms_spans(t.alarms, A.TRANSFORMER, spans)
+    reg = UR.transformer_population_lookup(t.transformers, t.meter_links, t.org_units, spans)
+    return UR.transformer_unit_alarms(clean, t.org_units, reg, scope)
 
 
 def feeder_alarm_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = _alarm_days(t)
-    return _union([
-        UR.alarm_breakdown(A.FEEDER, t.feeders, None, t.meter_links, t.org_units, t.alarms, g, _first(g, lo), hi)
-        for g in GRAINS
-    ])
+    return UR.alarm_breakdown(A.FEEDER, t.feeders, None, t.meter_links, t.org_units, t.alarms, _spans(GRAINS, lo, hi))
 
 
 def transformer_alarm_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = _alarm_days(t)
-    return _union([
-        UR.alarm_breakdown(A.TRANSFORMER, None, t.transformers, t.meter_links, t.org_units, t.alarms, g,
-                           _first(g, lo), hi)
-        for g in GRAINS
-    ])
+    return UR.alarm_breakdown(A.TRANSFORMER, None, t.transformers, t.meter_links, t.org_units, t.alarms,
+                              _spans(GRAINS, lo, hi))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.periods import (
-    DAY, LONG_GRAINS, MONTH, SHORT_GRAINS, assign_period, period_key, py_date, py_period_span,
+    DAY, LONG_GRAINS, MONTH, SHORT_GRAINS, day_span, period_key, py_date, stamp_grains,
 )
 from gridlens.operators import assets as A
 from gridlens.operators import status as S
@@ -69,21 +69,23 @@ def feeder_status_daily(
     )
 
 
-def rollup_feeder_status(daily: DataFrame, grain: str, strict: bool = True) -> DataFrame:
-    """Merge feeder day rows into weeks or months; attributes from the latest day."""
-    stamped = assign_period(daily, "day", grain)
+def _month_rows(monthly: DataFrame) -> DataFrame:
+    return monthly.drop("grain", "period_key").withColumnRenamed("period_start", "month_start")
+
+
+def rollup_feeder_status(daily: DataFrame, spans: dict, strict: bool = True) -> DataFrame:
+    """Merge feeder day rows into the periods of ``spans`` (grain -> range or None);
+    attributes from the latest day."""
+    stamped = stamp_grains(daily.drop("period_key"), "day", spans)
     merged = S.merge_status(
         stamped, ["asset_id", *PERIOD_KEYS], strict=strict, latest=FEEDER_ATTRS, order_col="day"
     )
     return merged.select("asset_id", *PERIOD_KEYS, *FEEDER_ATTRS, *S.MEASURE_COLUMNS)
 
 
-def long_feeder_status(monthly: DataFrame, grain: str, strict: bool = True) -> DataFrame:
+def long_feeder_status(monthly: DataFrame, spans: dict, strict: bool = True) -> DataFrame:
     """Merge feeder month rows into quarters, halves or years (months compared as dates)."""
-    stamped = assign_period(
-        monthly.drop("grain", "period_key").withColumnRenamed("period_start", "month_start"),
-        "month_start", grain,
-    )
+    stamped = stamp_grains(_month_rows(monthly), "month_start", spans)
     merged = S.merge_status(
         stamped, ["asset_id", *PERIOD_KEYS], strict=strict, latest=FEEDER_ATTRS,
         order_col="month_start",
@@ -91,24 +93,43 @@ def long_feeder_status(monthly: DataFrame, grain: str, strict: bool = True) -> D
     return merged.select("asset_id", *PERIOD_KEYS, *FEEDER_ATTRS, *S.MEASURE_COLUMNS)
 
 
+def feeder_status_rollups(
+    feeders: DataFrame, org_units: DataFrame, feeder_readings: DataFrame, spans: dict
+) -> DataFrame:
+    """Feeder status of weeks and/or months; ``spans`` maps each grain to its ``[start, end)``.
+
+    The daily rows are computed once for all grains and expanded per grain.
+    """
+    for g in spans:
+        _check_grain(g, SHORT_GRAINS)
+    lo, hi = day_span(spans)
+    daily = feeder_status_daily(feeders, org_units, feeder_readings, lo, hi)
+    return rollup_feeder_status(daily, spans)
+
+
+def feeder_status_longs(
+    feeders: DataFrame, org_units: DataFrame, feeder_readings: DataFrame, spans: dict
+) -> DataFrame:
+    """Feeder status of quarters, halves and/or years from the month rows of the same span."""
+    for g in spans:
+        _check_grain(g, LONG_GRAINS)
+    lo, hi = day_span(spans)
+    monthly = feeder_status_rollups(feeders, org_units, feeder_readings, {MONTH: (lo, hi)})
+    return long_feeder_status(monthly, spans)
+
+
 def feeder_status_rollup(
     feeders: DataFrame, org_units: DataFrame, feeder_readings: DataFrame, grain: str, start, end
 ) -> DataFrame:
     """Per feeder and week or month beginning in ``[start, end)``."""
-    _check_grain(grain, SHORT_GRAINS)
-    lo, hi = py_period_span(grain, start, end)
-    daily = feeder_status_daily(feeders, org_units, feeder_readings, lo, hi)
-    return rollup_feeder_status(daily, grain)
+    return feeder_status_rollups(feeders, org_units, feeder_readings, {grain: (start, end)})
 
 
 def feeder_status_long(
     feeders: DataFrame, org_units: DataFrame, feeder_readings: DataFrame, grain: str, start, end
 ) -> DataFrame:
     """Per feeder and quarter, half or year beginning in ``[start, end)``."""
-    _check_grain(grain, LONG_GRAINS)
-    lo, hi = py_period_span(grain, start, end)
-    monthly = feeder_status_rollup(feeders, org_units, feeder_readings, MONTH, lo, hi)
-    return long_feeder_status(monthly, grain)
+    return feeder_status_longs(feeders, org_units, feeder_readings, {grain: (start, end)})
 
 
 # --- transformers -----------------------------------------------------------------------
@@ -165,10 +186,10 @@ def transformer_status_daily(
 
 
 def rollup_transformer_status(
-    daily: DataFrame, transformers: DataFrame, meter_links: DataFrame, grain: str
+    daily: DataFrame, transformers: DataFrame, meter_links: DataFrame, spans: dict
 ) -> DataFrame:
-    """Merge transformer day rows into weeks or months; profile from the current registry."""
-    stamped = assign_period(daily, "day", grain)
+    """Merge transformer day rows into the periods of ``spans``; profile from the current registry."""
+    stamped = stamp_grains(daily.drop("period_key"), "day", spans)
     merged = S.merge_status(stamped, ["asset_id", *PERIOD_KEYS])
     profile = transformer_status_profile(transformers, meter_links)
     return merged.join(profile, "asset_id", "inner").select(
@@ -177,13 +198,10 @@ def rollup_transformer_status(
 
 
 def long_transformer_status(
-    monthly: DataFrame, transformers: DataFrame, meter_links: DataFrame, grain: str
+    monthly: DataFrame, transformers: DataFrame, meter_links: DataFrame, spans: dict
 ) -> DataFrame:
     """Merge transformer month rows into quarters, halves or years."""
-    stamped = assign_period(
-        monthly.drop("grain", "period_key").withColumnRenamed("period_start", "month_start"),
-        "month_start", grain,
-    )
+    stamped = stamp_grains(_month_rows(monthly), "month_start", spans)
     merged = S.merge_status(stamped, ["asset_id", *PERIOD_KEYS])
     profile = transformer_status_profile(transformers, meter_links)
     return merged.join(profile, "asset_id", "inner").select(
@@ -191,21 +209,37 @@ def long_transformer_status(
     )
 
 
+def transformer_status_rollups(
+    transformers: DataFrame, meter_links: DataFrame, transformer_readings: DataFrame, spans: dict
+) -> DataFrame:
+    """Transformer status of weeks and/or months, from day rows computed once."""
+    for g in spans:
+        _check_grain(g, SHORT_GRAINS)
+    lo, hi = day_span(spans)
+    daily = transformer_status_daily(transformers, meter_links, transformer_readings, lo, hi)
+    return rollup_transformer_status(daily, transformers, meter_links, spans)
+
+
+def transformer_status_longs(
+    transformers: DataFrame, meter_links: DataFrame, transformer_readings: DataFrame, spans: dict
+) -> DataFrame:
+    """Transformer status of quarters, halves and/or years from month rows."""
+    for g in spans:
+        _check_grain(g, LONG_GRAINS)
+    lo, hi = day_span(spans)
+    monthly = transformer_status_rollups(transformers, meter_links, transformer_readings, {MONTH: (lo, hi)})
+    return long_transformer_status(monthly, transformers, meter_links, spans)
+
+
 def transformer_status_rollup(
     transformers: DataFrame, meter_links: DataFrame, transformer_readings: DataFrame, grain: str, start, end
 ) -> DataFrame:
     """Per registered transformer and week or month beginning in ``[start, end)``."""
-    _check_grain(grain, SHORT_GRAINS)
-    lo, hi = py_period_span(grain, start, end)
-    daily = transformer_status_daily(transformers, meter_links, transformer_readings, lo, hi)
-    return rollup_transformer_status(daily, transformers, meter_links, grain)
+    return transformer_status_rollups(transformers, meter_links, transformer_readings, {grain: (start, end)})
 
 
 def transformer_status_long(
     transformers: DataFrame, meter_links: DataFrame, transformer_readings: DataFrame, grain: str, start, end
 ) -> DataFrame:
     """Per registered transformer and quarter, half or year beginning in ``[start, end)``."""
-    _check_grain(grain, LONG_GRAINS)
-    lo, hi = py_period_span(grain, start, end)
-    monthly = transformer_status_rollup(transformers, meter_links, transformer_readings, MONTH, lo, hi)
-    return long_transformer_status(monthly, transformers, meter_links, grain)
+    return transformer_status_longs(transformers, meter_links, transformer_readings, {grain: (start, end)})

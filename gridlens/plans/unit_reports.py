@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import classify
 from gridlens.functions.periods import (
-    DAY, assign_period, in_span, period_end, period_key, py_period_end, py_period_starts,
+    DAY, assign_period, day_span, in_span, period_days_any, period_key_any, period_list, stamp_grains,
 )
 from gridlens.operators import alarms as AL
 from gridlens.operators import assets as A
@@ -36,8 +36,8 @@ CHANNELS = ("ua", "ub", "uc", "ia", "ib", "ic", "pf", "p", "q")
 # source column of each channel in each telemetry table; pf has no source
 FEEDER_CHANNEL_SOURCE = {"ua": "uab", "ub": "ubc", "uc": "uca", "ia": "ia", "ib": "ib", "ic": "ic", "p": "p", "q": "q"}
 TRANSFORMER_CHANNEL_SOURCE = {"ua": "ua", "ub": "ub", "uc": "uc", "ia": "ia", "ib": "ib", "ic": "ic", "p": "p", "q": "q"}
-GROUP = ["unit_id", "unit_name", "unit_level", "class_value", "area"]
-GROUP_KEYS = ["unit_id", "class_value", "area"]
+GROUP = ["scope", "unit_id", "unit_name", "unit_level", "class_value", "area"]
+GROUP_KEYS = ["scope", "unit_id", "class_value", "area"]
 
 
 def _union(frames):
@@ -54,18 +54,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _periods_array(grain: str, start, end) -> tuple[Column, list]:
-    starts = py_period_starts(grain, start, end)
-    arr = F.array(*[F.lit(s) for s in starts]) if starts else F.array().cast("array<date>")
-    return arr, starts
-
-
-def _span(starts, grain):
-    if not starts:
-        return None, None
-    return starts[0], py_period_end(starts[-1], grain)
-
-
 def share(affected: Column, registered: Column) -> Column:
     """round(affected * 100 / registered, 2), halves away from zero, NULL without a population."""
     num = affected.cast("decimal(20,0)") * F.lit(100)
@@ -79,11 +67,11 @@ def share(affected: Column, registered: Column) -> Column:
 def feeder_units(feeders: DataFrame, org_units: DataFrame, scope: str, known_only: bool = False) -> DataFrame:
     """Feeders with a rural flag under their city (or crew) and its parent.
 
-    Columns: asset_id, unit_id, unit_name, unit_level, class_value (line type), area, rating.
+    Columns: scope, asset_id, unit_id, unit_name, unit_level, class_value (line type), area, rating.
     """
     src = "city_id" if scope == CITY else "crew_id"
     reg = A.feeder_registry(feeders).where(F.col("rural_flag").isNotNull()).select(
-        "asset_id", F.col(src).alias("_src"), F.col("line_type").alias("class_value"),
+        F.lit(scope).alias("scope"), "asset_id", F.col(src).alias("_src"), F.col("line_type").alias("class_value"),
         classify.area_alarm("rural_flag").alias("area"), "rating",
     )
     return unit_and_parent(reg, "_src", org_units, known_only).drop("_src")
@@ -93,7 +81,8 @@ def transformer_units(transformers: DataFrame, org_units: DataFrame, scope: str,
     """Transformers with a rural flag under their city (or crew) and its parent; class is ownership."""
     src = "city_id" if scope == CITY else "crew_id"
     reg = A.transformer_assets(transformers).where(F.col("rural_flag").isNotNull()).select(
-        "asset_id", F.col(src).alias("_src"), classify.ownership("ownership_code").alias("class_value"),
+        F.lit(scope).alias("scope"), "asset_id", F.col(src).alias("_src"),
+        classify.ownership("ownership_code").alias("class_value"),
         classify.area_alarm("rural_flag").alias("area"), "rating",
     )
     return unit_and_parent(reg, "_src", org_units, known_only).drop("_src")
@@ -113,10 +102,13 @@ def populations(asset_units: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def reporting_assets(asset_units: DataFrame, asset_periods: DataFrame) -> DataFrame:
-    """Per period and unit group: distinct assets with a reading (``asset_periods``: asset_id, period_start)."""
+    """Per period and unit group: distinct assets with a reading.
+
+    ``asset_periods`` holds distinct (asset_id, grain, period_start) rows.
+    """
     return (
-        asset_periods.join(asset_units.select(*GROUP, "asset_id"), "asset_id", "inner")
-        .groupBy("period_start", *GROUP_KEYS).agg(F.count_distinct("asset_id").alias("reporting"))
+        asset_periods.join(asset_units.select(*GROUP_KEYS, "asset_id"), "asset_id", "inner")
+        .groupBy("grain", "period_start", *GROUP_KEYS).agg(F.count(F.lit(1)).alias("reporting"))
     )
 
 
@@ -124,60 +116,82 @@ def reporting_assets(asset_units: DataFrame, asset_periods: DataFrame) -> DataFr
 
 
 def completeness(
-    kind: str, asset_units: DataFrame, links: DataFrame, readings: DataFrame, grain: str, start, end,
+    kind: str, asset_units: DataFrame, links: DataFrame, readings: DataFrame, spans: dict,
+    daily_sums: bool = False,
 ) -> DataFrame:
-    """Per period of ``grain``, unit group and channel: populations, expected samples,
-    devices with data and samples received.
-
-    ``readings`` is the raw telemetry table of ``kind``.  For feeders the
-    device is the feeder itself (matched by asset id, mapped or not); for
-    transformers it is each linked meter.
+    """Per period (of every grain in ``spans``), unit group and channel: populations,
+    expected samples, devices with data and samples received.
+
+    ``asset_units`` may hold several scopes (column ``scope``); ``readings``
+    is the raw telemetry table of ``kind``.  For feeders the device is the
+    feeder itself (matched by asset id, mapped or not); for transformers it
+    is each linked meter.
+
+    By default a period is measured as a whole: devices with data anywhere in
+    it, assets reporting anywhere in it.  With ``daily_sums`` the result is
+    what summing the daily reports gives: per-day device counts are summed
+    over the period's days and ``reporting`` is that of the period's last day;
+    it is computed from the days with data only, never from a
+    groups-by-days table.
     """
-    arr, starts = _periods_array(grain, start, end)
-    lo, hi = _span(starts, grain)
+    lo, hi = day_span(spans)
     source = FEEDER_CHANNEL_SOURCE if kind == A.FEEDER else TRANSFORMER_CHANNEL_SOURCE
     dev_col = "asset_id" if kind == A.FEEDER else "metering_id"
-    rows = readings.where(in_span("dt", lo, hi)) if starts else readings.limit(0)
-    rows = assign_period(rows.select(F.col(dev_col).alias("device_id"), "dt", *set(source.values())), "dt", grain)
-    per_device = rows.groupBy("device_id", "period_start").agg(
-        *[F.count(src).alias(f"n_{ch}") for ch, src in source.items()]
-    )
+    rows = readings.where(in_span("dt", lo, hi)).select(F.col(dev_col).alias("device_id"), "dt", *set(source.values()))
+    per_day = rows.groupBy("device_id", "dt").agg(*[F.count(src).alias(f"n_{ch}") for ch, src in source.items()])
     if kind == A.FEEDER:
         dev_assets = asset_units.select("asset_id").distinct().withColumn("device_id", F.col("asset_id"))
     else:
         dev_assets = links.select("asset_id", F.col("metering_id").alias("device_id"))
-    per_asset_dev = per_device.join(dev_assets, "device_id", "inner")
-    grouped = per_asset_dev.join(asset_units.select(*GROUP_KEYS, "asset_id"), "asset_id", "inner")
-    # a meter linked to two assets of one group counts once
-    per_group_dev = grouped.groupBy("period_start", *GROUP_KEYS, "device_id").agg(
-        *[F.max(f"n_{ch}").alias(f"n_{ch}") for ch in source]
-    )
-    collected = per_group_dev.groupBy("period_start", *GROUP_KEYS).agg(
-        *[F.count_if(F.col(f"n_{ch}") > 0).alias(f"d_{ch}") for ch in source],
-        *[F.sum(f"n_{ch}").alias(f"s_{ch}") for ch in source],
-    )
-    reporting = grouped.select("period_start", *GROUP_KEYS, "asset_id").distinct().groupBy(
-        "period_start", *GROUP_KEYS
-    ).agg(F.count("*").alias("reporting"))
+    pkeys = ["grain", "period_start", *GROUP_KEYS]
+
+    def grouped_by(rows_, time_keys):
+        g = rows_.join(dev_assets, "device_id", "inner").join(
+            asset_units.select(*GROUP_KEYS, "asset_id"), "asset_id", "inner"
+        )
+        keys = [*time_keys, *GROUP_KEYS]
+        # a meter linked to two assets of one group counts once
+        per_dev = g.groupBy(*keys, "device_id").agg(*[F.max(f"n_{ch}").alias(f"n_{ch}") for ch in source])
+        coll = per_dev.groupBy(*keys).agg(
+            *[F.count_if(F.col(f"n_{ch}") > 0).alias(f"d_{ch}") for ch in source],
+            *[F.sum(f"n_{ch}").alias(f"s_{ch}") for ch in source],
+        )
+        rep = g.select(*keys, "asset_id").distinct().groupBy(*keys).agg(F.count("*").alias("reporting"))
+        return coll.join(rep, keys, "inner")
+
+    if daily_sums:
+        per_group_day = grouped_by(per_day, ["dt"])
+        stamped = stamp_grains(per_group_day, "dt", spans)
+        last_day = F.date_sub(F.date_add(F.col("period_start"), period_days_any()), 1)
+        stats = stamped.groupBy(*pkeys).agg(
+            *[F.sum(f"d_{ch}").alias(f"d_{ch}") for ch in source],
+            *[F.sum(f"s_{ch}").alias(f"s_{ch}") for ch in source],
+            F.max(F.when(F.col("dt") == last_day, F.col("reporting"))).alias("reporting"),
+        )
+    else:
+        if len(spans) == 1 and DAY in spans:
+            per_device = stamp_grains(per_day, "dt", spans).drop("dt", "period_key")
+        else:
+            per_device = stamp_grains(per_day, "dt", spans).groupBy("device_id", "grain", "period_start").agg(
+                *[F.sum(f"n_{ch}").alias(f"n_{ch}") for ch in source]
+            )
+        stats = grouped_by(per_device, ["grain", "period_start"])
 
     pops = populations(asset_units, links)
-    spine = pops.select("*", F.explode(arr).alias("period_start"))
-    keys = ["period_start", *GROUP_KEYS]
-    out = join_null_safe(spine, collected, keys, "left")
-    out = join_null_safe(out, reporting, keys, "left")
-    days = F.datediff(period_end("period_start", grain), F.col("period_start")).cast("long")
+    spine = pops.select("*", F.inline(period_list(spans)))
+    out = join_null_safe(spine, stats, pkeys, "left")
     structs = []
     for ch in CHANNELS:
         if ch in source:
             d = F.coalesce(F.col(f"d_{ch}"), F.lit(0)).cast("long")
-            s = F.coalesce(F.col(f"s_{ch}"), F.lit(0)).cast("long")
+            smp = F.coalesce(F.col(f"s_{ch}"), F.lit(0)).cast("long")
         else:
-            d = s = F.lit(0).cast("long")
-        structs.append(F.struct(F.lit(ch).alias("channel"), d.alias("collected_devices"), s.alias("collected_samples")))
+            d = smp = F.lit(0).cast("long")
+        structs.append(F.struct(F.lit(ch).alias("channel"), d.alias("collected_devices"), smp.alias("collected_samples")))
     return out.select(
-        F.lit(grain).alias("grain"), period_key("period_start", grain).alias("period_key"), "period_start", *GROUP,
+        "scope", "grain", period_key_any().alias("period_key"), "period_start", *GROUP[1:],
         "registered", "mapped", F.coalesce("reporting", F.lit(0)).cast("long").alias("reporting"),
-        (F.lit(SAMPLES_PER_DAY) * days * F.col("mapped")).cast("long").alias("expected"),
+        (F.lit(SAMPLES_PER_DAY) * period_days_any() * F.col("mapped")).cast("long").alias("expected"),
         F.inline(F.array(*structs)),
     )
 
@@ -193,53 +207,76 @@ def _links(kind, meter_links, asset_units):
 
 
 def completeness_report(
-    kind: str, scope: str, feeders: DataFrame | None, transformers: DataFrame | None, meter_links: DataFrame,
-    org_units: DataFrame, readings: DataFrame, grain: str, start, end,
+    kind: str, scopes, feeders: DataFrame | None, transformers: DataFrame | None, meter_links: DataFrame,
+    org_units: DataFrame, readings: DataFrame, spans: dict, daily_sums: bool = False,
 ) -> DataFrame:
-    """Completeness of one asset kind and scope at any grain (day for the daily reports)."""
-    au = _asset_units(kind, scope, feeders, transformers, org_units)
-    return completeness(kind, au, _links(kind, meter_links, au), readings, grain, start, end)
+    """Completeness of one asset kind for the given scopes and grains."""
+    scopes = [scopes] if isinstance(scopes, str) else list(scopes)
+    au = _union([_asset_units(kind, sc, feeders, transformers, org_units) for sc in scopes])
+    return completeness(kind, au, _links(kind, meter_links, au), readings, spans, daily_sums)
 
 
-DAILY_COLUMNS = [
-    "day", "period_key", "unit_id", "unit_name", "unit_level", None, "area", "channel", "registered", "mapped",
-    "reporting", "expected", "collected_devices", "collected_samples",
-]
+ROLLUP_COLUMNS = (
+    "scope", "grain", "period_key", "period_start", "unit_id", "unit_name", "unit_level", None, "area", "channel",
+    "registered", "mapped", "reporting", "expected", "collected_devices", "collected_samples",
+)
 
 
-def as_daily(df: DataFrame, class_name: str) -> DataFrame:
-    """Daily completeness columns, with the class column named for the asset kind."""
-    cols = []
-    for c in DAILY_COLUMNS:
-        if c is None:
-            cols.append(F.col("class_value").alias(class_name))
-        elif c == "day":
-            cols.append(F.col("period_start").alias("day"))
-        else:
-            cols.append(F.col(c))
-    return df.select(*cols)
+def completeness_rollup_from_readings(
+    kind: str, feeders, transformers, meter_links, org_units, readings, spans: dict
+) -> DataFrame:
+    """Completeness rollup of both scopes straight from readings.
 
+    Equal to summing the daily reports of every day of each period (the daily
+    reports hold every group on every day, so the latest day with rows is the
+    period's last day), without building the groups-by-days table.
+    """
+    class_name = "line_type" if kind == A.FEEDER else "ownership"
+    df = completeness_report(kind, (CITY, CREW), feeders, transformers, meter_links, org_units, readings, spans,
+                             daily_sums=True)
+    return df.select(*[F.col("class_value").alias(class_name) if c is None else F.col(c) for c in ROLLUP_COLUMNS])
 
-def feeder_completeness(feeders, org_units, meter_links, feeder_readings, scope, start, end) -> DataFrame:
-    df = completeness_report(A.FEEDER, scope, feeders, None, meter_links, org_units, feeder_readings, DAY, start, end)
-    return as_daily(df, "line_type")
 
+def feeder_completeness_days(feeders, org_units, meter_links, feeder_readings, scopes, start, end) -> DataFrame:
+    """Daily feeder completeness of one or more scopes (column ``scope`` kept)."""
+    df = completeness_report(A.FEEDER, scopes, feeders, None, meter_links, org_units, feeder_readings,
+                             {DAY: (start, end)})
+    return _daily_with_scope(df, "line_type")
 
-def transformer_completeness(transformers, org_units, meter_links, transformer_readings, scope, start, end) -> DataFrame:
-    df = completeness_report(
-        A.TRANSFORMER, scope, None, transformers, meter_links, org_units, transformer_readings, DAY, start, end
+
+def _daily_with_scope(df: DataFrame, class_name: str) -> DataFrame:
+    return df.select(
+        "scope", F.col("period_start").alias("day"), "period_key", "unit_id", "unit_name", "unit_level",
+        F.col("class_value").alias(class_name), "area", "channel", "registered", "mapped", "reporting", "expected",
+        "collected_devices", "collected_samples",
     )
-    return as_daily(df, "ownership")
 
 
-def completeness_rollup(daily_by_scope: DataFrame, grain: str, class_name: str) -> DataFrame:
-    """Sum daily completeness rows (column ``scope`` tags city and crew) into periods of ``grain``.
+def transformer_completeness_days(transformers, org_units, meter_links, transformer_readings, scopes, start, end):
+    """Daily transformer completeness of one or more scopes (column ``scope`` kept)."""
+    df = completeness_report(A.TRANSFORMER, scopes, None, transformers, meter_links, org_units,
+                             transformer_readings, {DAY: (start, end)})
+    return _daily_with_scope(df, "ownership")
+
+
+def feeder_completeness(feeders, org_units, meter_links, feeder_readings, scope, start, end) -> DataFrame:
+    return feeder_completeness_days(feeders, org_units, meter_links, feeder_readings, scope, start, end).drop("scope")
+
+
+def transformer_completeness(transformers, org_units, meter_links, transformer_readings, scope, start, end):
+    return transformer_completeness_days(
+        transformers, org_units, meter_links, transformer_readings, scope, start, end
+    ).drop("scope")
+
+
+def completeness_rollup(daily_by_scope: DataFrame, spans: dict, class_name: str) -> DataFrame:
+    """Sum daily completeness rows (column ``scope`` tags city and crew) into the periods of ``spans``.
 
     Populations (registered, mapped, reporting) come from the latest day of
     the period that has any row of the scope; groups absent that day are
     dropped.  Expected and collected counts are summed over all days.
     """
-    stamped = assign_period(daily_by_scope, "day", grain)
+    stamped = stamp_grains(daily_by_scope.drop("period_key"), "day", spans)
     keys = ["scope", "grain", "period_key", "period_start", "unit_id", class_name, "area", "channel"]
     agg = stamped.groupBy(*keys).agg(
         F.max(F.struct("day", "unit_name", "unit_level", "registered", "mapped", "reporting")).alias("last"),
@@ -264,44 +301,40 @@ def completeness_rollup(daily_by_scope: DataFrame, grain: str, class_name: str)
 
 def feeder_unit_alarms(
     feeders: DataFrame, org_units: DataFrame, meter_links: DataFrame, feeder_readings: DataFrame,
-    alarms: DataFrame, scope: str, grain: str, start, end,
+    alarms: DataFrame, scope: str, spans: dict,
 ) -> DataFrame:
-    """Per period, unit group and item: populations, affected feeders, share, occurrences, duration."""
+    """Per period (every grain in ``spans``), unit group and item: populations,
+    affected feeders, share, occurrences and duration."""
     au = feeder_units(feeders, org_units, scope, known_only=False)
     lk = _links(A.FEEDER, meter_links, au)
-    arr, starts = _periods_array(grain, start, end)
-    lo, hi = _span(starts, grain)
+    lo, hi = day_span(spans)
     pops = populations(au, lk)
 
-    rd = feeder_readings.where(in_span("dt", lo, hi)) if starts else feeder_readings.limit(0)
-    asset_periods = assign_period(rd.select("asset_id", "dt"), "dt", grain).select("asset_id", "period_start").distinct()
+    days = feeder_readings.where(in_span("dt", lo, hi)).select("asset_id", "dt").distinct()
+    asset_periods = stamp_grains(days, "dt", spans).select("asset_id", "grain", "period_start").distinct()
     reporting = reporting_assets(au, asset_periods)
 
-    clean = AL.clean_alarms(alarms, A.FEEDER, grain, start, end) if starts else None
+    clean = AL.clean_alarms_spans(alarms, A.FEEDER, spans)
     items = AL.unit_items(with_severity_items=True)
-    spine = pops.select("*", F.explode(arr).alias("period_start")).select(
+    spine = pops.select("*", F.inline(period_list(spans))).select(
         "*", F.explode(F.array(*[F.lit(i) for i in items])).alias("item")
     )
-    keys = ["period_start", *GROUP_KEYS]
+    keys = ["grain", "period_start", *GROUP_KEYS]
     out = join_null_safe(spine, reporting, keys, "left")
-    if clean is not None:
-        per_asset = clean.select(
-            "asset_id", "period_start", "occurrences", "duration",
-            F.explode(AL.items_of(F.col("code"), F.col("severity"), True)).alias("item"),
-        ).groupBy("period_start", "asset_id", "item").agg(
-            F.sum("occurrences").alias("occ"), F.sum("duration").alias("dur")
-        )
-        stats = per_asset.join(au.select(*GROUP_KEYS, "asset_id"), "asset_id", "inner").groupBy(
-            *keys, "item"
-        ).agg(F.count("*").alias("affected"), F.sum("occ").alias("occ"), F.sum("dur").alias("dur"))
-        out = join_null_safe(out, stats, keys + ["item"], "left")
-    else:
-        out = out.withColumn("affected", F.lit(None).cast("long")).withColumn("occ", F.lit(None).cast("long")).withColumn(
-            "dur", F.lit(None).cast("double"))
+    per_asset = clean.select(
+        "asset_id", "grain", "period_start", "occurrences", "duration",
+        F.explode(AL.items_of(F.col("code"), F.col("severity"), True)).alias("item"),
+    ).groupBy("grain", "period_start", "asset_id", "item").agg(
+        F.sum("occurrences").alias("occ"), F.sum("duration").alias("dur")
+    )
+    stats = per_asset.join(au.select(*GROUP_KEYS, "asset_id"), "asset_id", "inner").groupBy(*keys, "item").agg(
+        F.count("*").alias("affected"), F.sum("occ").alias("occ"), F.sum("dur").alias("dur")
+    )
+    out = join_null_safe(out, stats, keys + ["item"], "left")
     affected = F.coalesce("affected", F.lit(0)).cast("long")
     code_item = AL.is_code_item(F.col("item"))
     return out.select(
-        F.lit(grain).alias("grain"), period_key("period_start", grain).alias("period_key"),
+        "grain", period_key_any().alias("period_key"),
         "unit_id", "unit_name", "unit_level", F.col("class_value").alias("line_type"), "area", "item",
         "registered", "mapped", F.coalesce("reporting", F.lit(0)).cast("long").alias("reporting"),
         affected.alias("affected"), share(affected, F.col("registered")).alias("share"),
@@ -311,7 +344,7 @@ def feeder_unit_alarms(
 
 
 def transformer_population_lookup(
-    transformers: DataFrame, meter_links: DataFrame, org_units: DataFrame, grain: str, start, end
+    transformers: DataFrame, meter_links: DataFrame, org_units: DataFrame, spans: dict
 ) -> DataFrame:
     """Registered transformers per scope, unit, ownership, area and period.
 
@@ -319,22 +352,17 @@ def transformer_population_lookup(
     from the registry alone and is the same on every day, so the latest-day
     value of a completeness rollup equals it.
     """
-    arr, _ = _periods_array(grain, start, end)
-    frames = []
-    for scope in (CITY, CREW):
-        au = transformer_units(transformers, org_units, scope, known_only=True)
-        pops = populations(au, _links(A.TRANSFORMER, meter_links, au))
-        frames.append(pops.select(
-            F.lit(scope).alias("scope"), "unit_id", F.col("class_value").alias("ownership"), "area", "registered",
-            F.explode(arr).alias("period_start"),
-        ))
-    out = _union(frames)
-    return out.select("scope", F.lit(grain).alias("grain"), period_key("period_start", grain).alias("period_key"),
-                      "unit_id", "ownership", "area", "registered")
+    au = _union([transformer_units(transformers, org_units, sc, known_only=True) for sc in (CITY, CREW)])
+    pops = populations(au, _links(A.TRANSFORMER, meter_links, au))
+    out = pops.select(
+        "scope", "unit_id", F.col("class_value").alias("ownership"), "area", "registered",
+        F.inline(period_list(spans)),
+    )
+    return out.select("scope", "grain", period_key_any().alias("period_key"), "unit_id", "ownership", "area", "registered")
 
 
 def transformer_unit_alarms(
-    clean: DataFrame, org_units: DataFrame, registered: DataFrame, scope: str, grain: str
+    clean: DataFrame, org_units: DataFrame, registered: DataFrame, scope: str
 ) -> DataFrame:
     """Per period, unit, level label, ownership, area with an alarm, and item.
 
@@ -399,39 +427,37 @@ def transformer_unit_alarms(
 
 def alarm_breakdown(
     kind: str, feeders: DataFrame | None, transformers: DataFrame | None, meter_links: DataFrame,
-    org_units: DataFrame, alarms: DataFrame, grain: str, start, end,
+    org_units: DataFrame, alarms: DataFrame, spans: dict,
 ) -> DataFrame:
-    """Per scope, period, unit, area, class, capacity band, code and severity with an alarm."""
+    """Per scope, period (every grain in ``spans``), unit, area, class, capacity band,
+    code and severity with an alarm."""
     class_name = "line_type" if kind == A.FEEDER else "ownership"
-    clean = AL.clean_alarms(alarms, kind, grain, start, end)
+    clean = AL.clean_alarms_spans(alarms, kind, spans)
     per_asset = clean.select(
-        "period_key", "asset_id", "severity", "occurrences", "duration",
+        "grain", "period_key", "asset_id", "severity", "occurrences", "duration",
         F.explode(F.array_compact(F.array(F.col("code"), AL.family_of("code")))).alias("code"),
-    ).groupBy("period_key", "asset_id", "code", "severity").agg(
+    ).groupBy("grain", "period_key", "asset_id", "code", "severity").agg(
         F.sum("occurrences").alias("occ"), F.sum("duration").alias("dur")
     )
-    frames = []
-    for scope in (CITY, CREW):
-        au = _asset_units(kind, scope, feeders, transformers, org_units, known_only=True).withColumn(
-            "band", classify.capacity_band("rating")
-        )
-        bkeys = ["unit_id", "class_value", "area", "band"]
-        linked = A.links(meter_links, kind).select("asset_id").distinct().withColumn("_linked", F.lit(True))
-        # one row per asset and unit, so plain counts are distinct counts (no Expand)
-        denom = au.select(*bkeys, "asset_id").distinct().join(linked, "asset_id", "left").groupBy(*bkeys).agg(
-            F.count(F.lit(1)).alias("registered"),
-            F.count_if(F.coalesce(F.col("_linked"), F.lit(False))).alias("mapped_assets"),
-        )
-        stats = per_asset.join(au.select(*bkeys, "asset_id"), "asset_id", "inner").groupBy(
-            "period_key", *bkeys, "code", "severity"
-        ).agg(F.count("*").alias("affected"), F.sum("occ").alias("occ"), F.sum("dur").alias("dur"))
-        out = join_null_safe(stats, denom, bkeys, "inner")
-        names = A.org_dim(org_units).select("unit_id", "unit_name")
-        out = out.join(names, "unit_id", "left")
-        frames.append(out.select(
-            F.lit(scope).alias("scope"), F.lit(grain).alias("grain"), "period_key", "unit_id", "unit_name", "area",
-            F.col("class_value").alias(class_name), "band", "code", "severity", "registered", "mapped_assets",
-            F.col("affected").cast("long").alias("affected"), share(F.col("affected"), F.col("registered")).alias("share"),
-            F.col("occ").cast("long").alias("occurrences"), F.col("dur").cast("double").alias("duration"),
-        ))
-    return _union(frames)
+    au = _union([
+        _asset_units(kind, sc, feeders, transformers, org_units, known_only=True) for sc in (CITY, CREW)
+    ]).withColumn("band", classify.capacity_band("rating"))
+    bkeys = ["scope", "unit_id", "class_value", "area", "band"]
+    linked = A.links(meter_links, kind).select("asset_id").distinct().withColumn("_linked", F.lit(True))
+    # one row per asset and unit, so plain counts are distinct counts (no Expand)
+    denom = au.select(*bkeys, "asset_id").distinct().join(linked, "asset_id", "left").groupBy(*bkeys).agg(
+        F.count(F.lit(1)).alias("registered"),
+        F.count_if(F.coalesce(F.col("_linked"), F.lit(False))).alias("mapped_assets"),
+    )
+    stats = per_asset.join(au.select(*bkeys, "asset_id"), "asset_id", "inner").groupBy(
+        "grain", "period_key", *bkeys, "code", "severity"
+    ).agg(F.count("*").alias("affected"), F.sum("occ").alias("occ"), F.sum("dur").alias("dur"))
+    out = join_null_safe(stats, denom, bkeys, "inner")
+    names = A.org_dim(org_units).select("unit_id", "unit_name")
+    out = out.join(names, "unit_id", "left")
+    return out.select(
+        "scope", "grain", "period_key", "unit_id", "unit_name", "area",
+        F.col("class_value").alias(class_name), "band", "code", "severity", "registered", "mapped_assets",
+        F.col("affected").cast("long").alias("affected"), share(F.col("affected"), F.col("registered")).alias("share"),
+        F.col("occ").cast("long").alias("occurrences"), F.col("dur").cast("double").alias("duration"),
+    )
