@@ -10,22 +10,26 @@ over the same tables.
 
 from __future__ import annotations
 
+import datetime as _dt
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.periods import (
-    DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, py_period_start,
+    DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, py_period_start, py_period_starts,
 )
 
 from gridlens.operators import alarms as AL
 from gridlens.operators import assets as A
 from gridlens.plans import alarm_reports as AR
+from gridlens.plans import jobs as J
 from gridlens.plans import registry_reports as RR
 from gridlens.plans import status_reports as SR
 from gridlens.plans import ticket_trip_reports as TT
 from gridlens.plans import unit_reports as UR
+from gridlens.sources import store as ST
 from gridlens.sources.tables import Tables, day_range
 
 COARSE_GRAINS = GRAINS[1:]
@@ -376,3 +380,110 @@ def transformer_alarm_breakdown(spark: SparkSession, data_dir: str) -> DataFrame
     lo, hi = _alarm_days(t)
     return UR.alarm_breakdown(A.TRANSFORMER, None, t.transformers, t.meter_links, t.org_units, t.alarms,
                               _spans(GRAINS, lo, hi))
+
+
+# --- subject jobs over every period of the data ----------------------------------------------------
+
+
+def _fresh_store(spark: SparkSession) -> str:
+    """A new, empty report store under the session's shared work folder."""
+    return os.path.join(ST.work_root(spark), "stores", ST.new_run_id())
+
+
+def _all_starts(grain: str, lo, hi) -> list:
+    return py_period_starts(grain, _first(grain, lo), hi)
+
+
+def _job_chain(spark, data_dir, subject, lo, hi, grains, keep):
+    root = _fresh_store(spark)
+    out = []
+    for g in grains:
+        res = J.JOBS[subject](spark, data_dir, root, g, _all_starts(g, lo, hi))
+        if g in keep:
+            out.append(spark.createDataFrame(res.collect(), J.RESULT_SCHEMA))
+        else:
+            res.collect()
+    return _union(out)
+
+
+def feeder_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _job_chain(spark, data_dir, J.FEEDER, lo, hi, [DAY], {DAY})
+
+
+def feeder_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _job_chain(spark, data_dir, J.FEEDER, lo, hi, [DAY, *SHORT_GRAINS], set(SHORT_GRAINS))
+
+
+def feeder_long_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _job_chain(spark, data_dir, J.FEEDER, lo, hi, [DAY, MONTH, *LONG_GRAINS], set(LONG_GRAINS))
+
+
+def transformer_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _job_chain(spark, data_dir, J.TRANSFORMER, lo, hi, [DAY], {DAY})
+
+
+def transformer_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _job_chain(spark, data_dir, J.TRANSFORMER, lo, hi, [DAY, *SHORT_GRAINS], set(SHORT_GRAINS))
+
+
+def transformer_long_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    return _job_chain(spark, data_dir, J.TRANSFORMER, lo, hi, [DAY, MONTH, *LONG_GRAINS], set(LONG_GRAINS))
+
+
+def ticket_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = day_range(t.tickets, "stat_date")
+    return _job_chain(spark, data_dir, J.TICKET, lo, hi, GRAINS, set(GRAINS))
+
+
+def trip_reliability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _trip_days(t)
+    return _job_chain(spark, data_dir, J.TRIP, lo, hi, GRAINS, set(GRAINS))
+
+
+def period_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket summaries of every grain and period stored twice into one table; returns what it holds."""
+    t = Tables(spark, data_dir)
+    lo, hi = day_range(t.tickets, "stat_date")
+    root = _fresh_store(spark)
+    for _ in range(2):
+        for g in GRAINS:
+            J.ticket_job(spark, data_dir, root, g, _all_starts(g, lo, hi)).collect()
+    return ST.stored_periods(spark, os.path.join(root, "ticket_summary"))
+
+
+def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subject and grain run as a scheduler would two days after the last alarm day."""
+    t = Tables(spark, data_dir)
+    _, hi = _alarm_days(t)
+    run_date = hi + _dt.timedelta(days=1)
+    return J.scheduled_refresh(spark, data_dir, _fresh_store(spark), run_date)
+
+
+def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subject at every grain over the whole data, run twice: the second run skips all."""
+    t = Tables(spark, data_dir)
+    lo, hi = _alarm_days(t)
+    root = _fresh_store(spark)
+    J.report_backfill(spark, data_dir, root, J.SUBJECTS, GRAINS, lo, hi).collect()
+    return J.report_backfill(spark, data_dir, root, J.SUBJECTS, GRAINS, lo, hi)
+
+
+def late_data_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the periods holding days that received late alarm rows (filed after their alarm day)."""
+    t = Tables(spark, data_dir)
+    late = [r["dt"] for r in t.alarms.where(F.col("dt") > F.col("alarm_date")).select("dt").distinct().collect()]
+    return J.late_data_rerun(spark, data_dir, _fresh_store(spark), J.SUBJECTS, late)
