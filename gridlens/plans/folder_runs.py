@@ -487,3 +487,14 @@ def late_data_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     late = [r["dt"] for r in t.alarms.where(F.col("dt") > F.col("alarm_date")).select("dt").distinct().collect()]
     return J.late_data_rerun(spark, data_dir, _fresh_store(spark), J.SUBJECTS, late)
+
+
+def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms stored partitioned by dt into a new folder, then audited day by day."""
+    from gridlens.sources.audit import audit_partitions, store_by_day
+
+    t = Tables(spark, data_dir)
+    lo, hi = day_range(t.alarms, "dt")
+    folder = os.path.join(ST.work_root(spark), "audits", ST.new_run_id())
+    store_by_day(t.alarms, folder)
+    return audit_partitions(spark, folder, lo, hi)
