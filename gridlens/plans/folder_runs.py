@@ -498,3 +498,43 @@ def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = os.path.join(ST.work_root(spark), "audits", ST.new_run_id())
     store_by_day(t.alarms, folder)
     return audit_partitions(spark, folder, lo, hi)
+
+
+# --- streams --------------------------------------------------------------------------------------
+
+
+def alarm_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms laid out as day folders, ingested as a file stream; returns the accepted table."""
+    from gridlens.sources.audit import store_by_day
+    from gridlens.streaming import ingest as IN
+
+    t = Tables(spark, data_dir)
+    base = os.path.join(ST.work_root(spark), "streams", ST.new_run_id())
+    source = os.path.join(base, "source")
+    store_by_day(t.alarms.select(*IN.ALARM_SCHEMA.fieldNames()), source)
+    q = IN.alarm_ingest(spark, source, os.path.join(base, "accepted"), os.path.join(base, "errors"),
+                        os.path.join(base, "checkpoint"))
+    q.awaitTermination()
+    out = IN.accepted_alarms(spark, os.path.join(base, "accepted"))
+    return out if out is not None else spark.createDataFrame([], IN.ALARM_SCHEMA)
+
+
+def telemetry_stream_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transformer readings laid out as day folders, streamed into daily transformer status."""
+    from gridlens.sources.audit import store_by_day
+    from gridlens.streaming import ingest as IN
+
+    t = Tables(spark, data_dir)
+    base = os.path.join(ST.work_root(spark), "streams", ST.new_run_id())
+    source = os.path.join(base, "source")
+    store_by_day(t.transformer_readings.select(*IN.READING_SCHEMA.fieldNames()), source)
+    q = IN.telemetry_status(spark, source, os.path.join(base, "out"), os.path.join(base, "checkpoint"),
+                            t.transformers, t.meter_links)
+    q.awaitTermination()
+    status = IN.stored_status(spark, os.path.join(base, "out"))
+    cols = SR.transformer_status_daily(t.transformers, t.meter_links, t.transformer_readings, "2000-01-01",
+                                       "2000-01-01").columns
+    if status is None:
+        return SR.transformer_status_daily(t.transformers, t.meter_links, t.transformer_readings, "2000-01-01",
+                                           "2000-01-01")
+    return status.select(*cols)
