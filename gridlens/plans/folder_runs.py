@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.periods import (
-    DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, py_period_start, py_period_starts,
+    DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, py_period_key, py_period_start, py_period_starts,
 )
 
 from gridlens.operators import alarms as AL
@@ -538,3 +538,44 @@ def telemetry_stream_status(spark: SparkSession, data_dir: str) -> DataFrame:
         return SR.transformer_status_daily(t.transformers, t.meter_links, t.transformer_readings, "2000-01-01",
                                            "2000-01-01")
     return status.select(*cols)
+
+
+# --- relational database source and sink -------------------------------------------------------------
+
+# in-process embedded database bundled with Spark; each run gets its own in-memory database
+_EMBEDDED_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+_EMBEDDED_TEXT = None  # keep the dialect's text type
+
+
+def _embedded_options() -> dict:
+    return {"url": f"jdbc:derby:memory:gridlens_{ST.new_run_id().replace('-', '_')};create=true",
+            "driver": _EMBEDDED_DRIVER}
+
+
+def jdbc_source_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets loaded into an in-process database and read back for their whole date range."""
+    from gridlens.sources import jdbc
+
+    t = Tables(spark, data_dir)
+    lo, hi = day_range(t.tickets, "stat_date")
+    opts = _embedded_options()
+    jdbc.load_table(t.tickets, opts, "tickets", string_type=_EMBEDDED_TEXT)
+    rows = jdbc.read_range(spark, opts, "tickets", "stat_date", lo, hi, partitions=4)
+    return rows.select(*t.tickets.columns)
+
+
+def jdbc_report_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket summaries of every grain stored in an in-process database table, then read back."""
+    from gridlens.sources import jdbc
+
+    t = Tables(spark, data_dir)
+    lo, hi = day_range(t.tickets, "stat_date")
+    opts = _embedded_options()
+    for g in GRAINS:
+        starts = _all_starts(g, lo, hi)
+        summary = TT.ticket_summary(t.tickets, t.org_units, g, starts[0], hi)
+        jdbc.replace_periods(summary, opts, "ticket_summary", g, [py_period_key(s, g) for s in starts],
+                             string_type=_EMBEDDED_TEXT)
+    cols = TT.ticket_summary(t.tickets, t.org_units, DAY, lo, lo).columns
+    return spark.createDataFrame(jdbc.read_table(spark, opts, "ticket_summary").select(*cols).collect(),
+                                 TT.ticket_summary(t.tickets, t.org_units, DAY, lo, lo).schema)
