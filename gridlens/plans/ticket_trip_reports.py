@@ -327,7 +327,13 @@ def supply_reliability(
         "grain", "scope", "unit_id", "area", "period_start", "devices",
         outage.alias("outage"), hours.alias("hours"),
     ).withColumn(
-        "rate", F.round(F.lit(100.0) * (F.lit(1.0) - F.col("outage") / F.col("devices") / F.col("hours")), 5)
+        # in decimal, so that a rate ending in a half rounds away from zero as written
+        "rate",
+        F.round(
+            F.lit(100).cast("decimal(38,10)")
+            - F.col("outage").cast("decimal(30,10)") * F.lit(100) / F.col("devices") / F.col("hours").cast("decimal(12,2)"),
+            5,
+        ).cast("double"),
     )
     w = Window.partitionBy("grain", "scope", "unit_id", "area", F.year("period_start")).orderBy(
         "period_start"
