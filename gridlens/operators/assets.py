@@ -55,16 +55,23 @@ def feeder_registry(feeders: DataFrame) -> DataFrame:
 
 
 def transformer_assets(transformers: DataFrame) -> DataFrame:
-    """Distinct transformers over both registries, one row per asset, without ``mount``."""
-    return transformers.select(*TRANSFORMER_COLUMNS).distinct()
+    """Transformers over both registries, exactly one row per asset, without ``mount``.
+
+    The registries agree on an asset's attributes; where a copy lacks one
+    (NULL) or they disagree, each attribute takes its smallest non-NULL value,
+    so an asset is never counted twice.
+    """
+    cols = [c for c in TRANSFORMER_COLUMNS if c != "asset_id"]
+    return transformers.groupBy("asset_id").agg(*[F.min(c).alias(c) for c in cols])
 
 
 def transformer_registry(transformers: DataFrame) -> DataFrame:
     """Both registries merged, with flags telling which registries list each asset."""
     cols = [c for c in TRANSFORMER_COLUMNS if c != "asset_id"]
-    return transformers.groupBy("asset_id", *cols).agg(
+    return transformers.groupBy("asset_id").agg(
         F.bool_or(F.col("mount") == "pole").alias("in_pole_registry"),
         F.bool_or(F.col("mount") == "station").alias("in_station_registry"),
+        *[F.min(c).alias(c) for c in cols],
     ).select(
         "asset_id", F.coalesce("in_pole_registry", F.lit(False)).alias("in_pole_registry"),
         F.coalesce("in_station_registry", F.lit(False)).alias("in_station_registry"),

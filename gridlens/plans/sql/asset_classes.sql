@@ -2,7 +2,7 @@
 WITH a AS (
   SELECT DISTINCT 'feeder' AS asset_kind, asset_id, rural_flag, CAST(NULL AS VARCHAR) AS ownership_code, rating FROM feeders
   UNION
-  SELECT DISTINCT 'transformer', asset_id, rural_flag, ownership_code, rating FROM transformers
+  SELECT DISTINCT 'transformer', asset_id, rural_flag, ownership_code, rating FROM {{_transformer_assets}}
 )
 SELECT asset_kind, asset_id, rural_flag,
   CASE WHEN rural_flag IS NULL THEN NULL WHEN rural_flag = '1' THEN '3' ELSE '2' END AS area_alarm,

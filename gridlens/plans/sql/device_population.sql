@@ -1,5 +1,5 @@
 -- Distinct registered transformers per unit at levels 3, 4, 5 and 8 and per area.
-WITH t AS (SELECT DISTINCT asset_id, city_id, crew_id, rural_flag FROM transformers),
+WITH t AS (SELECT DISTINCT asset_id, city_id, crew_id, rural_flag FROM {{_transformer_assets}}),
 x AS (
   SELECT t.asset_id, t.rural_flag, c.unit_level AS city_level, c.parent_id AS city_parent, t.city_id,
     w.unit_level AS crew_level, w.parent_id AS crew_parent, t.crew_id

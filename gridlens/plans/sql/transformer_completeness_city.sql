@@ -3,7 +3,7 @@
 WITH b AS (SELECT min(dt) AS lo, max(dt) AS hi FROM transformer_readings),
 days AS (SELECT CAST(d AS DATE) AS day FROM b, generate_series(lo, hi, INTERVAL 1 DAY) AS s(d)),
 fr AS (SELECT * FROM transformer_readings),
-reg AS (SELECT DISTINCT asset_id, city_id AS src, CASE WHEN ownership_code = '05' THEN '2' ELSE '1' END AS class_value, CASE WHEN rural_flag = '1' THEN '3' ELSE '2' END AS area FROM transformers WHERE rural_flag IS NOT NULL),
+reg AS (SELECT DISTINCT asset_id, city_id AS src, CASE WHEN ownership_code = '05' THEN '2' ELSE '1' END AS class_value, CASE WHEN rural_flag = '1' THEN '3' ELSE '2' END AS area FROM {{_transformer_assets}} WHERE rural_flag IS NOT NULL),
 au0 AS (
   SELECT asset_id, src AS unit_id, class_value, area FROM reg WHERE src IS NOT NULL
   UNION

@@ -1,6 +1,6 @@
 -- Every distinct transformer with its primary metering link and unit labels.
 WITH t AS (
-  SELECT DISTINCT asset_id, name, city_id, crew_id, rural_flag, ownership_code, rating, run_state FROM transformers
+  SELECT DISTINCT asset_id, name, city_id, crew_id, rural_flag, ownership_code, rating, run_state FROM {{_transformer_assets}}
 ),
 l AS (
   SELECT asset_id, metering_id, unit_id, feeder_id, pole_id, address, ct_ratio, pt_ratio,

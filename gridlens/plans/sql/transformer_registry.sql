@@ -1,5 +1,6 @@
--- Both transformer registries merged, with the registries listing each asset.
-SELECT asset_id, bool_or(mount = 'pole') AS in_pole_registry, bool_or(mount = 'station') AS in_station_registry,
-  name, city_id, crew_id, rural_flag, ownership_code, rating, voltage_class, run_state, commissioned_at
-FROM transformers
-GROUP BY asset_id, name, city_id, crew_id, rural_flag, ownership_code, rating, voltage_class, run_state, commissioned_at
+-- Both transformer registries merged, one row per asset, with the registries listing it.
+SELECT t.asset_id, bool_or(t.mount = 'pole') AS in_pole_registry, bool_or(t.mount = 'station') AS in_station_registry,
+  min(t.name) AS name, min(t.city_id) AS city_id, min(t.crew_id) AS crew_id, min(t.rural_flag) AS rural_flag,
+  min(t.ownership_code) AS ownership_code, min(t.rating) AS rating, min(t.voltage_class) AS voltage_class,
+  min(t.run_state) AS run_state, min(t.commissioned_at) AS commissioned_at
+FROM transformers t GROUP BY t.asset_id

@@ -1,7 +1,7 @@
 -- Transformer alarm summary per period of every grain, city-scope unit, ownership and area with
 -- an alarm, and item.
 WITH g AS (SELECT * FROM (VALUES ('day'), ('week'), ('month'), ('quarter'), ('half'), ('year')) AS v(grain)),
-c_reg AS (SELECT DISTINCT asset_id, city_id AS src, CASE WHEN ownership_code = '05' THEN '2' ELSE '1' END AS class_value, CASE WHEN rural_flag = '1' THEN '3' ELSE '2' END AS area FROM transformers WHERE rural_flag IS NOT NULL),
+c_reg AS (SELECT DISTINCT asset_id, city_id AS src, CASE WHEN ownership_code = '05' THEN '2' ELSE '1' END AS class_value, CASE WHEN rural_flag = '1' THEN '3' ELSE '2' END AS area FROM {{_transformer_assets}} WHERE rural_flag IS NOT NULL),
 c_au0 AS (
   SELECT asset_id, src AS unit_id, class_value, area FROM c_reg WHERE src IS NOT NULL
   UNION
@@ -16,7 +16,7 @@ c_map_pop AS (SELECT c_au.unit_id, c_au.class_value, c_au.area, count(DISTINCT c
             FROM c_au JOIN c_lk USING (asset_id) GROUP BY ALL),
 c_pops AS (SELECT r.*, coalesce(m.mapped, 0) AS mapped FROM c_reg_pop r LEFT JOIN c_map_pop m
          ON m.unit_id = r.unit_id AND m.class_value IS NOT DISTINCT FROM r.class_value AND m.area = r.area),
-w_reg AS (SELECT DISTINCT asset_id, crew_id AS src, CASE WHEN ownership_code = '05' THEN '2' ELSE '1' END AS class_value, CASE WHEN rural_flag = '1' THEN '3' ELSE '2' END AS area FROM transformers WHERE rural_flag IS NOT NULL),
+w_reg AS (SELECT DISTINCT asset_id, crew_id AS src, CASE WHEN ownership_code = '05' THEN '2' ELSE '1' END AS class_value, CASE WHEN rural_flag = '1' THEN '3' ELSE '2' END AS area FROM {{_transformer_assets}} WHERE rural_flag IS NOT NULL),
 w_au0 AS (
   SELECT asset_id, src AS unit_id, class_value, area FROM w_reg WHERE src IS NOT NULL
   UNION
