@@ -576,6 +576,6 @@ def jdbc_report_write(spark: SparkSession, data_dir: str) -> DataFrame:
         summary = TT.ticket_summary(t.tickets, t.org_units, g, starts[0], hi)
         jdbc.replace_periods(summary, opts, "ticket_summary", g, [py_period_key(s, g) for s in starts],
                              string_type=_EMBEDDED_TEXT)
-    cols = TT.ticket_summary(t.tickets, t.org_units, DAY, lo, lo).columns
-    return spark.createDataFrame(jdbc.read_table(spark, opts, "ticket_summary").select(*cols).collect(),
-                                 TT.ticket_summary(t.tickets, t.org_units, DAY, lo, lo).schema)
+    schema = TT.ticket_summary(t.tickets, t.org_units, DAY, lo, lo).schema
+    stored = jdbc.read_table(spark, opts, "ticket_summary")
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
