@@ -55,14 +55,16 @@ def _expand(text: str, sources: dict[str, str], depth: int = 0) -> str:
     return _PSTART.sub(lambda m: _pstart(m.group(1), m.group(2)), text)
 
 
-def report_sql() -> dict[str, str]:
+def report_sql(extra_dirs=()) -> dict[str, str]:
     """Every report's SQL text, by report name.
 
     Files may include another report's query as ``{{name}}`` and use
     ``PKEY(date, grain)`` / ``PSTART(date, grain)`` for the period key and start.
     Files whose name starts with an underscore are shared parts only.
     """
-    sources = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    sources = {}
+    for d in (SQL_DIR, *map(Path, extra_dirs)):
+        sources.update({p.stem: p.read_text() for p in sorted(Path(d).glob("*.sql"))})
     return {n: _expand(t, sources) for n, t in sources.items() if not n.startswith("_")}
 
 
