@@ -92,3 +92,23 @@ def test_telemetry_stream_equals_the_daily_report(spark, small_dir):
     got = folder_runs.telemetry_stream_status(spark, small_dir)
     want = folder_runs.transformer_status_daily(spark, small_dir)
     assert same_rows(normalized(got.collect()), normalized(want.collect()))
+
+
+def test_alarm_stream_resumes_without_loss_or_repeats(spark, small_dir, tmp_path):
+    from gridlens.streaming import ingest as IN
+
+    alarms = spark.read.parquet(os.path.join(small_dir, "alarms.parquet")).select(*IN.ALARM_SCHEMA.fieldNames())
+    source, accepted, errors, ckpt = (str(tmp_path / n) for n in ("src", "acc", "err", "ckpt"))
+    cut = dt.date(2024, 1, 1)
+    # first run sees the earlier days only; the later days arrive before the restart
+    store_by_day(alarms.where(F.col("dt") < cut), source)
+    IN.alarm_ingest(spark, source, accepted, errors, ckpt, files_per_batch=100).awaitTermination()
+    alarms.where(F.col("dt") >= cut).write.mode("append").partitionBy("dt").parquet(source)
+    IN.alarm_ingest(spark, source, accepted, errors, ckpt, files_per_batch=100).awaitTermination()
+    # a third start with nothing new changes nothing
+    IN.alarm_ingest(spark, source, accepted, errors, ckpt, files_per_batch=100).awaitTermination()
+    got = IN.accepted_alarms(spark, accepted)
+    ok, _ = AL.quarantine(alarms)
+    want = ok.distinct()
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
