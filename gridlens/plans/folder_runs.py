@@ -165,29 +165,22 @@ def _trip_days(t: Tables):
 def untagged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = _trip_days(t)
-    return _union([
-        TT.untagged_trips(t.switch_events, t.switch_tags, g, _first(g, lo), hi).drop("period_start")
-        for g in GRAINS
-    ])
+    return TT.untagged_trips_spans(t.switch_events, t.switch_tags, _spans(GRAINS, lo, hi)).drop("period_start")
 
 
 def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = _trip_days(t)
-    return _union([
-        TT.enriched_trips(t.switch_events, t.switch_tags, t.switches, t.feeders, g, _first(g, lo), hi)
-        .drop("period_start")
-        for g in GRAINS
-    ])
+    return TT.enriched_trips_spans(t.switch_events, t.switch_tags, t.switches, t.feeders, _spans(GRAINS, lo, hi)).drop(
+        "period_start"
+    )
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = _trip_days(t)
-    return _union([
-        TT.trip_summary(t.switch_events, t.switch_tags, t.switches, t.feeders, t.org_units, g, _first(g, lo), hi)
-        for g in GRAINS
-    ])
+    return TT.trip_summary_spans(t.switch_events, t.switch_tags, t.switches, t.feeders, t.org_units,
+                                 _spans(GRAINS, lo, hi))
 
 
 def trip_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import classify
 from gridlens.functions.periods import (
-    DAY, MONTH, QUARTER, assign_period, in_span, period_end, previous_period_start, py_date,
-    py_period_span, same_period_last_year,
+    DAY, MONTH, QUARTER, assign_period, day_span, in_span, period_days_any, period_end, py_date,
+    py_period_span, stamp_grains,
 )
 from gridlens.operators import assets as A
 from gridlens.operators.hierarchy import province_column, with_unit_info
@@ -100,36 +100,41 @@ def ticket_summary(tickets: DataFrame, org_units: DataFrame, grain: str, start,
 TRIP_STATE = "0"  # an open event, i.e. a trip
 
 
-def untagged_trips(switch_events: DataFrame, switch_tags: DataFrame, grain: str, start, end) -> DataFrame:
-    """Trips of periods beginning in ``[start, end)``, minus switches tagged in the same period.
+def untagged_trips_spans(switch_events: DataFrame, switch_tags: DataFrame, spans: dict) -> DataFrame:
+    """Trips of the periods of ``spans`` (grain -> ``[start, end)``), minus switches tagged in the same period.
 
     One tag removes all of the switch's trips of that period, so a month is
-    not the sum of its days.  Unknown switches are kept.
+    not the sum of its days.  Unknown switches are kept.  Events and tags are
+    read once and stamped with every grain.
     """
-    lo, hi = py_period_span(grain, start, end)
+    lo, hi = day_span(spans)
     ts_lo, ts_hi = F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")
     trips = switch_events.where(
         (F.col("switch_state") == TRIP_STATE) & (F.col("ts") >= ts_lo) & (F.col("ts") < ts_hi)
     ).select("switch_id", "ts", F.to_date("ts").alias("_day"))
     tags = switch_tags.where((F.col("ts") >= ts_lo) & (F.col("ts") < ts_hi)).select(
         "switch_id", F.to_date("ts").alias("_day")
-    )
-    trips = assign_period(trips, "_day", grain)
-    tag_periods = assign_period(tags, "_day", grain).select("switch_id", "period_key").distinct()
-    kept = trips.join(tag_periods, ["switch_id", "period_key"], "left_anti")
+    ).distinct()
+    trips = stamp_grains(trips, "_day", spans)
+    tag_periods = stamp_grains(tags, "_day", spans).select("switch_id", "grain", "period_key").distinct()
+    kept = trips.join(tag_periods, ["switch_id", "grain", "period_key"], "left_anti")
     return kept.select("grain", "period_key", "period_start", "switch_id", "ts")
 
 
+def untagged_trips(switch_events: DataFrame, switch_tags: DataFrame, grain: str, start, end) -> DataFrame:
+    """Untagged trips of the periods of ``grain`` beginning in ``[start, end)``."""
+    return untagged_trips_spans(switch_events, switch_tags, {grain: (start, end)})
+
+
 def switch_registry(switches: DataFrame) -> DataFrame:
     return switches.select("switch_id", "unit_id", "rural_flag", "feeder_id").distinct()
 
 
-def enriched_trips(
-    switch_events: DataFrame, switch_tags: DataFrame, switches: DataFrame, feeders: DataFrame,
-    grain: str, start, end,
+def enriched_trips_spans(
+    switch_events: DataFrame, switch_tags: DataFrame, switches: DataFrame, feeders: DataFrame, spans: dict,
 ) -> DataFrame:
     """Untagged trips of registered switches with unit, area, feeder line type and length."""
-    trips = untagged_trips(switch_events, switch_tags, grain, start, end)
+    trips = untagged_trips_spans(switch_events, switch_tags, spans)
     sw = switch_registry(switches)
     lines = A.feeder_registry(feeders).select(
         F.col("asset_id").alias("feeder_id"), "line_type", "length"
@@ -144,6 +149,13 @@ def enriched_trips(
     )
 
 
+def enriched_trips(
+    switch_events: DataFrame, switch_tags: DataFrame, switches: DataFrame, feeders: DataFrame,
+    grain: str, start, end,
+) -> DataFrame:
+    return enriched_trips_spans(switch_events, switch_tags, switches, feeders, {grain: (start, end)})
+
+
 def _trip_measures() -> list[Column]:
     length = F.sum("length")
     return [
@@ -163,14 +175,20 @@ def _shifted(agg: DataFrame, keys: list[str], cols: list[str], shift: Column, pr
     )
 
 
-def with_ratios(agg: DataFrame, keys: list[str], cols: list[str], grain: str, names: dict[str, str]) -> DataFrame:
+def with_ratios(
+    agg: DataFrame, keys: list[str], cols: list[str], grain: str | None, names: dict[str, str]
+) -> DataFrame:
     """Adds previous-period and same-period-last-year ratios for ``cols``.
 
     The rows of the earlier period are found by an equi-join on the shifted
     period start (null-safe on the keys), so a missing period gives NULL
-    rather than reaching further back as ``lag`` would.
+    rather than reaching further back as ``lag`` would.  With ``grain`` None
+    the grain is the column ``grain``, which must be among ``keys``.
     """
-    nxt = {"prev": lambda c: period_end(c, grain), "yoy": lambda c: F.add_months(c, 12)}
+    if grain is None:
+        nxt = {"prev": lambda c: F.date_add(c, period_days_any()), "yoy": lambda c: F.add_months(c, 12)}
+    else:
+        nxt = {"prev": lambda c: period_end(c, grain), "yoy": lambda c: F.add_months(c, 12)}
     out = agg
     for kind, fwd in nxt.items():
         prefix = f"_{kind}_"
@@ -186,19 +204,21 @@ def with_ratios(agg: DataFrame, keys: list[str], cols: list[str], grain: str, na
     return out
 
 
-def trip_summary(
+def trip_summary_spans(
     switch_events: DataFrame, switch_tags: DataFrame, switches: DataFrame, feeders: DataFrame,
-    org_units: DataFrame, grain: str, start, end,
+    org_units: DataFrame, spans: dict,
 ) -> DataFrame:
-    """Per period, unit and area: trips of untagged switches with trends.
+    """Per period (every grain of ``spans``), unit and area: trips of untagged switches with trends.
 
-    Reads events back to 1 January of the year before the first period so
-    year-to-date and both ratios see their history, then keeps the periods
-    beginning in ``[start, end)``.
+    Reads events back to 1 January of the year before each grain's first
+    period so year-to-date and both ratios see their history, then keeps the
+    requested periods.  Ratios are given for months and quarters only.
     """
-    lo, hi = py_period_span(grain, start, end)
-    hist_lo = py_date(f"{lo.year - 1}-01-01")
-    trips = enriched_trips(switch_events, switch_tags, switches, feeders, grain, hist_lo, hi)
+    history = {}
+    for g, (s, e) in spans.items():
+        first, _ = py_period_span(g, s, e)
+        history[g] = (py_date(f"{first.year - 1}-01-01"), e)
+    trips = enriched_trips_spans(switch_events, switch_tags, switches, feeders, history)
     trips = with_unit_info(trips, "unit_id", org_units, "own")
     lvl, parent = F.col("own_level"), F.col("own_parent")
     unit_targets = [
@@ -215,7 +235,7 @@ def trip_summary(
     keys = ["grain", "period_key", "period_start", "target", "area_x"]
     agg = expanded.groupBy(*keys).agg(*_trip_measures())
     agg = agg.withColumnRenamed("target", "unit_id").withColumnRenamed("area_x", "area")
-    ykeys = ["unit_id", "area"]
+    ykeys = ["grain", "unit_id", "area"]
     ytd_window = Window.partitionBy(*ykeys, F.year("period_start")).orderBy("period_start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -225,12 +245,19 @@ def trip_summary(
         "prev_trips_per_length": "prev_ratio_per_length", "yoy_switches": "yoy_ratio_switches",
         "yoy_trips": "yoy_ratio_trips", "yoy_trips_per_length": "yoy_ratio_per_length",
     }
-    if grain in (MONTH, QUARTER):
-        agg = with_ratios(agg, ykeys, ["switches", "trips", "trips_per_length"], grain, names)
+    if any(g in (MONTH, QUARTER) for g in spans):
+        agg = with_ratios(agg, ykeys, ["switches", "trips", "trips_per_length"], None, names)
+        ratio_grain = F.col("grain").isin(MONTH, QUARTER)
+        for n in names.values():
+            agg = agg.withColumn(n, F.when(ratio_grain, F.col(n)))
     else:
         for n in names.values():
             agg = agg.withColumn(n, F.lit(None).cast("double"))
-    agg = agg.where(in_span("period_start", lo, hi))
+    wanted = None
+    for g, (s, e) in spans.items():
+        c = (F.col("grain") == g) & in_span("period_start", s, e)
+        wanted = c if wanted is None else wanted | c
+    agg = agg.where(wanted)
     org = A.org_dim(org_units).select("unit_id", "unit_name", "unit_level")
     return agg.join(org, "unit_id", "left").select(
         "grain", "period_key", "period_start", "unit_id", "unit_name", "unit_level", "area", "switches",
@@ -240,6 +267,14 @@ def trip_summary(
     )
 
 
+def trip_summary(
+    switch_events: DataFrame, switch_tags: DataFrame, switches: DataFrame, feeders: DataFrame,
+    org_units: DataFrame, grain: str, start, end,
+) -> DataFrame:
+    """Per period of ``grain`` beginning in ``[start, end)``, unit and area: trips with trends."""
+    return trip_summary_spans(switch_events, switch_tags, switches, feeders, org_units, {grain: (start, end)})
+
+
 def trip_year_to_date(
     switch_events: DataFrame, switch_tags: DataFrame, switches: DataFrame, feeders: DataFrame, start, end
 ) -> DataFrame:
