@@ -10,9 +10,10 @@ once, so every report counts an asset once:
 
 The organization tree is small and does not grow with the data (a few hundred
 to a few thousand units), so it is the one dimension this package broadcasts
-by hint.  Registries grow with the data and are left to adaptive query
-execution, which broadcasts them only when their measured size is under
-``spark.sql.autoBroadcastJoinThreshold``.
+by hint, and only after checking its row count against ``ORG_BROADCAST_MAX_ROWS``;
+a larger tree is joined like any other table.  Registries grow with the data
+and are left to adaptive query execution, which broadcasts them only when
+their measured size is under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -34,15 +35,36 @@ TRANSFORMER_COLUMNS = (
 )
 
 
+# Largest organization tree (in units) that is hinted for broadcast; five short
+# columns per unit keep this well under 100 MB on every executor.
+ORG_BROADCAST_MAX_ROWS = 200_000
+
+_small_trees: dict[tuple[int, int, int], bool] = {}
+
+
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check itself stays bounded,
+    and remembers the answer per session and plan.
+    """
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    if key not in _small_trees:
+        _small_trees[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _small_trees[key]
+
+
 def org_dim(org_units: DataFrame) -> DataFrame:
-    """The organization tree, hinted for broadcast (bounded, not growing with facts)."""
-    return F.broadcast(
-        org_units.select("unit_id", "unit_name", "unit_level", "parent_id", "parent_name")
-    )
+    """The organization tree, hinted for broadcast when its size check passes."""
+    org = org_units.select("unit_id", "unit_name", "unit_level", "parent_id", "parent_name")
+    return F.broadcast(org) if fits_broadcast(org, ORG_BROADCAST_MAX_ROWS) else org
 
 
 def province_id(org_units: DataFrame) -> DataFrame:
-    """One-row frame with the lowest level-3 unit id (no row when there is none)."""
+    """One-row frame with the lowest level-3 unit id (no row when there is none).
+
+    A global aggregate has at most one row, so the broadcast is bounded.
+    """
     return F.broadcast(
         org_units.where(F.col("unit_level") == "3").agg(F.min("unit_id").alias("province_id"))
         .where(F.col("province_id").isNotNull())

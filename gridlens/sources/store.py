@@ -46,8 +46,9 @@ def work_root(spark: SparkSession) -> str:
     """Shared scratch folder for staging: the session's checkpoint folder.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session has none (a local run) is a local temporary folder
-    set as the checkpoint folder.
+    Only when the session has none and runs in local mode is a local temporary
+    folder set as the checkpoint folder; a cluster session without one is an
+    error, since executors on other machines could not see a local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -55,6 +56,8 @@ def work_root(spark: SparkSession) -> str:
         conf = spark.conf.get("spark.checkpoint.dir", None)
         if conf:
             sc.setCheckpointDir(conf)
+        elif not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         else:
             import tempfile
 
