@@ -100,13 +100,8 @@ def ticket_summary(tickets: DataFrame, org_units: DataFrame, grain: str, start,
 TRIP_STATE = "0"  # an open event, i.e. a trip
 
 
-def untagged_trips_spans(switch_events: DataFrame, switch_tags: DataFrame, spans: dict) -> DataFrame:
-    """Trips of the periods of ``spans`` (grain -> ``[start, end)``), minus switches tagged in the same period.
-
-    One tag removes all of the switch's trips of that period, so a month is
-    not the sum of its days.  Unknown switches are kept.  Events and tags are
-    read once and stamped with every grain.
-    """
+def _stamped_trips_and_tags(switch_events: DataFrame, switch_tags: DataFrame, spans: dict):
+    """Trip events stamped with every grain of ``spans``, and the distinct tagged switch periods."""
     lo, hi = day_span(spans)
     ts_lo, ts_hi = F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")
     trips = switch_events.where(
@@ -117,6 +112,43 @@ def untagged_trips_spans(switch_events: DataFrame, switch_tags: DataFrame, spans
     ).distinct()
     trips = stamp_grains(trips, "_day", spans)
     tag_periods = stamp_grains(tags, "_day", spans).select("switch_id", "grain", "period_key").distinct()
+    return trips, tag_periods
+
+
+def untagged_trip_counts_spans(
+    switch_events: DataFrame, switch_tags: DataFrame, switches: DataFrame, feeders: DataFrame, spans: dict,
+) -> DataFrame:
+    """Untagged trips counted per registered switch and period (column ``n``), with unit, area and line.
+
+    Trips are counted per switch and period before any join, with a partial
+    aggregate on the map side, so a switch that trips far more often than the
+    others costs one row per map task instead of a skewed join partition.
+    """
+    trips, tag_periods = _stamped_trips_and_tags(switch_events, switch_tags, spans)
+    counts = trips.groupBy("switch_id", "grain", "period_key", "period_start").agg(F.count(F.lit(1)).alias("n"))
+    kept = counts.join(tag_periods, ["switch_id", "grain", "period_key"], "left_anti")
+    sw = switch_registry(switches)
+    lines = A.feeder_registry(feeders).select(
+        F.col("asset_id").alias("feeder_id"), "line_type", "length"
+    )
+    return (
+        kept.join(sw, "switch_id", "inner")
+        .join(lines, "feeder_id", "left")
+        .select(
+            "grain", "period_key", "period_start", "switch_id", "n", "unit_id", "rural_flag",
+            classify.area_trip("rural_flag").alias("area"), "feeder_id", "line_type", "length",
+        )
+    )
+
+
+def untagged_trips_spans(switch_events: DataFrame, switch_tags: DataFrame, spans: dict) -> DataFrame:
+    """Trips of the periods of ``spans`` (grain -> ``[start, end)``), minus switches tagged in the same period.
+
+    One tag removes all of the switch's trips of that period, so a month is
+    not the sum of its days.  Unknown switches are kept.  Events and tags are
+    read once and stamped with every grain.
+    """
+    trips, tag_periods = _stamped_trips_and_tags(switch_events, switch_tags, spans)
     kept = trips.join(tag_periods, ["switch_id", "grain", "period_key"], "left_anti")
     return kept.select("grain", "period_key", "period_start", "switch_id", "ts")
 
@@ -157,12 +189,16 @@ def enriched_trips(
 
 
 def _trip_measures() -> list[Column]:
-    length = F.sum("length")
+    """Measures over trip counts per switch and period (column ``n``); length counts once per trip."""
+    trips = F.sum("n")
     return [
         F.count_distinct("switch_id").alias("switches"),
-        F.count(F.lit(1)).alias("trips"),
-        safe_div(F.count(F.lit(1)).cast("double"), length).alias("trips_per_length"),
-        *[F.count_if(F.col("line_type") == str(n)).alias(f"trips_type_{n}") for n in range(1, 6)],
+        trips.alias("trips"),
+        safe_div(trips.cast("double"), F.sum(F.col("length") * F.col("n"))).alias("trips_per_length"),
+        *[
+            F.sum(F.when(F.col("line_type") == str(k), F.col("n")).otherwise(F.lit(0))).alias(f"trips_type_{k}")
+            for k in range(1, 6)
+        ],
     ]
 
 
@@ -218,7 +254,7 @@ def trip_summary_spans(
     for g, (s, e) in spans.items():
         first, _ = py_period_span(g, s, e)
         history[g] = (py_date(f"{first.year - 1}-01-01"), e)
-    trips = enriched_trips_spans(switch_events, switch_tags, switches, feeders, history)
+    trips = untagged_trip_counts_spans(switch_events, switch_tags, switches, feeders, history)
     trips = with_unit_info(trips, "unit_id", org_units, "own")
     lvl, parent = F.col("own_level"), F.col("own_parent")
     unit_targets = [
@@ -279,8 +315,8 @@ def trip_year_to_date(
     switch_events: DataFrame, switch_tags: DataFrame, switches: DataFrame, feeders: DataFrame, start, end
 ) -> DataFrame:
     """Per switch unit and month: trips and the running total since January."""
-    trips = enriched_trips(switch_events, switch_tags, switches, feeders, MONTH, start, end)
-    agg = trips.groupBy("unit_id", "period_key", "period_start").agg(F.count(F.lit(1)).alias("trips"))
+    trips = untagged_trip_counts_spans(switch_events, switch_tags, switches, feeders, {MONTH: (start, end)})
+    agg = trips.groupBy("unit_id", "period_key", "period_start").agg(F.sum("n").alias("trips"))
     w = Window.partitionBy("unit_id", F.year("period_start")).orderBy("period_start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -296,9 +332,9 @@ def trip_period_ratios(
     """Per switch unit and month or quarter: trips, switches and their period ratios."""
     if grain not in (MONTH, QUARTER):
         raise ValueError("period ratios are defined for month and quarter")
-    trips = enriched_trips(switch_events, switch_tags, switches, feeders, grain, start, end)
+    trips = untagged_trip_counts_spans(switch_events, switch_tags, switches, feeders, {grain: (start, end)})
     agg = trips.groupBy("unit_id", "grain", "period_key", "period_start").agg(
-        F.count(F.lit(1)).alias("trips"), F.count_distinct("switch_id").alias("switches")
+        F.sum("n").alias("trips"), F.count_distinct("switch_id").alias("switches")
     )
     names = {
         "prev_trips": "prev_ratio_trips", "prev_switches": "prev_ratio_switches",
