@@ -86,6 +86,82 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         con.close()
 
 
+_NUMERIC = re.compile(r"^(TINYINT|SMALLINT|INTEGER|BIGINT|HUGEINT|UTINYINT|USMALLINT|UINTEGER|UBIGINT|FLOAT|REAL|DOUBLE|DECIMAL)")
+
+
+def arrow_mismatches(got, sql: str, data_dir: str, limit: int = 5) -> tuple[list[str], int, int, list]:
+    """Compare a pyarrow table with the rows of ``sql`` inside DuckDB, without Python rows.
+
+    For results too large to hold as Python tuples.  It follows ``same_rows``:
+    numbers are compared as doubles with the same tolerance, other values by
+    their text, and rows are paired in one order computed the same way on both
+    sides (numbers rounded to five significant digits, then exact values).
+    Returns the oracle's column names, both row counts and up to ``limit``
+    differing row pairs.
+    """
+    import duckdb
+
+    con = duckdb.connect()
+    try:
+        con.execute("SET TimeZone = 'UTC'")
+        for name in TABLES:
+            path = os.path.join(data_dir, f"{name}.parquet")
+            if os.path.exists(path):
+                con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        con.register("got_raw", got)
+        con.execute(f"CREATE TEMP TABLE want_raw AS {sql}")
+        want_types = con.execute("DESCRIBE want_raw").fetchall()
+        got_types = con.execute("DESCRIBE got_raw").fetchall()
+        names = [r[0] for r in want_types]
+        if len(got_types) != len(want_types):
+            return names, got.num_rows, -1, [("column count", len(got_types), len(want_types))]
+        numeric = [bool(_NUMERIC.match(g[1]) or _NUMERIC.match(w[1])) for g, w in zip(got_types, want_types)]
+
+        def shaped(table: str, types) -> str:
+            cols = []
+            for i, ((name, typ, *_), num) in enumerate(zip(types, numeric)):
+                q = '"' + name.replace('"', '""') + '"'
+                if num:
+                    cols.append(f"CAST({q} AS DOUBLE) AS c{i}")
+                elif typ.startswith("TIMESTAMP"):
+                    cols.append(f"CAST(CAST({q} AS TIMESTAMP) AS VARCHAR) AS c{i}")
+                else:
+                    cols.append(f"CAST({q} AS VARCHAR) AS c{i}")
+            return f"SELECT {', '.join(cols)} FROM {table}"
+
+        def rounded(c: str) -> str:
+            return (f"CASE WHEN {c} IS NULL OR isnan({c}) OR isinf({c}) OR {c} = 0 THEN {c} "
+                    f"ELSE round({c}, 4 - CAST(floor(log10(abs({c}))) AS INTEGER)) END")
+
+        keys = [rounded(f"c{i}") if num else f"c{i}" for i, num in enumerate(numeric)]
+        keys += [f"c{i}" for i, num in enumerate(numeric) if num]
+        order = ", ".join(keys)
+        for side, table, types in (("g", "got_raw", got_types), ("w", "want_raw", want_types)):
+            con.execute(
+                f"CREATE TEMP TABLE {side} AS SELECT *, row_number() OVER (ORDER BY {order}) AS rn "
+                f"FROM ({shaped(table, types)})"
+            )
+        same = []
+        for i, num in enumerate(numeric):
+            a, b = f"g.c{i}", f"w.c{i}"
+            if num:
+                same.append(
+                    f"coalesce(({a} IS NULL AND {b} IS NULL) OR (isnan({a}) AND isnan({b})) OR {a} = {b} "
+                    f"OR abs({a} - {b}) <= greatest(1e-9, 1e-9 * greatest(abs({a}), abs({b}))), false)"
+                )
+            else:
+                same.append(f"{a} IS NOT DISTINCT FROM {b}")
+        n_got = con.execute("SELECT count(*) FROM g").fetchone()[0]
+        n_want = con.execute("SELECT count(*) FROM w").fetchone()[0]
+        bad = con.execute(
+            f"SELECT g.*, w.* FROM g FULL JOIN w USING (rn) WHERE NOT ({' AND '.join(same)}) "
+            f"ORDER BY coalesce(g.rn, w.rn) LIMIT {int(limit)}"
+        ).fetchall()
+        return names, n_got, n_want, bad
+    finally:
+        con.close()
+
+
 def _norm(v):
     if v is None or isinstance(v, bool):
         return v
