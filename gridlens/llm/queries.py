@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.llm import credentials, personal_data
+from gridlens.llm import contamination, credentials, personal_data, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.personal_data_summary(_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact token counts of every document."""
+    return token_counts.token_count_summary(_table(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    documents, benchmark = (_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return contamination.contamination_summary(documents, benchmark)
