@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.llm import contamination, credentials, personal_data, token_counts
+from gridlens.llm import (
+    contamination,
+    credentials,
+    personal_data,
+    sentence_pieces,
+    token_counts,
+    token_files,
+    toxicity,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +39,24 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
     documents, benchmark = (_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     return contamination.contamination_summary(documents, benchmark)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as sentence pieces, and back."""
+    return sentence_pieces.piece_round_trip(_table(spark, data_dir, "documents"))
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in token files that hold all documents."""
+    return token_files.token_file_summary(_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document."""
+    documents, labels = (_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return toxicity.toxicity_summary(documents, labels)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other vectors of every fiftieth vector."""
+    return vector_search.nearest_summary(_table(spark, data_dir, "embeddings"))

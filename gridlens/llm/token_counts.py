@@ -15,26 +15,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.merges import PrefixMerges
-from gridlens.llm.words import gather, map_texts, text_bytes, with_columns, with_fields
+from gridlens.llm.words import gather, map_texts, split_breaks, with_columns, with_fields
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Prefix tables of words kept from one batch to the next; the memory is cleared beyond.
 REMEMBERED = 400_000
 
-# White space as Unicode has it, for a pattern without its own class.
-WHITE = r"\s\x{b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 RUNS = regex.compile(r"(?P<letters>\p{L}+)|\p{N}+|(?P<white>\s+)|[^\s\p{L}\p{N}]+")
 CONTRACTION = regex.compile(r"s|t|re|ve|m|ll|d")
 #: Most words: letters with or without a space before them, and signs after them.
 WORD = regex.compile(r"( ?\p{L}+)([^\s\p{L}\p{N}']*)")
-LONE_BREAK = regex.compile(r"(?<=\S)[ \n](?=\S)")
-BREAK_TO_CUT = bytes(0xFF if b in b" \n" else b for b in range(256))
 
 
 def byte_alphabet() -> dict[int, int]:
@@ -132,31 +127,8 @@ class PrefixCounter:
 
     def count(self, texts: pa.Array) -> pa.ListArray:
         """For each text the counts at the end of each character."""
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        # a single space or line break between words begins the next word; other white space stays inside a word
-        uneven = np.asarray(pc.match_substring_regex(texts, f"[ \\n][{WHITE}]|[{WHITE}][ \\n]|^[ \\n]|[ \\n]$"))
-        data, bounds = text_bytes(texts)
-        cut = data.translate(BREAK_TO_CUT)
-        if uneven.any():
-            rows = [cut[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
-            for i in np.flatnonzero(uneven):
-                rows[i] = b"\xff".join(x.encode() for x in LONE_BREAK.split(data[bounds[i] : bounds[i + 1]].decode()))
-            cut = b"".join(rows)
-        buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(cut)]
-        parts = pc.split_pattern(pa.Array.from_buffers(pa.large_binary(), len(texts), buffers), b"\xff")
-        ends = np.asarray(parts.offsets)[1:].astype(np.int64)
+        codes, ends, words = split_breaks(texts)
         first = np.concatenate([[0], ends[:-1]])
-        flat = parts.flatten()
-        coded = flat.dictionary_encode()
-        # a word takes the break before it along, but for the first of a text
-        begins = np.cumsum(np.asarray(pc.binary_length(flat)) + 1) - np.asarray(pc.binary_length(flat)) - 1
-        begins -= np.repeat(np.arange(len(texts)), ends - first)
-        breaks = np.frombuffer(data + b" ", np.uint8)[np.maximum(begins - 1, 0)] == 10
-        kind = breaks.astype(np.int64)
-        kind[first] = 2
-        used, codes = np.unique(np.asarray(coded.indices) * np.int64(3) + kind, return_inverse=True)
-        distinct = coded.dictionary.to_pylist()
-        words = [(b" ", b"\n", b"")[u % 3] + distinct[u // 3] for u in used.tolist()]
         values, starts = self.tables(words)
         inside, sizes = gather(values, starts, codes)
         totals = np.concatenate([values, [0]])[np.maximum(starts[1:] - 1, 0)] * (np.diff(starts) > 0)

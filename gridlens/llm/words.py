@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,11 @@ LOWER_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
 
+# White space as Unicode has it, for a pattern without its own class.
+WHITE = r"\s\x{b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+LONE_BREAK = regex.compile(r"(?<=\S)[ \n](?=\S)")
+BREAK_TO_CUT = bytes(0xFF if b in b" \n" else b for b in range(256))
+
 
 class Words(NamedTuple):
     codes: np.ndarray  #: for each word of all texts, its place in `distinct`
@@ -61,6 +67,42 @@ def split_words(texts: pa.Array, table: bytes | None = LOWER_WORDS, keep_empty:
     return Words(np.asarray(coded.indices), ends, coded.dictionary)
 
 
+class Breaks(NamedTuple):
+    codes: np.ndarray  #: for each part of all texts, its place in `parts`
+    ends: np.ndarray  #: for each text, the number of parts up to its end
+    parts: list[bytes]  #: the distinct parts, in UTF-8
+
+
+def split_breaks(texts: pa.Array) -> Breaks:
+    """Texts cut before every single space or line break that has other characters on both sides.
+
+    Nothing is lost: the parts of a text make up the text. Other white space stays inside a part. A text has at
+    least one part, which may be empty.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    uneven = np.asarray(pc.match_substring_regex(texts, f"[ \\n][{WHITE}]|[{WHITE}][ \\n]|^[ \\n]|[ \\n]$"))
+    data, bounds = text_bytes(texts)
+    cut = data.translate(BREAK_TO_CUT)
+    if uneven.any():
+        rows = [cut[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
+        for i in np.flatnonzero(uneven):
+            rows[i] = b"\xff".join(x.encode() for x in LONE_BREAK.split(data[bounds[i] : bounds[i + 1]].decode()))
+        cut = b"".join(rows)
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(cut)]
+    found = pc.split_pattern(pa.Array.from_buffers(pa.large_binary(), len(texts), buffers), b"\xff")
+    ends = np.asarray(found.offsets)[1:].astype(np.int64)
+    first = np.concatenate([[0], ends[:-1]])
+    flat = found.flatten()
+    coded, sizes = flat.dictionary_encode(), np.asarray(pc.binary_length(flat)).astype(np.int64)
+    # all parts but the first of a text begin with the break before them
+    begins = np.cumsum(sizes + 1) - sizes - 1 - np.repeat(np.arange(len(texts)), ends - first)
+    kind = (np.frombuffer(data + b" ", np.uint8)[np.maximum(begins - 1, 0)] == 10).astype(np.int64)
+    kind[first] = 2
+    used, codes = np.unique(np.asarray(coded.indices) * np.int64(3) + kind, return_inverse=True)
+    distinct = coded.dictionary.to_pylist()
+    return Breaks(codes, ends, [(b" ", b"\n", b"")[u % 3] + distinct[u // 3] for u in used.tolist()])
+
+
 def pieces(batch: pa.RecordBatch, text_col: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in slices of at most `limit` bytes of text, or one row."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text_col)), 0)).astype(np.int64)
