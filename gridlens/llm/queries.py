@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.llm import (
     contamination,
     credentials,
+    near_duplicates,
     personal_data,
     sentence_pieces,
     token_counts,
@@ -60,3 +61,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest other vectors of every fiftieth vector."""
     return vector_search.nearest_summary(_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents"))
