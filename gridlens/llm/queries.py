@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.llm import (
     contamination,
     credentials,
+    licenses,
     near_duplicates,
     personal_data,
     sentence_pieces,
@@ -66,3 +67,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.license_summary(_table(spark, data_dir, "documents"))
