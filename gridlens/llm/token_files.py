@@ -99,13 +99,19 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = sorted(w for w in words if w not in self.known)
+        # signs after a word are read apart from it
+        ends = {w: w.rstrip(b".,") for w in words if w not in self.known}
+        ends = {w: base for w, base in ends.items() if base.isalpha() and len(base) < len(w)}
+        parts = set(ends.values()) | {w[len(base) :] for w, base in ends.items()} | (words - ends.keys())
+        new = sorted(w for w in parts if w not in self.known)
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
             ids = self._whole(self.mark.join(w.decode() for w in some))
             cuts = np.flatnonzero(ids == self.mark_id)
             for word, a, b in zip(some, [0, *(cuts + 1)], [*cuts, len(ids)], strict=True):
                 self.known[word] = ids[a:b].tobytes()
+        for word, base in ends.items():
+            self.known[word] = self.known[base] + self.known[word[len(base) :]]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each has."""

@@ -7,6 +7,7 @@ group weighs little, however often it comes with insults in the labelled texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.words import map_texts, split_words, with_columns, with_fields
+from gridlens.llm.words import map_texts, pieces, split_words, with_columns, with_fields
 
 #: Names of groups of people; each line holds terms that can stand for each other.
 IDENTITY_TERMS = [
@@ -43,10 +44,11 @@ class Model(NamedTuple):
     words: pa.Array
     weights: np.ndarray
     bias: float
+    named: pa.Array  #: names of groups of people, which count as whole words only
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of toxicity of each text."""
-        rows, features = present(features_of(texts), self.words)
+        rows, features = present(features_of(texts, self.named), self.words)
         return probability(np.bincount(rows, self.weights[features], len(texts)) + self.bias)
 
 
@@ -62,12 +64,13 @@ class Features(NamedTuple):
     kinds: list[pa.Array]  #: the distinct words, and the same words cut to each length, with a star
 
 
-def features_of(texts: pa.Array) -> Features:
+def features_of(texts: pa.Array, named: pa.Array) -> Features:
     words = split_words(texts)
+    whole = pc.is_in(words.distinct, value_set=named)
     star, nothing = (pa.scalar(x, words.distinct.type) for x in ("*", ""))
     cut = [
         pc.if_else(
-            pc.greater(pc.utf8_length(words.distinct), n),
+            pc.and_not(pc.greater(pc.utf8_length(words.distinct), n), whole),
             pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.distinct, 0, n), star, nothing),
             None,
         )
@@ -96,6 +99,39 @@ def counterfactuals(vocabulary: pa.Array, terms: list[list[str]]) -> np.ndarray:
     return swapped
 
 
+def _in_pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """The texts in pieces that take little memory, with the number of each one's first text."""
+    start = 0
+    for piece in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        yield start, piece.column("text")
+        start += len(piece)
+
+
+def _telling(
+    texts: pa.Array, toxic: np.ndarray, share: float, least_rows: int, least_deviation: float, named: pa.Array
+) -> pa.Array:
+    """The words and beginnings that tell toxic texts from others, and all known names of groups."""
+    counted = []
+    for start, piece in _in_pieces(texts):
+        found = features_of(piece, named)
+        for kind in found.kinds:
+            coded = kind.dictionary_encode()
+            size = max(len(coded.dictionary), 1)
+            codes = np.asarray(pc.fill_null(coded.indices, -1)).astype(np.int64)[found.codes]
+            rows, features = np.divmod(np.unique(found.rows[codes >= 0] * size + codes[codes >= 0]), size)
+            seen, bad = np.bincount(features, minlength=size), np.bincount(features, toxic[start + rows], size).astype(np.float64)
+            counted.append(pa.table({"word": coded.dictionary, "seen": seen[: len(coded.dictionary)], "bad": bad[: len(coded.dictionary)]}))
+    if not counted:
+        return pa.array([], pa.large_string())
+    counts = pa.concat_tables(counted).group_by("word").aggregate([("seen", "sum"), ("bad", "sum")])
+    seen, bad = np.asarray(counts["seen_sum"]), np.asarray(counts["bad_sum"])
+    # how many standard deviations the toxic texts are from what chance gives
+    odd = np.abs(bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
+    known = pc.is_in(counts["word"], value_set=named)
+    keep = (seen >= least_rows) & (odd >= least_deviation) | np.asarray(known)
+    return counts["word"].filter(pa.array(keep)).combine_chunks()
+
+
 def fit(
     texts: pa.Array,
     toxic: np.ndarray,
@@ -115,21 +151,11 @@ def fit(
     terms = IDENTITY_TERMS if terms is None else terms
     y, n = toxic.astype(np.float64), max(len(texts), 1)
     share = float(np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3))
-    found = features_of(texts)
-    known = pa.array(sorted(set().union(*terms)), found.kinds[0].type)
-    chosen = []
-    for kind in found.kinds:
-        coded = kind.dictionary_encode()
-        codes, size = np.asarray(pc.fill_null(coded.indices, -1)).astype(np.int64)[found.codes], max(len(coded.dictionary), 1)
-        rows, features = np.divmod(np.unique(found.rows[codes >= 0] * size + codes[codes >= 0]), size)
-        seen, bad = np.bincount(features, minlength=size), np.bincount(features, y[rows], size)
-        # how many standard deviations the toxic rows are from what chance gives
-        odd = np.abs(bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
-        keep = (seen >= least_rows) & (odd >= least_deviation)
-        chosen.append(coded.dictionary.filter(pa.array(keep[: len(coded.dictionary)])))
-    chosen.append(found.kinds[0].filter(pc.is_in(found.kinds[0], value_set=known)))
-    vocabulary = pc.unique(pa.concat_arrays(chosen))
-    rows, features = present(found, vocabulary)
+    named = pa.array(sorted(set().union(*terms)), pa.large_string())
+    vocabulary = _telling(texts, y, share, least_rows, least_deviation, named)
+    found = [present(features_of(piece, named), vocabulary) for _, piece in _in_pieces(texts)]
+    rows = np.concatenate([start + r for (start, _), (r, _) in zip(_in_pieces(texts), found, strict=True)] or [np.empty(0, np.int64)])
+    features = np.concatenate([f for _, f in found] or [np.empty(0, np.int64)])
     other = counterfactuals(vocabulary, terms)[features]
     changed = other != features
     pair_rows, pair_from, pair_to = rows[changed], features[changed], other[changed]
@@ -148,7 +174,7 @@ def fit(
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return Model(vocabulary, weights, float(bias))
+    return Model(vocabulary, weights, float(bias), named)
 
 
 def held_out(key: str, parts: int = 5) -> Column:
@@ -170,7 +196,7 @@ def train(
     rows = docs.select(key, text_col).where(F.col(text_col).isNotNull()).join(usable, key).select(text_col, "_toxic").toArrow()
     texts = pa.concat_arrays(rows[text_col].chunks or [pa.array([], pa.string())])
     if not len(texts):
-        return Model(pa.array([], pa.large_string()), np.zeros(0), 0.0)
+        return Model(pa.array([], pa.large_string()), np.zeros(0), 0.0, pa.array([], pa.large_string()))
     return fit(texts, np.asarray(rows["_toxic"]))
 
 

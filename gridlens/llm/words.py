@@ -104,8 +104,10 @@ def split_breaks(texts: pa.Array) -> Breaks:
 
 
 def pieces(batch: pa.RecordBatch, text_col: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of at most `limit` bytes of text, or one row."""
-    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text_col)), 0)).astype(np.int64)
+    """The batch in slices of at most `limit` bytes of text (or list elements), or one row."""
+    column = batch.column(text_col)
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    sizes = np.asarray(pc.fill_null(length(column), 0)).astype(np.int64)
     total, start = np.cumsum(sizes), 0
     while start < len(sizes):
         done = total[start - 1] if start else 0
