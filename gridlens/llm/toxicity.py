@@ -99,6 +99,10 @@ def counterfactuals(vocabulary: pa.Array, terms: list[list[str]]) -> np.ndarray:
     return swapped
 
 
+def group_names(terms: list[list[str]]) -> pa.Array:
+    return pa.array(sorted(set().union(*terms)), pa.large_string())
+
+
 def _in_pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """The texts in pieces that take little memory, with the number of each one's first text."""
     start = 0
@@ -151,7 +155,7 @@ def fit(
     terms = IDENTITY_TERMS if terms is None else terms
     y, n = toxic.astype(np.float64), max(len(texts), 1)
     share = float(np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3))
-    named = pa.array(sorted(set().union(*terms)), pa.large_string())
+    named = group_names(terms)
     vocabulary = _telling(texts, y, share, least_rows, least_deviation, named)
     found = [present(features_of(piece, named), vocabulary) for _, piece in _in_pieces(texts)]
     rows = np.concatenate([start + r for (start, _), (r, _) in zip(_in_pieces(texts), found, strict=True)] or [np.empty(0, np.int64)])
@@ -193,11 +197,24 @@ def train(
     usable = labels.where(F.col(label_col).isNotNull() & ~held_out(key)).groupBy(key).agg(F.max(label_col).alias("_toxic"))
     share = min(1.0, sample_rows / max(usable.count(), 1))
     usable = usable.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select(key, text_col).where(F.col(text_col).isNotNull()).join(usable, key).select(text_col, "_toxic").toArrow()
-    texts = pa.concat_arrays(rows[text_col].chunks or [pa.array([], pa.string())])
-    if not len(texts):
+    texts = docs.select(key, F.col(text_col).alias("_text")).where(F.col(text_col).isNotNull())
+    # the sample has a fixed size, so its labels can go to every task and its texts to one
+    sample = texts.join(F.broadcast(usable), key).repartition(1).sortWithinPartitions(key, "_text").select("_text", "_toxic")
+    fitted = sample.mapInArrow(_fit_sample, "word string, weight double").toArrow()
+    if not len(fitted):
         return Model(pa.array([], pa.large_string()), np.zeros(0), 0.0, pa.array([], pa.large_string()))
-    return fit(texts, np.asarray(rows["_toxic"]))
+    words, weights = fitted["word"].cast(pa.large_string()).combine_chunks(), np.asarray(fitted["weight"])
+    return Model(words[:-1], weights[:-1], float(weights[-1]), group_names(IDENTITY_TERMS))
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights of the model fitted to all batches together; the last one, without a word, is the bias."""
+    held = [b for b in batches if len(b)]
+    if held:
+        rows = pa.Table.from_batches(held)
+        model = fit(pa.concat_arrays(rows["_text"].chunks), np.asarray(rows["_toxic"]))
+        words = pa.concat_arrays([model.words.cast(pa.string()), pa.nulls(1, pa.string())])
+        yield pa.RecordBatch.from_pydict({"word": words, "weight": pa.array(np.append(model.weights, model.bias))})
 
 
 def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
