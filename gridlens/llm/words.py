@@ -117,14 +117,18 @@ def pieces(batch: pa.RecordBatch, text_col: str, limit: int = PIECE_BYTES) -> It
 
 
 def map_texts(
-    df: DataFrame, text_col: str, work: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: StructType | str
+    df: DataFrame,
+    text_col: str,
+    work: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
+    schema: StructType | str,
+    limit: int = PIECE_BYTES,
 ) -> DataFrame:
     """Applies a function to every piece of a DataFrame's batches. `work` makes the function, once a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = work()
         for batch in batches:
-            for piece in pieces(batch, text_col):
+            for piece in pieces(batch, text_col, limit):
                 yield apply(piece)
 
     return df.mapInArrow(run, schema)
