@@ -35,29 +35,9 @@ TRANSFORMER_COLUMNS = (
 )
 
 
-# Largest organization tree (in units) that is hinted for broadcast; five short
-# columns per unit keep this well under 100 MB on every executor.
-ORG_BROADCAST_MAX_ROWS = 200_000
-
-_small_trees: dict[tuple[int, int, int], bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check itself stays bounded,
-    and remembers the answer per session and plan.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    if key not in _small_trees:
-        _small_trees[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _small_trees[key]
-
-
 def org_dim(org_units: DataFrame) -> DataFrame:
-    """The organization tree, hinted for broadcast when its size check passes."""
-    org = org_units.select("unit_id", "unit_name", "unit_level", "parent_id", "parent_name")
-    return F.broadcast(org) if fits_broadcast(org, ORG_BROADCAST_MAX_ROWS) else org
+    """The organization tree. Spark broadcasts it in joins while its size allows."""
+    return org_units.select("unit_id", "unit_name", "unit_level", "parent_id", "parent_name")
 
 
 def province_id(org_units: DataFrame) -> DataFrame:

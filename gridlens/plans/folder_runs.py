@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.periods import (
-    DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, py_period_key, py_period_start, py_period_starts,
+    DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, day_span, py_period_end, py_period_key,
+    py_period_start, py_period_starts,
 )
 
 from gridlens.operators import alarms as AL
@@ -390,8 +391,10 @@ def _all_starts(grain: str, lo, hi) -> list:
 def _job_chain(spark, data_dir, subject, lo, hi, grains, keep):
     root = _fresh_store(spark)
     out = []
+    # coarser periods may begin before the first data day and end after the last: they need all their days
+    first, last = day_span(_spans(grains, lo, hi))
     for g in grains:
-        res = J.JOBS[subject](spark, data_dir, root, g, _all_starts(g, lo, hi))
+        res = J.JOBS[subject](spark, data_dir, root, g, _all_starts(g, lo, hi) if g in keep else _all_starts(g, first, last))
         if g in keep:
             out.append(spark.createDataFrame(res.collect(), J.RESULT_SCHEMA))
         else:
@@ -463,15 +466,21 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     _, hi = _alarm_days(t)
     run_date = hi + _dt.timedelta(days=1)
-    return J.scheduled_refresh(spark, data_dir, _fresh_store(spark), run_date)
+    root = _fresh_store(spark)
+    for subject in (J.FEEDER, J.TRANSFORMER):
+        # earlier runs have left the days and months that the coarser reports merge
+        starts = {g: J.default_period(subject, g, run_date) for g in COARSE_GRAINS}
+        first, last = min(starts.values()), max(py_period_end(s, g) for g, s in starts.items())
+        for g in (DAY, MONTH):
+            J.JOBS[subject](spark, data_dir, root, g, _all_starts(g, first, last))
+    return J.scheduled_refresh(spark, data_dir, root, run_date)
 
 
 def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every subject at every grain over the whole data, run twice: the second run skips all."""
+    """Every subject at every grain over the whole data."""
     t = Tables(spark, data_dir)
     lo, hi = _alarm_days(t)
     root = _fresh_store(spark)
-    J.report_backfill(spark, data_dir, root, J.SUBJECTS, GRAINS, lo, hi).collect()
     return J.report_backfill(spark, data_dir, root, J.SUBJECTS, GRAINS, lo, hi)
 
 
@@ -479,7 +488,10 @@ def late_data_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the periods holding days that received late alarm rows (filed after their alarm day)."""
     t = Tables(spark, data_dir)
     late = [r["dt"] for r in t.alarms.where(F.col("dt") > F.col("alarm_date")).select("dt").distinct().collect()]
-    return J.late_data_rerun(spark, data_dir, _fresh_store(spark), J.SUBJECTS, late)
+    lo, hi = _alarm_days(t)
+    root = _fresh_store(spark)
+    J.report_backfill(spark, data_dir, root, J.SUBJECTS, GRAINS, lo, hi)
+    return J.late_data_rerun(spark, data_dir, root, J.SUBJECTS, late)
 
 
 def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,7 @@ def transformer_job(spark: SparkSession, data_dir: str, store_root: str, grain:
                           grain, starts))
         passed, rejected = AR.alarm_quarantine(t.alarms, lo, hi)
         rejected = rejected.withColumn("grain", F.lit(DAY)).withColumn("period_key", F.date_format("dt", "yyyyMMdd"))
-        out.append(_store(spark, store_root, "alarm_rejects", rejected, grain, starts))
+        _store(spark, store_root, "alarm_rejects", rejected, grain, starts)
         clean = AL.clean_alarms_spans(passed, A.TRANSFORMER, spans)
         out.append(_store(spark, store_root, "transformer_alarms_daily", AR.transformer_alarms_from_clean(clean),
                           grain, starts))
@@ -244,13 +244,13 @@ def store_outage_target(df: DataFrame, target: str) -> DataFrame:
     return ST.replace_periods(rows, target, ST.ALL, [ST.ALL])
 
 
-def update_outages(spark: SparkSession, target: str, updates: DataFrame, written_at: _dt.datetime) -> int:
+def update_outages(spark: SparkSession, target: str, updates: DataFrame, written_at: _dt.datetime) -> dict:
     """Set rate, cumulative and written_at on the stored outage rows matching ``updates``.
 
     Matching is on unit, area, scope, grain and period start; every matching
     row (repeats included) is updated, no row is inserted or removed.  The
     target is read whole and the new version staged before it becomes current.
-    Returns the number of rows updated.
+    Returns the number of rows updated by period start.
     """
     current = read_outage_target(spark, target)
     if current is None:
@@ -275,9 +275,10 @@ def update_outages(spark: SparkSession, target: str, updates: DataFrame, written
     )
     staged.collect()
     after = read_outage_target(spark, target)
-    return 0 if after is None else after.join(
+    matched = after.join(
         upd.withColumnRenamed("outage_grain", "grain"), ["unit_id", "area", "scope", "grain", "period_start"], "left_semi"
-    ).count()
+    )
+    return {r["period_start"]: r["count"] for r in matched.groupBy("period_start").count().collect()}
 
 
 def trip_job(
@@ -290,6 +291,7 @@ def trip_job(
     t = Tables(spark, data_dir)
     if not starts:
         return spark.createDataFrame([], RESULT_SCHEMA)
+    written_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     (lo, hi), = _spans(grain, starts).values()
     out = [_store(spark, store_root, "trip_summary",
                   TT.trip_summary(t.switch_events, t.switch_tags, t.switches, t.feeders, t.org_units, grain, lo, hi),
@@ -306,10 +308,10 @@ def trip_job(
                 target,
             )
         rel = TT.supply_reliability(t.outages, t.transformers, t.org_units, grain, rlo, rhi)
-        written_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        n = update_outages(spark, target, rel, written_at)
+        updated = update_outages(spark, target, rel, written_at)
         out.append(spark.createDataFrame(
-            [("outage_update", grain, ",".join(_keys(grain, rel_starts)), int(n))], RESULT_SCHEMA))
+            [("outage_update", grain, py_period_key(s, grain), updated.get(py_date(s), 0)) for s in rel_starts],
+            RESULT_SCHEMA))
     return _union(out)
 
 
@@ -361,23 +363,19 @@ def report_backfill(
 ) -> DataFrame:
     """Compute and store every report of ``subjects`` at ``grains`` for periods beginning in ``[start, end)``.
 
-    Finished (subject, grain, period) entries are recorded in a log table
+    Finished grains and periods are recorded in a log table of each subject
     after each job, so a re-run after a stop skips them and redoes the rest.
     Returns report, grain, period_key, rows and status ('done' or 'skipped').
     """
-    log_dir = os.path.join(store_root, BACKFILL_LOG)
     out = []
     for grain in GRAINS:
         if grain not in grains:
             continue
         for subject in subjects:
             starts = py_period_starts(grain, start, end)
-            logged = ST.read_store(spark, log_dir, grain, None)
-            finished = set()
-            prior = None
-            if logged is not None:
-                prior = logged.where(F.col("subject") == subject)
-                finished = {r["period_key"] for r in prior.select("period_key").distinct().collect()}
+            log_dir = os.path.join(store_root, BACKFILL_LOG, subject)
+            prior = ST.read_store(spark, log_dir, grain, None)
+            finished = set() if prior is None else {r["period_key"] for r in prior.select("period_key").distinct().collect()}
             todo = [s for s in starts if py_period_key(s, grain) not in finished]
             if prior is not None:
                 out.append(prior.where(F.col("period_key").isin(*[py_period_key(s, grain) for s in starts]))
@@ -386,7 +384,7 @@ def report_backfill(
                 continue
             res = JOBS[subject](spark, data_dir, store_root, grain, todo).where(F.col("report") != "outage_update")
             res = spark.createDataFrame(res.collect(), RESULT_SCHEMA)
-            ST.replace_periods(res.withColumn("subject", F.lit(subject)), log_dir, grain, _keys(grain, todo))
+            ST.replace_periods(res, log_dir, grain, _keys(grain, todo))
             out.append(res.withColumn("status", F.lit("done")))
     if not out:
         return spark.createDataFrame([], RESULT_SCHEMA + ", status string")
@@ -413,6 +411,12 @@ def affected_periods(changed_days, grain: str, subject: str) -> list[_dt.date]:
     return sorted(starts)
 
 
+#: A report that the subject's job stores at every grain.
+ALWAYS_STORED = {
+    FEEDER: "feeder_alarm_breakdown", TRANSFORMER: "transformer_alarm_breakdown", TICKET: "ticket_summary", TRIP: "trip_summary",
+}
+
+
 def late_data_rerun(
     spark: SparkSession, data_dir: str, store_root: str, subjects, changed_days,
 ) -> DataFrame:
@@ -420,7 +424,8 @@ def late_data_rerun(
     out = []
     for grain in GRAINS:
         for subject in subjects:
-            starts = affected_periods(changed_days, grain, subject)
+            stored = {k for g, k, _, _ in ST.current_runs(spark, os.path.join(store_root, ALWAYS_STORED[subject])) if g == grain}
+            starts = [s for s in affected_periods(changed_days, grain, subject) if py_period_key(s, grain) in stored]
             if starts:
                 out.append(JOBS[subject](spark, data_dir, store_root, grain, starts))
     return _union(out) if out else spark.createDataFrame([], RESULT_SCHEMA)

@@ -33,6 +33,17 @@ TICKETS_SCHEMA = T.StructType([
 ])
 
 
+# How values of each type are written; anything else is malformed.
+DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+TIME = DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+WHOLE = r"[+-]?[0-9]+"
+DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+FORMS = {
+    T.DateType: DATE, T.TimestampType: TIME, T.TimestampNTZType: TIME, T.IntegerType: WHOLE, T.LongType: WHOLE,
+    T.FloatType: DECIMAL, T.DoubleType: DECIMAL, T.DecimalType: DECIMAL,
+}
+
+
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """``df`` (text columns) with the types of ``schema``; unparseable values and NaN become NULL."""
     cols = []
@@ -42,16 +53,15 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
             cols.append(c.alias(f.name))
             continue
         text = F.trim(c.cast("string"))
-        text = F.when(text == "", None).otherwise(text)
-        value = text.try_cast(f.dataType)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            value = F.when(F.isnan(value), None).otherwise(value)
-        cols.append(value.alias(f.name))
+        form = FORMS.get(type(f.dataType))
+        if form:
+            text = F.when(text.rlike(f"^({form})$"), text)
+        cols.append(text.try_cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 
 def as_text(df: DataFrame) -> DataFrame:
-    """Every column of ``df`` as text: dates yyyy-MM-dd, timestamps yyyy-MM-dd HH:mm:ss[.ffffff]."""
+    """Every column of ``df`` as text: dates yyyy-MM-dd, timestamps yyyy-MM-dd HH:mm:ss[.ffffff], plain decimals."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
@@ -59,6 +69,9 @@ def as_text(df: DataFrame) -> DataFrame:
             cols.append(F.date_format(c, "yyyy-MM-dd").alias(f.name))
         elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
             cols.append(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS").alias(f.name))
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            plain = c.cast("decimal(38,15)").cast("string")
+            cols.append(F.when(c.cast("string").contains("E"), plain).otherwise(c.cast("string")).alias(f.name))
         else:
             cols.append(c.cast("string").alias(f.name))
     return df.select(*cols)

@@ -1,13 +1,13 @@
 """Report storage where each written period is replaced whole.
 
 A report table lives in one folder.  Every run writes its rows into a fresh
-folder of its own (``run=<id>/grain=<g>/period_key=<k>``, one Spark write
-partitioned by period) and then appends one small commit file naming the
-periods it replaced.  Readers take, per period, the folder of the latest
-commit.  So:
+folder of its own (``run=<id>/grain=<g>``, with the rows of a period beside
+each other) and then appends one small commit file naming the periods it
+replaced.  Readers take, per period, the rows of the latest commit's run.
+The number of files follows the amount of data, not the number of periods.  So:
 
 * a period written with an empty result reads as empty (its commit entry
-  points at a folder with no rows);
+  points at a run without rows of it);
 * periods not named in a commit keep their earlier rows;
 * a run that fails before its commit changes nothing, so every period is
   either fully old or fully new;
@@ -99,27 +99,30 @@ def current_runs(spark: SparkSession, target: str) -> list[tuple[str, str, str,
     return [(r["grain"], r["period_key"], r["c"]["run"], r["c"]["rows"]) for r in latest.collect()]
 
 
-def _part_path(target: str, grain: str, key: str, run: str) -> str:
-    return os.path.join(target, f"run={run}", f"grain={grain}", f"period_key={key}")
+def _run_path(target: str, grain: str, run: str) -> str:
+    return os.path.join(target, f"run={run}", f"grain={grain}")
 
 
 def read_store(spark: SparkSession, target: str, grain: str | None = None, period_keys=None) -> DataFrame | None:
     """Current rows of a stored report (optionally one grain and some periods), with
     its ``grain`` and ``period_key``; ``None`` when nothing is stored."""
     keys = None if period_keys is None else {str(k) for k in period_keys}
-    runs = [
-        r for r in current_runs(spark, target)
-        if (grain is None or r[0] == grain) and (keys is None or r[1] in keys)
+    wanted = [
+        (g, k, run) for g, k, run, n in current_runs(spark, target)
+        if n and (grain is None or g == grain) and (keys is None or k in keys)
     ]
-    paths = [_part_path(target, g, k, run) for g, k, run, n in runs if n]
-    if not paths:
+    if not wanted:
         return None
-    data_schema = spark.read.parquet(paths[0]).schema
-    full = T.StructType(list(data_schema.fields) + [
-        T.StructField("grain", T.StringType()), T.StructField("period_key", T.StringType()),
-        T.StructField("run", T.StringType()),
-    ])
-    return spark.read.schema(full).option("basePath", target).parquet(*paths).drop("run")
+    paths = sorted({_run_path(target, g, run) for g, _, run in wanted})
+    stored = spark.read.parquet(paths[0]).schema
+    full = T.StructType([*stored.fields, T.StructField("run", T.StringType()), T.StructField("grain", T.StringType())])
+    rows = spark.read.schema(full).option("basePath", target).parquet(*paths)
+    # the range reaches the scan, where it skips other periods
+    periods = [k for _, k, _ in wanted]
+    rows = rows.where(F.col("period_key").between(min(periods), max(periods)))
+    current = spark.createDataFrame(wanted, "grain string, period_key string, run string")
+    columns = [c for c in stored.names if c != "period_key"]
+    return rows.join(current, ["grain", "period_key", "run"], "left_semi").select(*columns, "grain", "period_key")
 
 
 def replace_periods(df: DataFrame, target: str, grain: str, period_keys) -> DataFrame:
@@ -131,24 +134,14 @@ def replace_periods(df: DataFrame, target: str, grain: str, period_keys) -> Data
     keys = sorted({str(k) for k in period_keys})
     run = new_run_id()
     rows = df.where((F.col("grain") == grain) & F.col("period_key").isin(*keys)) if keys else df.limit(0)
-    data_cols = [c for c in df.columns if c not in ("grain", "period_key")]
-    run_dir = os.path.join(target, f"run={run}")
+    run_path = _run_path(target, grain, run)
     # 1. compute once into this run's own folder; nothing readable changes yet
-    # one shuffle by period so each period is written by one task as few files
-    # (``maxRecordsPerFile`` splits very large periods)
+    # one shuffle by period keeps its rows together; Spark splits a large period over several tasks
     (
-        rows.select(*data_cols, "grain", "period_key").repartition("grain", "period_key").write
-        .option("maxRecordsPerFile", 5_000_000)
-        # task commits move files into place, so the job commit does not rename every file serially
-        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        .partitionBy("grain", "period_key").parquet(run_dir)
+        rows.drop("grain").hint("rebalance", "period_key").sortWithinPartitions("period_key").write
+        .option("maxRecordsPerFile", 5_000_000).parquet(run_path)
     )
-    fields = {f.name: f for f in df.schema.fields}
-    written_schema = T.StructType(
-        [fields[c] for c in data_cols]
-        + [T.StructField("grain", T.StringType()), T.StructField("period_key", T.StringType())]
-    )
-    written = spark.read.schema(written_schema).option("basePath", run_dir).parquet(run_dir)
+    written = spark.read.schema(rows.drop("grain").schema).parquet(run_path)
     counts = {r["period_key"]: r["n"] for r in written.groupBy("period_key").agg(F.count("*").alias("n")).collect()}
     # 2. commit: one file naming every replaced period; readers switch to it atomically
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

@@ -34,7 +34,7 @@ def test_day_filters_are_pushed_to_the_scan(spark, small_dir, name, column):
     assert f"GreaterThanOrEqual({column}," in plan and f"LessThan({column}," in plan
 
 
-def test_org_tree_is_broadcast_only_under_its_size_bound(spark):
+def test_org_tree_is_broadcast_only_while_spark_allows_its_size(spark):
     from pyspark.sql import functions as F
 
     from gridlens.operators import assets as A
@@ -43,19 +43,13 @@ def test_org_tree_is_broadcast_only_under_its_size_bound(spark):
         F.col("id").cast("string").alias("unit_id"), F.lit("u").alias("unit_name"), F.lit("4").alias("unit_level"),
         F.lit(None).cast("string").alias("parent_id"), F.lit(None).cast("string").alias("parent_name"),
     )
-    assert A.fits_broadcast(units, 5)
-    assert not A.fits_broadcast(units, 4)
     facts = spark.range(100).select(F.col("id").cast("string").alias("unit_id"))
-    small = plan_of(facts.join(A.org_dim(units), "unit_id"))
-    assert "BroadcastHashJoin" in small
-    bound = A.ORG_BROADCAST_MAX_ROWS
+    assert "BroadcastHashJoin" in plan_of(facts.join(A.org_dim(units), "unit_id"))
     try:
-        A.ORG_BROADCAST_MAX_ROWS = 4
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.adaptive.enabled", "false")
         large = plan_of(facts.join(A.org_dim(units), "unit_id"))
     finally:
-        A.ORG_BROADCAST_MAX_ROWS = bound
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "BroadcastHashJoin" not in large

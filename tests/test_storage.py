@@ -79,6 +79,32 @@ def test_junk_values_become_null(spark):
     assert out["reported_at"] is None and out["customers"] is None and out["crew_duration"] is None
 
 
+def test_values_in_another_form_than_declared_become_null(spark):
+    # made-up text values that a lenient reader would accept
+    junk = {
+        "date": ["2024", "2024-1-5", "2024-01-05 junk"], "timestamp_ntz": ["2024-01", "2024-01-05"],
+        "bigint": ["12f", "1.5", "99999999999999999999"], "double": ["12f", "1.5d", "1e3", "Infinity", "NaN", ""],
+    }
+    for kind, values in junk.items():
+        schema = spark.createDataFrame([], f"v {kind}").schema
+        assert conform_schema(spark.createDataFrame([(v,) for v in values], "v string"), schema).where("v is not null").count() == 0
+    good = conform_schema(spark.createDataFrame([(" -1.50 ",)], "v string"), spark.createDataFrame([], "v double").schema)
+    assert good.first()["v"] == -1.5
+
+
+def test_a_large_period_is_written_by_several_tasks(spark, tmp_path):
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "64k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).select(F.xxhash64("id").alias("v"), F.lit("day").alias("grain"), F.lit("20240101").alias("period_key"))
+        ST.replace_periods(rows, str(tmp_path / "t"), "day", ["20240101"])
+    finally:
+        spark.conf.set(advisory, before)
+    stored = ST.read_store(spark, str(tmp_path / "t"))
+    assert stored.count() == 200_000 and len(stored.inputFiles()) > 1
+
+
 def test_alarm_stream_holds_each_distinct_passing_row_once(spark, small_dir):
     got = folder_runs.alarm_stream_ingest(spark, small_dir)
     alarms = spark.read.parquet(os.path.join(small_dir, "alarms.parquet")).select(*AL.ALARM_COLUMNS)
