@@ -59,7 +59,8 @@ def _linked(docs: DataFrame, text: Column, scope: int) -> DataFrame:
     )
     # an interval join on cells as wide as the scope: a part is near only parts of its own and the next cells
     cell = lambda at: F.floor(at / F.lit(scope))
-    weak = parts.where(F.col("s.kind").isin(WEAK)).withColumn("cell", cell(F.col("s.start"))).alias("w")
+    cells = F.explode(F.sequence(cell(F.col("s.start")), cell(F.col("s.end"))))
+    weak = parts.where(F.col("s.kind").isin(WEAK)).withColumn("cell", cells).alias("w")
     other = (
         parts.withColumn("cell", F.explode(F.sequence(cell(F.col("s.start")) - 1, cell(F.col("s.end")) + 1))).alias("o")
     )
@@ -71,7 +72,8 @@ def _linked(docs: DataFrame, text: Column, scope: int) -> DataFrame:
         & (F.col("o.s.end") > F.col("w.s.start") - scope)
     )
     linked = weak.join(other, near, "left_semi")
-    return linked.groupBy("_text_key").agg(F.collect_list("s").alias("_weak"))
+    # a long part can be linked in several cells
+    return linked.groupBy("_text_key").agg(F.collect_set("s").alias("_weak"))
 
 
 def find_credentials(docs: DataFrame, text_col: str = "text", scope: int = 200) -> DataFrame:
@@ -80,7 +82,7 @@ def find_credentials(docs: DataFrame, text_col: str = "text", scope: int = 200)
     Strong kinds (assign, access, hex) are always listed. Weak kinds (login, token, endpoint) are listed
     only with a complementary part (a secret beside a holder) at most `scope` code points away in the same text.
     A null or empty text has no spans. Equal texts have equal spans, and repeated rows stay; a column named
-    `credentials` is replaced. An endpoint longer than the scope still links with all parts near it.
+    `credentials` is replaced. A part longer than the scope still links with all parts near it.
     """
     text = F.col(text_col)
     keyed = docs.withColumn("_text_key", F.struct(F.xxhash64(text), F.length(text), F.crc32(text.cast("binary"))))
