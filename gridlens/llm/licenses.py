@@ -1,7 +1,7 @@
 """Licence notices in texts, by their likeness to templates.
 
-A passage and a template are compared by the Dice coefficient of their word bigrams. Passages whose length alone rules
-out the wanted likeness are never compared.
+A passage and a template are compared by the Dice coefficient of their word bigrams. Passages may begin and end
+anywhere, also across lines; those with too few of a template's bigrams for the wanted likeness are never compared.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.words import LOWER_WORDS, from_bytes, map_texts, split_words, text_bytes, with_columns, with_fields
+from gridlens.llm.words import LOWER_WORDS, Words, map_texts, split_words, text_bytes, with_columns, with_fields
 
 LIKENESS = 0.8
 
@@ -44,7 +44,8 @@ TEMPLATES = [
 ]
 
 FOUND = "array<struct<license:string,likeness:double,start:bigint,end:bigint>>"
-LINE_WORDS = bytes(10 if b == 10 else LOWER_WORDS[b] for b in range(256))
+#: Bigrams of passages compared at once.
+BLOCK = 1 << 20
 
 
 class Templates:
@@ -56,6 +57,9 @@ class Templates:
         self.base = len(words.distinct) + 1
         bigrams = [self.bigrams(words.codes[e - c : e] + 1) for e, c in zip(words.ends, words.counts, strict=True)]
         self.sizes = np.array([len(b) for b in bigrams])
+        # a passage with fewer common or more own bigrams than these cannot be like enough
+        self.fewest = np.maximum(np.ceil(self.sizes * least / (2 - least) - 1e-9), 1).astype(np.int64)
+        self.longest = ((words.counts - 1) * (2 - least) / least + 1e-9).astype(np.int64)
         self.known = np.unique(np.concatenate(bigrams))
         self.has = np.zeros((len(self.known), len(templates)), np.float32)
         for i, b in enumerate(bigrams):
@@ -65,64 +69,89 @@ class Templates:
         return np.unique(codes[:-1].astype(np.int64) * self.base + codes[1:])
 
     def search(self, texts: pa.Array) -> pa.ListArray:
-        """The licence notices among the lines of each text."""
-        data, bounds = text_bytes(texts)
-        raw = np.frombuffer(data, np.uint8)
-        # every line is a passage; texts begin new lines
-        starts = np.unique(np.concatenate([bounds[:-1], np.flatnonzero(raw == 10) + 1]))
-        starts = starts[starts < len(raw)]
-        ends = np.append(starts[1:], len(raw))[: len(starts)]
-        words = split_words(from_bytes(data.translate(LINE_WORDS).replace(b"\n", b" "), np.append(starts, len(raw))), None)
+        """The licence notices in each text."""
+        words = split_words(texts)
         known = np.asarray(pc.fill_null(pc.index_in(words.distinct, value_set=self.vocabulary), -1)).astype(np.int64) + 1
-        line = np.repeat(np.arange(len(starts)), words.counts)
-        # a line with n words has at most n - 1 bigrams; shorter ones cannot be like enough to any template
-        least = self.sizes.min() * self.least / (2 - self.least) - 1e-9
-        codes = known[words.codes]
-        pair = np.flatnonzero((line[1:] == line[:-1]) & (words.counts[line[1:]] - 1 >= least))
+        codes, text = known[words.codes], np.repeat(np.arange(len(texts)), words.counts)
+        pair = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0) & (text[:-1] == text[1:]))
         number = codes[pair] * self.base + codes[pair + 1]
         at = np.minimum(np.searchsorted(self.known, number), len(self.known) - 1)
-        shared = (codes[pair] > 0) & (codes[pair + 1] > 0) & (self.known[at] == number)
-        hit = np.unique(line[pair[shared]])
-        spot = np.searchsorted(hit, line[pair])
-        inside = (spot < len(hit)) & (hit[np.minimum(spot, max(len(hit) - 1, 0))] == line[pair]) if len(hit) else np.zeros(len(pair), bool)
-        # distinct bigrams of the lines that share any with a template, known or not
-        size = max(len(words.distinct), 1)
-        own = words.codes[pair].astype(np.int64) * size + words.codes[pair + 1]
-        order = np.lexsort((own[inside], spot[inside]))
-        spots, owns = spot[inside][order], own[inside][order]
-        new = np.ones(len(spots), bool)
-        new[1:] = (np.diff(spots) != 0) | (np.diff(owns) != 0)
-        counts = np.bincount(spots[new], minlength=len(hit))
-        common = np.zeros((len(hit), len(self.names)), np.float32)
-        seen = np.unique(spot[shared] * np.int64(len(self.known)) + at[shared])
-        # templates whose size rules out the likeness are left out
-        np.add.at(common, seen // len(self.known), self.has[seen % len(self.known)])
-        ratio = self.least / (2 - self.least) - 1e-9
-        near = (self.sizes >= counts[:, None] * ratio) & (self.sizes * ratio <= counts[:, None])
-        likeness = np.where(near, 2 * common / np.maximum(counts[:, None] + self.sizes, 1), 0)
-        best = likeness.argmax(axis=1)
-        top = likeness[np.arange(len(hit)), best]
-        keep = top >= self.least - 1e-6
-        lines, best, top = hit[keep], best[keep], top[keep]
-        text = np.searchsorted(bounds, starts[lines], "right") - 1
-        begins = [data[bounds[t] : starts[i]].decode() for t, i in zip(text, lines, strict=True)]
-        begin = np.array([len(b) for b in begins], np.int64)
-        length = np.array([len(data[starts[i] : ends[i]].rstrip(b"\n").decode()) for i in lines], np.int64)
+        shared = self.known[at] == number
+        pair, at = pair[shared], at[shared]
+        before, found = None, []
+        for i, (fewest, longest) in enumerate(zip(self.fewest, self.longest, strict=True)):
+            spots = pair[self.has[at, i] > 0]
+            first, last = spots[: max(len(spots) - fewest + 1, 0)], spots[fewest - 1 :]
+            first = first[(last - first < longest) & (text[first] == text[last])]
+            if len(first):
+                before = _before(words) if before is None else before
+                common = np.zeros(len(before), bool)
+                common[spots] = True
+                for block in np.array_split(first, len(first) * longest // BLOCK + 1):
+                    found.append(self._passages(i, block, words.ends[text[block]] - 1, before, common))
+        best, top, first, last = _apart(*map(np.concatenate, zip(*found, strict=True)), len(codes)) if found else [np.empty(0, np.int64)] * 4
+        begin, end = _places(texts, first, last) if len(first) else (first, last)
         values = pa.StructArray.from_arrays(
-            [pa.array([self.names[b] for b in best], pa.string()), pa.array(top.astype(np.float64)), pa.array(begin), pa.array(begin + length)],
+            [pa.array([self.names[b] for b in best], pa.string()), pa.array(top.astype(np.float64)), pa.array(begin), pa.array(end)],
             ["license", "likeness", "start", "end"],
         )
-        return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)), values)
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[first], np.arange(len(texts) + 1)).astype(np.int32)), values)
+
+    def _passages(self, i: int, first: np.ndarray, stop: np.ndarray, before: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The passage most like template i from each first bigram on: template, likeness, first and last word."""
+        place = first[:, None] + np.arange(self.longest[i])
+        inside = place < stop[:, None]
+        place = np.minimum(place, len(before) - 1)
+        new = inside & (before[place] < first[:, None])
+        likeness = 2 * np.cumsum(new & common[place], axis=1) / (np.cumsum(new, axis=1) + self.sizes[i])
+        size = likeness.argmax(axis=1)
+        top = likeness[np.arange(len(first)), size]
+        keep = top >= self.least - 1e-6
+        return np.full(keep.sum(), i), top[keep], first[keep], (first + size + 1)[keep]
+
+
+def _before(words: Words) -> np.ndarray:
+    """For each bigram the last place before it with the same bigram, or -1."""
+    numbers = words.codes[:-1].astype(np.int64) * len(words.distinct) + words.codes[1:]
+    order = np.argsort(numbers, kind="stable")
+    same = numbers[order[1:]] == numbers[order[:-1]]
+    before = np.full(len(numbers), -1)
+    before[order[1:][same]] = order[:-1][same]
+    return before
+
+
+def _apart(template: np.ndarray, likeness: np.ndarray, first: np.ndarray, last: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """Passages without common words, by place: the most like ones, then the longest, then those of the first template."""
+    taken, kept = np.zeros(words, bool), []
+    for k in np.lexsort((first, template, first - last, -likeness)):
+        if not taken[first[k] : last[k] + 1].any():
+            taken[first[k] : last[k] + 1] = True
+            kept.append(k)
+    kept = np.array(kept)[np.argsort(first[kept])]
+    return template[kept], likeness[kept], first[kept], last[kept]
+
+
+def _places(texts: pa.Array, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the first words start and the last words end, in code points of their texts."""
+    data, bounds = text_bytes(texts)
+    letter = np.frombuffer(data.translate(LOWER_WORDS), np.uint8) != 32
+    edge = np.zeros(len(letter) + 1, bool)
+    edge[bounds] = True
+    starts = np.flatnonzero(letter & (edge[:-1] | ~np.append(False, letter[:-1])))
+    ends = np.flatnonzero(letter & (edge[1:] | ~np.append(letter[1:], False))) + 1
+    points = np.append(0, np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80))
+    base = points[bounds[np.searchsorted(bounds, starts[first], "right") - 1]]
+    return points[starts[first]] - base, points[ends[last]] - base
 
 
 def find_licenses(
     docs: DataFrame, text_col: str = "text", likeness: float = LIKENESS, templates: list[tuple[str, str]] | None = None
 ) -> DataFrame:
-    """Adds `licenses`: the lines of each text that are a licence notice.
+    """Adds `licenses`: the passages of each text that are a licence notice, in a line, a part of one or several.
 
     Each has the licence, the likeness (Dice coefficient of the distinct word bigrams, at least `likeness`), and where
-    the line starts and ends in code points. Case, signs and spacing do not matter. Of equally like templates the first
-    counts. Null and empty texts have none; rows and other columns stay, a column named `licenses` is replaced.
+    its first word starts and its last word ends in code points. Case, signs, spacing and line breaks do not matter. Of
+    passages that overlap the most like one counts, then the longest, then that of the first template. Null and empty texts have none; rows and other columns stay, a column named `licenses` is replaced.
     """
     chosen = TEMPLATES if templates is None else templates
 

@@ -1,6 +1,8 @@
 """Toxicity, licence notices and vector search."""
 
 import random
+import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -45,21 +47,50 @@ def bigrams(text):
     return set(zip(w, w[1:], strict=False))
 
 
-def test_license_lines_equal_a_comparison_with_every_template(make_docs):
+def passages(text, templates):
+    """Every notice of a text, by comparing all passages with all templates."""
+    w = [(m[0].lower(), m.start(), m.end()) for m in re.finditer(r"[A-Za-z0-9\u0080-\U0010ffff]+", text)]
+    pairs, found = [(a[0], b[0]) for a, b in zip(w, w[1:], strict=False)], []
+    for i, (_, template, count) in enumerate(templates):
+        for first in range(len(pairs)):
+            own, best = set(), (0, 0)
+            for last in range(first, min(first + int(count * 1.5 + 1e-9), len(pairs)) if pairs[first] in template else first):
+                own.add(pairs[last])
+                if pairs[last] in template:
+                    best = max(best, (2 * len(own & template) / (len(own) + len(template)), -last))
+            if best[0] >= 0.8 - 1e-6:
+                found.append((-best[0], first + best[1], i, first, -best[1] + 1))
+    kept = []
+    for likeness, _, i, first, last in sorted(found):
+        if all(last < k[0] or first > k[1] for k in kept):
+            kept.append((first, last, templates[i][0], round(-likeness, 4)))
+    return [(name, likeness, w[first][1], w[last][2]) for first, last, name, likeness in sorted(kept)]
+
+
+def test_licenses_equal_a_comparison_with_every_template(make_docs):
     rng = random.Random(3)
     line = lambda: rng.choice(["", "é è", "under the", "licensed UNDER the apache-license version 2", rng.choice(licenses.TEMPLATES)[1][: rng.randint(5, 400)]])
     made = [None, "", *("\n".join(line() for _ in range(rng.randint(0, 5))) for _ in range(300))]
-    templates = [(name, bigrams(text)) for name, text in licenses.TEMPLATES]
+    templates = [(name, bigrams(text), len(re.findall("[A-Za-z0-9]+", text)) - 1) for name, text in licenses.TEMPLATES]
     for row in licenses.license_summary(make_docs(*made)).collect():
-        expected, start = [], 0
-        for part in (made[row.doc_id] or "").split("\n"):
+        text, start = made[row.doc_id] or "", 0
+        assert [(x.license, round(x.likeness, 4), x.start, x.end) for x in row.licenses] == passages(text, templates)
+        for part in text.split("\n"):  # a line that is a notice as a whole is found at least as well
             own = bigrams(part)
-            likeness = [2 * len(own & t) / max(len(own) + len(t), 1) for _, t in templates]
-            best = max(range(len(templates)), key=lambda i: (likeness[i], -i))
-            if likeness[best] >= 0.8 - 1e-6:
-                expected.append((templates[best][0], round(likeness[best], 4), start, start + len(part)))
+            likeness = max(2 * len(own & t) / max(len(own) + len(t), 1) for _, t, _ in templates)
+            if likeness >= 0.8 - 1e-6:
+                assert any(x.start < start + len(part) and x.end > start and x.likeness >= likeness - 1e-6 for x in row.licenses)
             start += len(part) + 1
-        assert [(x.license, round(x.likeness, 4), x.start, x.end) for x in row.licenses] == expected
+
+
+def test_wrapped_and_embedded_licenses(make_docs):
+    wrapped = ["é\n# " + "\n# ".join(textwrap.wrap(text, 78)) + "\nend" for _, text in licenses.TEMPLATES]
+    sentence = "This small tool reads the daily tables and draws them as maps. "
+    rows = licenses.license_summary(make_docs(*wrapped, sentence + "Released under the MIT License. " + sentence)).collect()
+    found = {r.doc_id: r.licenses for r in rows}
+    for i, (name, _) in enumerate(licenses.TEMPLATES):
+        assert [(x.license, x.likeness, x.start) for x in found[i]] == [(name, 1.0, 4)]
+    assert [(x.license, x.start, x.end) for x in found[len(wrapped)]] == [("MIT", len(sentence), len(sentence) + 30)]
 
 
 def test_nearest_vectors_equal_all_products(spark):
