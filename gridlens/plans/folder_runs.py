@@ -388,6 +388,23 @@ def _all_starts(grain: str, lo, hi) -> list:
     return py_period_starts(grain, _first(grain, lo), hi)
 
 
+#: The fact tables that the jobs of each subject read, with their day columns.
+FACT_DAYS = {
+    J.FEEDER: {"feeder_readings": ["dt"], "alarms": ["dt", "alarm_date"]},
+    J.TRANSFORMER: {"transformer_readings": ["dt"], "alarms": ["dt", "alarm_date"]},
+    J.TICKET: {"tickets": ["stat_date"]},
+    J.TRIP: {"switch_events": ["ts"], "outages": ["period_start"]},
+}
+
+
+def _job_days(t: Tables, *subjects: str):
+    """``[first, last + 1)`` over all fact tables that the subjects' jobs read."""
+    tables = {name: cols for s in subjects for name, cols in FACT_DAYS[s].items()}
+    ranges = [day_range(getattr(t, name), *cols) for name, cols in tables.items()]
+    filled = [(lo, hi) for lo, hi in ranges if lo < hi] or ranges
+    return min(lo for lo, _ in filled), max(hi for _, hi in filled)
+
+
 def _job_chain(spark, data_dir, subject, lo, hi, grains, keep):
     root = _fresh_store(spark)
     out = []
@@ -404,37 +421,37 @@ def _job_chain(spark, data_dir, subject, lo, hi, grains, keep):
 
 def feeder_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    lo, hi = _alarm_days(t)
+    lo, hi = _job_days(t, J.FEEDER)
     return _job_chain(spark, data_dir, J.FEEDER, lo, hi, [DAY], {DAY})
 
 
 def feeder_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    lo, hi = _alarm_days(t)
+    lo, hi = _job_days(t, J.FEEDER)
     return _job_chain(spark, data_dir, J.FEEDER, lo, hi, [DAY, *SHORT_GRAINS], set(SHORT_GRAINS))
 
 
 def feeder_long_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    lo, hi = _alarm_days(t)
+    lo, hi = _job_days(t, J.FEEDER)
     return _job_chain(spark, data_dir, J.FEEDER, lo, hi, [DAY, MONTH, *LONG_GRAINS], set(LONG_GRAINS))
 
 
 def transformer_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    lo, hi = _alarm_days(t)
+    lo, hi = _job_days(t, J.TRANSFORMER)
     return _job_chain(spark, data_dir, J.TRANSFORMER, lo, hi, [DAY], {DAY})
 
 
 def transformer_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    lo, hi = _alarm_days(t)
+    lo, hi = _job_days(t, J.TRANSFORMER)
     return _job_chain(spark, data_dir, J.TRANSFORMER, lo, hi, [DAY, *SHORT_GRAINS], set(SHORT_GRAINS))
 
 
 def transformer_long_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    lo, hi = _alarm_days(t)
+    lo, hi = _job_days(t, J.TRANSFORMER)
     return _job_chain(spark, data_dir, J.TRANSFORMER, lo, hi, [DAY, MONTH, *LONG_GRAINS], set(LONG_GRAINS))
 
 
@@ -446,7 +463,7 @@ def ticket_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_reliability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    lo, hi = _trip_days(t)
+    lo, hi = _job_days(t, J.TRIP)
     return _job_chain(spark, data_dir, J.TRIP, lo, hi, GRAINS, set(GRAINS))
 
 
@@ -479,7 +496,7 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subject at every grain over the whole data."""
     t = Tables(spark, data_dir)
-    lo, hi = _alarm_days(t)
+    lo, hi = _job_days(t, *J.SUBJECTS)
     root = _fresh_store(spark)
     return J.report_backfill(spark, data_dir, root, J.SUBJECTS, GRAINS, lo, hi)
 
@@ -488,7 +505,7 @@ def late_data_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the periods holding days that received late alarm rows (filed after their alarm day)."""
     t = Tables(spark, data_dir)
     late = [r["dt"] for r in t.alarms.where(F.col("dt") > F.col("alarm_date")).select("dt").distinct().collect()]
-    lo, hi = _alarm_days(t)
+    lo, hi = _job_days(t, *J.SUBJECTS)
     root = _fresh_store(spark)
     J.report_backfill(spark, data_dir, root, J.SUBJECTS, GRAINS, lo, hi)
     return J.late_data_rerun(spark, data_dir, root, J.SUBJECTS, late)

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from gridlens.plans import folder_runs
 from gridlens.plans import jobs as J
 from gridlens.plans import ticket_trip_reports as TT
 from gridlens.sources import store as ST
@@ -48,3 +49,22 @@ def test_the_reliability_step_gives_one_row_for_each_period(spark, small_dir, tm
     assert [r.period_key for r in rows] == ["202401", "202402"] and all(r.rows > 0 for r in rows)
     written = J.read_outage_target(spark, J.outage_target(str(tmp_path))).where(F.col("written_at").isNotNull())
     assert written.count() == sum(r.rows for r in rows)
+
+
+def test_jobs_run_over_the_days_of_all_their_tables(spark, tmp_path, monkeypatch):
+    days = {
+        "switch_events": ("ts timestamp_ntz", dt.datetime(2024, 3, 5, 7), dt.datetime(2024, 3, 8, 9)),
+        "outages": ("period_start date", dt.date(2024, 3, 1), dt.date(2024, 3, 9)),
+        "alarms": ("dt date, alarm_date date", dt.date(2024, 3, 4), dt.date(2024, 3, 6)),
+        "feeder_readings": ("dt date", dt.date(2024, 3, 3), dt.date(2024, 3, 5)),
+        "transformer_readings": ("dt date", dt.date(2024, 3, 5), dt.date(2024, 3, 7)),
+        "tickets": ("stat_date date", dt.date(2024, 3, 5), dt.date(2024, 3, 10)),
+    }
+    for name, (schema, *ends) in days.items():
+        spark.createDataFrame([(d,) * len(schema.split(",")) for d in ends], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(folder_runs, "_job_chain", lambda spark, data_dir, subject, lo, hi, *grains: (lo.day, hi.day))
+    monkeypatch.setattr(J, "report_backfill", lambda spark, data_dir, root, subjects, grains, lo, hi: (lo.day, hi.day))
+    assert folder_runs.trip_reliability_job(spark, str(tmp_path)) == (1, 10)
+    assert folder_runs.feeder_daily_job(spark, str(tmp_path)) == (3, 7)
+    assert folder_runs.transformer_long_job(spark, str(tmp_path)) == (4, 8)
+    assert folder_runs.report_backfill(spark, str(tmp_path)) == (1, 11)
