@@ -9,6 +9,7 @@ if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     root = os.environ.get("TEST_DATA_DIR")
@@ -39,10 +40,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(data_root(), "sf0.001")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def mid_dir():
-    return os.path.join(data_root(), "sf0.01")
+def mid_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
