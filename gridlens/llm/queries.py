@@ -9,6 +9,7 @@ from gridlens.llm import (
     credentials,
     licenses,
     near_duplicates,
+    packing,
     personal_data,
     sentence_pieces,
     token_counts,
@@ -53,6 +54,11 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.token_file_summary(_table(spark, data_dir, "documents"))
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in token sequences of one length."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document."""
     documents, labels = (_table(spark, data_dir, t) for t in ("documents", "labels"))

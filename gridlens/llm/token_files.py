@@ -1,8 +1,8 @@
 """Token ids in files, with Elias-Fano coded document boundaries.
 
 A token file holds blocks. A block is the concatenated ids of consecutive documents and the places where
-the documents begin, coded in about two bits a document plus the logarithm of the mean length. Blocks are rows of
-Parquet files, so that they can be written to and read from any storage that Spark reaches.
+the documents begin, coded in about two bits a document plus the logarithm of the mean length; its keys are coded in the
+same way. Blocks are rows of Parquet files, so that they can be written to and read from any storage that Spark reaches.
 """
 
 from __future__ import annotations
@@ -11,132 +11,65 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from gridlens.llm.words import gather, pieces, split_breaks
+from gridlens.llm.encoders import encoder
+from gridlens.llm.words import pieces
 from gridlens.sources.store import work_root
 
 TOKENIZER = "word_bpe_49k.json"
 #: Ids after which a block is complete.
 BLOCK_IDS = 1 << 20
-#: Encoded words kept from one batch to the next; the memory is cleared beyond.
-REMEMBERED = 400_000
-#: Every so many set bits, the place of one is kept for faster selection.
-SAMPLED = 512
 
+_SEQUENCE = "struct<low:binary,high:binary,low_bits:int>"
+#: Keys count from the first one that is not null; null keys come before it.
 BLOCKS = (
-    "part int, block int, n_documents bigint, n_ids bigint, keys array<bigint>, ids binary, width int, "
-    "low binary, high binary, low_bits int"
+    f"part int, block int, n_documents bigint, n_ids bigint, ids binary, width int, bounds {_SEQUENCE}, "
+    f"n_null bigint, first_key bigint, keys {_SEQUENCE}"
 )
 
 
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+#: For each byte its number of set bits, and the place of its first, second, ... set bit.
+SET_BITS = _BITS.sum(1).astype(np.int64)
+PLACES = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.int64)
+
+
 class EliasFano:
     """A non-decreasing sequence of non-negative integers in near-minimal space, with access to any of them."""
 
-    def __init__(self, low: bytes, high: bytes, low_bits: int, size: int):
-        self.low, self.high, self.low_bits, self.size = low, high, low_bits, size
-        self._samples: np.ndarray | None = None
+    def __init__(self, low: bytes, high: bytes, low_bits: int):
+        self.low, self.high, self.low_bits = np.frombuffer(low, np.uint8), np.frombuffer(high, np.uint8), low_bits
+        # set bits before each byte: the directory that selection searches
+        self.before = np.concatenate([[0], np.cumsum(SET_BITS[self.high])])
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
-        values = np.asarray(values, np.int64)
+        values = np.asarray(values, np.uint64)
         size, top = len(values), int(values[-1]) if len(values) else 0
         low_bits = max(0, (top // max(size, 1)).bit_length() - 1)
-        low = (values[:, None] >> np.arange(low_bits)) & 1
+        low = (values[:, None] >> np.arange(low_bits, dtype=np.uint64)) & np.uint64(1)
         high = np.zeros(size + (top >> low_bits) + 1, np.uint8)
-        high[(values >> low_bits) + np.arange(size)] = 1
-        return cls(np.packbits(low.astype(np.uint8)).tobytes(), np.packbits(high).tobytes(), low_bits, size)
-
-    def _lows(self, first: int, count: int) -> np.ndarray:
-        bits, start = self.low_bits, first * self.low_bits
-        data = np.frombuffer(self.low, np.uint8)[start // 8 : (start + count * bits + 7) // 8]
-        found = np.unpackbits(data)[start % 8 : start % 8 + count * bits].reshape(count, bits)
-        return found.astype(np.int64) @ (np.int64(1) << np.arange(bits))
-
-    def values(self) -> np.ndarray:
-        """The whole sequence."""
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8)))[: self.size]
-        return (ones - np.arange(self.size) << self.low_bits) + self._lows(0, self.size)
-
-    def select(self, i: int) -> int:
-        """Element i, reading only the bits near it."""
-        data = np.frombuffer(self.high, np.uint8)
-        if self._samples is None:
-            self._samples = np.flatnonzero(np.unpackbits(data))[: self.size : SAMPLED]
-        at = int(self._samples[i // SAMPLED])
-        stop = int(self._samples[i // SAMPLED + 1]) + 1 if i // SAMPLED + 1 < len(self._samples) else len(data) * 8
-        near = np.flatnonzero(np.unpackbits(data[at // 8 : stop // 8 + 1])) + at // 8 * 8
-        one = int(near[near >= at][i % SAMPLED])
-        return (one - i << self.low_bits) + int(self._lows(i, 1)[0])
-
-
-class WordEncoder:
-    """Ids of whole texts by the tokenizers library, which sees every distinct word once.
-
-    The vocabulary drops white space and reads words alone, so the ids of a text are those of its words.
-    """
+        high[(values >> np.uint64(low_bits)).astype(np.int64) + np.arange(size)] = 1
+        return cls(np.packbits(low.astype(np.uint8)).tobytes(), np.packbits(high).tobytes(), low_bits)
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.mark_id, mark = next(iter(special.items()))
-        self.mark = mark.content
-        self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
-        self.known: dict[bytes, bytes] = {}
-
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        # signs after a word are read apart from it
-        ends = {w: w.rstrip(b".,") for w in words if w not in self.known}
-        ends = {w: base for w, base in ends.items() if base.isalpha() and len(base) < len(w)}
-        parts = set(ends.values()) | {w[len(base) :] for w, base in ends.items()} | (words - ends.keys())
-        new = sorted(w for w in parts if w not in self.known)
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            ids = self._whole(self.mark.join(w.decode() for w in some))
-            cuts = np.flatnonzero(ids == self.mark_id)
-            for word, a, b in zip(some, [0, *(cuts + 1)], [*cuts, len(ids)], strict=True):
-                self.known[word] = ids[a:b].tobytes()
-        for word, base in ends.items():
-            self.known[word] = self.known[base] + self.known[word[len(base) :]]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after the other, and how many each has."""
-        texts = pc.fill_null(texts, "")
-        # special tokens, and marks that join the letter before them, need the text as it is
-        alone = np.asarray(pc.match_substring_regex(texts, r"<\||[\x{300}-\x{36f}]"))
-        codes, ends, parts = split_breaks(pc.if_else(pa.array(alone), "", texts))
-        words = [(p[1:] if p[:1] in (b" ", b"\n") else p) for p in parts]
-        words = [w.lower() if w.isascii() else w for w in words]
-        self._learn(set(words))
-        found = [self.known[w] for w in words]
-        bounds = np.concatenate([[0], np.cumsum([len(x) // self.dtype.itemsize for x in found])])
-        ids, sizes = gather(np.frombuffer(b"".join(found), self.dtype), bounds, codes)
-        counts = np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], ends])])
-        if alone.any():
-            rows = np.split(ids, np.cumsum(counts)[:-1])
-            for i in np.flatnonzero(alone):
-                rows[i] = self._whole(texts[int(i)].as_py())
-            ids, counts = np.concatenate(rows), np.array([len(r) for r in rows])
-        return ids, counts
-
-
-@lru_cache(2)
-def encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+    def select(self, i) -> np.ndarray:
+        """Element i, or the elements at many places, reading only the bits that hold them."""
+        i = np.asarray(i, np.int64)
+        byte = np.searchsorted(self.before, i, "right") - 1
+        one = byte * 8 + PLACES[self.high[byte], i - self.before[byte]]
+        out = (one - i).astype(np.uint64) << np.uint64(self.low_bits)
+        for bit in range(self.low_bits):
+            at = i * self.low_bits + bit
+            out |= (self.low[at >> 3] >> (7 - (at & 7)) & 1).astype(np.uint64) << np.uint64(bit)
+        return out
 
 
 def write_token_files(
@@ -146,42 +79,45 @@ def write_token_files(
 
     `tokenizer` is the path of a vocabulary of whole words that every executor can read; it defaults to
     word_bpe_49k.json in the folder TOKENIZER_DIR. Null and empty texts have the end id alone; null keys come
-    first, rows with equal keys stay beside each other. Other columns are not read. `path` must not exist yet.
+    first, rows with equal keys follow each other by their texts. Other columns are not read. `path` must not exist yet.
     """
     vocabulary = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
+    schema = to_arrow_schema(StructType.fromDDL(BLOCKS))
+
+    def coded(values: np.ndarray) -> dict:
+        sequence = EliasFano.encode(values)
+        return {"low": sequence.low.tobytes(), "high": sequence.high.tobytes(), "low_bits": sequence.low_bits}
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, number = encoder(vocabulary), TaskContext.get().partitionId(), 0
-        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
+        texts, part, number = encoder(vocabulary), TaskContext.get().partitionId(), 0
+        held: list[np.ndarray] = []
+        keys: list[pa.Array] = []
 
         def block() -> pa.RecordBatch:
-            keys, ids, counts = (list(x) for x in zip(*held, strict=True))
-            ids = np.concatenate(ids)
-            bounds = EliasFano.encode(np.concatenate([[0], np.cumsum(np.concatenate(counts))]))
-            keys = pa.concat_arrays(keys)
-            return pa.RecordBatch.from_pydict(
-                {
-                    "part": pa.array([part], pa.int32()), "block": pa.array([number], pa.int32()),
-                    "n_documents": pa.array([len(keys)]), "n_ids": pa.array([len(ids)]),
-                    "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
-                    "ids": pa.array([ids.tobytes()]), "width": pa.array([ids.dtype.itemsize], pa.int32()),
-                    "low": pa.array([bounds.low]), "high": pa.array([bounds.high]), "low_bits": pa.array([bounds.low_bits], pa.int32()),
-                }
-            )
+            ids, known = np.concatenate(held), np.asarray(pa.concat_arrays(keys).drop_null()).astype(np.int64)
+            first = int(known[0]) if len(known) else 0
+            row = {
+                "part": part, "block": number, "n_documents": len(held), "n_ids": len(ids), "ids": ids.tobytes(), "width": ids.itemsize,
+                "bounds": coded(np.cumsum([0, *map(len, held)])), "n_null": len(held) - len(known), "first_key": first,
+                "keys": coded(known.view(np.uint64) - np.int64(first).view(np.uint64)),
+            }
+            return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
             for piece in pieces(batch, "text"):
-                ids, counts = words.encode(piece.column("text"))
-                ids = np.insert(ids, np.cumsum(counts), end_id)
-                held.append((piece.column("key"), ids, counts + 1))
-                if sum(len(x) for _, x, _ in held) >= BLOCK_IDS:
+                found = texts.encode(piece.column("text"))
+                width = np.uint16 if texts.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+                held += [np.append(ids, np.uint32(end_id)).astype(width) for ids in found]
+                keys.append(piece.column("key"))
+                if sum(map(len, held)) >= BLOCK_IDS:
                     yield block()
-                    held, number = [], number + 1
+                    held, keys, number = [], [], number + 1
         if held:
             yield block()
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text_col).alias("text"))
-    rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(blocks, BLOCKS).write.parquet(path)
+    rows.repartitionByRange("key").sortWithinPartitions("key", "text").mapInArrow(blocks, BLOCKS).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -193,15 +129,15 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                b = {n: batch.column(n)[row] for n in batch.schema.names}
-                low, high, ids = (b[n].as_py() for n in ("low", "high", "ids"))
-                size = b["n_documents"].as_py()
-                bounds = EliasFano(low, high, b["low_bits"].as_py(), size + 1).values()
-                ids = np.frombuffer(ids, f"<u{b['width'].as_py()}").astype("<u4")
+            for b in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
+                size, nulls = b["n_documents"], b["n_null"]
+                bounds = EliasFano(**b["bounds"]).select(np.arange(size + 1)).astype(np.int64)
+                keys = (EliasFano(**b["keys"]).select(np.arange(size - nulls)) + np.int64(b["first_key"]).view(np.uint64)).view(np.int64)
+                ids = np.frombuffer(b["ids"], f"<u{b['width']}").astype("<u4")
                 sums = [zlib.crc32(ids[a:z]) for a, z in zip(bounds, bounds[1:], strict=False)]
                 out = {
-                    "part": pa.repeat(b["part"], size), "block": pa.repeat(b["block"], size), "key": b["keys"].values,
+                    "part": pa.array([b["part"]] * size, pa.int32()), "block": pa.array([b["block"]] * size, pa.int32()),
+                    "key": pa.concat_arrays([pa.nulls(nulls, pa.int64()), pa.array(keys)]),
                     "at": pa.array(bounds[:-1]), "n_tokens": pa.array(np.diff(bounds)), "ids_crc32": pa.array(sums, pa.int64()),
                 }
                 if with_ids:

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
-from gridlens.llm import sentence_pieces, token_counts, token_files
+from gridlens.llm import encoders, sentence_pieces, token_counts, token_files
 
 PARTS = [
     "'", "s", "t", "re", "'ll", "'VE", " ", "  ", "   ", "\n", "\t", "\xa0", "the", "Hello", "World", "é", "ü", "12", "3", ".", "!!",
@@ -98,5 +98,25 @@ def test_elias_fano_gives_back_any_element():
     for step in (1, 3, 5000):
         values = np.cumsum(rng.integers(0, step, 2000))
         coded = token_files.EliasFano.encode(values)
-        assert (coded.values() == values).all()
-        assert [coded.select(i) for i in range(0, 2000, 97)] == values[::97].tolist()
+        assert (coded.select(np.arange(2000)) == values).all()
+        assert [int(coded.select(i)) for i in range(0, 2000, 97)] == values[::97].tolist()
+    assert len(token_files.EliasFano.encode(np.empty(0)).select(np.arange(0))) == 0
+
+
+def test_token_files_keep_null_equal_and_distant_keys(spark, tmp_path):
+    rows = [(None, "b"), (None, None), (-(2**63), "x"), (2**63 - 1, "y z"), (5, "second"), (5, "a first")]
+    docs, path = spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path / "files")
+    token_files.write_token_files(docs.repartition(3), path)
+    found = sorted(token_files.read_token_files(spark, path).collect(), key=lambda r: r.start)
+    assert [r.key for r in found] == [None, None, -(2**63), 5, 5, 2**63 - 1]
+    assert [r.n_tokens for r in found] == [1, 2, 2, 3, 2, 3]
+
+
+def test_fast_ids_are_the_librarys(vocabulary):
+    from tokenizers import Tokenizer
+
+    made = [None, "", *texts(7, 3000), "ab" * 3000, " " * 1_000_000 + "x"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        library = Tokenizer.from_file(vocabulary(name))
+        for text, ids in zip(made, encoders.Encoder(vocabulary(name)).encode(pa.array(made)), strict=True):
+            assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)[:80]
