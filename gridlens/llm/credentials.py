@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.spans import SPANS, listed, matches, of_kind
+from gridlens.llm.spans import SPANS, listed, matches, of_kind, replaced
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
@@ -48,12 +48,11 @@ def weak_spans(text: Column) -> Column:
     )
 
 
-def _linked(docs: DataFrame, text: Column, scope: int) -> DataFrame:
-    """Weak spans per text that have a complementary part within `scope` code points."""
-    has_weak = text.rlike(LOGIN) | text.rlike(TOKEN) | (text.contains("://") & text.rlike(ENDPOINT))
+def _linked(texts: DataFrame, scope: int) -> DataFrame:
+    """For each text (key, text) its weak spans that have a complementary part within `scope` code points."""
+    text = F.col("text")
     parts = (
-        docs.where(has_weak)
-        .select("_text_key", F.explode(F.concat(strong_spans(text), weak_spans(text))).alias("s"))
+        texts.select("key", F.explode(F.concat(strong_spans(text), weak_spans(text))).alias("s"))
         .distinct()
         .withColumn("role", F.when(F.col("s.kind").isin([k for k, r in ROLE.items() if r == "secret"]), "secret").otherwise("holder"))
     )
@@ -65,7 +64,7 @@ def _linked(docs: DataFrame, text: Column, scope: int) -> DataFrame:
         parts.withColumn("cell", F.explode(F.sequence(cell(F.col("s.start")) - 1, cell(F.col("s.end")) + 1))).alias("o")
     )
     near = (
-        (F.col("w._text_key") == F.col("o._text_key"))
+        (F.col("w.key") == F.col("o.key"))
         & (F.col("w.cell") == F.col("o.cell"))
         & (F.col("w.role") != F.col("o.role"))
         & (F.col("o.s.start") < F.col("w.s.end") + scope)
@@ -73,7 +72,19 @@ def _linked(docs: DataFrame, text: Column, scope: int) -> DataFrame:
     )
     linked = weak.join(other, near, "left_semi")
     # a long part can be linked in several cells
-    return linked.groupBy("_text_key").agg(F.collect_set("s").alias("_weak"))
+    return linked.groupBy("key").agg(F.collect_set("s").alias("weak"))
+
+
+def _located(docs: DataFrame, text_col: str, scope: int = 200) -> DataFrame:
+    """Each row as a struct (`row`), its `text` and its `spans`. Only rows with weak parts are joined with their links."""
+    text = F.col("text")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    has_weak = F.coalesce(text.rlike(LOGIN) | text.rlike(TOKEN) | (text.contains("://") & text.rlike(ENDPOINT)), F.lit(False))
+    none = F.array().cast(SPANS)
+    keyed = rows.where(has_weak).withColumn("key", F.struct(F.xxhash64(text), F.length(text), F.crc32(text.cast("binary"))))
+    joined = keyed.join(_linked(keyed.select("key", "text"), scope), "key", "left").select("row", "text", F.coalesce("weak", none).alias("weak"))
+    both = joined.unionAll(rows.where(~has_weak).withColumn("weak", none))
+    return both.select("row", "text", F.array_sort(F.concat(strong_spans(text), "weak")).alias("spans"))
 
 
 def find_credentials(docs: DataFrame, text_col: str = "text", scope: int = 200) -> DataFrame:
@@ -84,12 +95,8 @@ def find_credentials(docs: DataFrame, text_col: str = "text", scope: int = 200)
     A null or empty text has no spans. Equal texts have equal spans, and repeated rows stay; a column named
     `credentials` is replaced. A part longer than the scope still links with all parts near it.
     """
-    text = F.col(text_col)
-    keyed = docs.withColumn("_text_key", F.struct(F.xxhash64(text), F.length(text), F.crc32(text.cast("binary"))))
-    linked = _linked(keyed.select("_text_key", text_col), text, scope)
-    out = keyed.withColumn("credentials", strong_spans(text)).join(linked, "_text_key", "left")
-    spans = F.concat("credentials", F.coalesce(F.col("_weak"), F.array().cast(SPANS)))
-    return out.withColumn("credentials", F.array_sort(spans)).drop("_text_key", "_weak")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != "credentials"]
+    return _located(docs, text_col, scope).select(*kept, F.col("spans").alias("credentials"))
 
 
 def mask_credentials(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
@@ -97,20 +104,8 @@ def mask_credentials(docs: DataFrame, text_col: str = "text", mask: str = "[secr
 
     Overlapping spans are masked together. A null text stays null.
     """
-    text, spans = F.col(text_col), F.col("credentials")
-    found = find_credentials(docs, text_col)
-    step = lambda acc, s: F.struct(
-        F.when(
-            s["start"] >= acc["at"],
-            F.concat(acc["text"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask)),
-        ).otherwise(acc["text"]).alias("text"),
-        F.greatest(acc["at"], s["end"]).alias("at"),
-    )
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    masked = F.aggregate(
-        spans, start, step, lambda acc: F.concat(acc["text"], F.substring(text, acc["at"] + 1, F.length(text)))
-    )
-    return found.withColumn(text_col, F.when(F.size(spans) > 0, masked).otherwise(text)).select(docs.columns)
+    found = _located(docs, text_col).withColumn("text", replaced(F.col("text"), F.col("spans"), mask))
+    return found.select(*((F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def credential_summary(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
