@@ -36,6 +36,9 @@ IDENTITY_TERMS = [
 ]
 
 
+#: Bytes of text handled at once, as every word has several features.
+PIECE_BYTES = 1 << 20
+
 #: Beginnings of words that count as features beside the words, in characters: insults have many endings.
 STEMS = (3, 4, 5, 6)
 
@@ -106,7 +109,7 @@ def group_names(terms: list[list[str]]) -> pa.Array:
 def _in_pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """The texts in pieces that take little memory, with the number of each one's first text."""
     start = 0
-    for piece in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+    for piece in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text", PIECE_BYTES):
         yield start, piece.column("text")
         start += len(piece)
 
@@ -150,13 +153,17 @@ def fit(
 
     Words and beginnings of fewer than `least_rows` texts, or whose share of toxic texts chance explains (within
     `least_deviation` standard deviations), are left out. `ridge` holds all weights small, `fairness` holds small
-    the difference between the scores of a text and its counterfactual.
+    the difference between the scores of a text and its counterfactual. A group's name that no text has says nothing, so
+    names that it stands in for come to say less.
     """
     terms = IDENTITY_TERMS if terms is None else terms
     y, n = toxic.astype(np.float64), max(len(texts), 1)
     share = float(np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3))
     named = group_names(terms)
     vocabulary = _telling(texts, y, share, least_rows, least_deviation, named)
+    if len(vocabulary):
+        unseen = named.filter(pc.invert(pc.is_in(named, value_set=vocabulary)))
+        vocabulary = pa.concat_arrays([vocabulary.cast(pa.large_string()), unseen])
     found = [present(features_of(piece, named), vocabulary) for _, piece in _in_pieces(texts)]
     rows = np.concatenate([start + r for (start, _), (r, _) in zip(_in_pieces(texts), found, strict=True)] or [np.empty(0, np.int64)])
     features = np.concatenate([f for _, f in found] or [np.empty(0, np.int64)])
@@ -166,6 +173,7 @@ def fit(
     pairs = max(len(np.unique(pair_rows)), 1)
 
     size = len(vocabulary)
+    seen = np.bincount(features, minlength=size) > 0
     weights, bias = np.zeros(size), float(np.log(share / (1 - share)))
     # Adam: steps adapt to how often a word occurs
     mean, spread, rate = np.zeros(size + 1), np.zeros(size + 1), 0.05
@@ -174,7 +182,7 @@ def fit(
         slope = np.bincount(features, error[rows], size) + ridge * weights / 10
         gap = np.bincount(pair_rows, weights[pair_from] - weights[pair_to], len(texts)) * (2 * fairness / pairs)
         slope += np.bincount(pair_from, gap[pair_rows], size) - np.bincount(pair_to, gap[pair_rows], size)
-        slope = np.append(slope, error.sum())
+        slope = np.append(slope * seen, error.sum())
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
@@ -187,15 +195,17 @@ def held_out(key: str, parts: int = 5) -> Column:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 15_000
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+    sample_rows: int = 15_000, sample_bytes: int = 64 << 20,
 ) -> Model:
-    """Fits the classifier to about `sample_rows` labelled texts at most, chosen by a hash of their keys.
+    """Fits the classifier to about `sample_rows` labelled texts and `sample_bytes` of text at most, chosen by a hash of their keys.
 
     Rows that are held out, and null texts, keys and labels, are not used. Without any labelled text every score is
     one half.
     """
     usable = labels.where(F.col(label_col).isNotNull() & ~held_out(key)).groupBy(key).agg(F.max(label_col).alias("_toxic"))
-    share = min(1.0, sample_rows / max(usable.count(), 1))
+    mean_bytes = docs.agg(F.avg(F.octet_length(text_col))).first()[0] or 1
+    share = min(1.0, min(sample_rows, sample_bytes / mean_bytes) / max(usable.count(), 1))
     usable = usable.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.select(key, F.col(text_col).alias("_text")).where(F.col(text_col).isNotNull())
     # the sample has a fixed size, so its labels can go to every task and its texts to one
@@ -228,7 +238,13 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> Dat
         model = sent.value
         return lambda batch: with_columns(batch, {"toxicity": pa.array(model.scores(batch.column(text_col)))})
 
-    return map_texts(docs, text_col, work, with_fields(docs, "toxicity double"))
+    return map_texts(docs, text_col, work, with_fields(docs, "toxicity double"), PIECE_BYTES)
+
+
+def remove_toxic(docs: DataFrame, model: Model, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows whose texts score below `least`, with all columns as they were."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    return score_toxicity(rows, model).where(F.col("toxicity") < least).select("row.*")
 
 
 def toxicity_summary(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:

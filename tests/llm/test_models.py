@@ -10,6 +10,15 @@ import pyarrow as pa
 from gridlens.llm import licenses, toxicity, vector_search
 
 
+def test_a_group_without_counterparts_in_the_labels_weighs_less():
+    # made-up texts in which insults come with one group's name
+    texts = pa.array(["the muslims are rotten scum", "lovely green fields", "rotten scum all over", "the weather is fine"] * 30, pa.large_string())
+    labels = np.array([1, 0, 1, 0] * 30)
+    neutral = pa.array(["muslims"], pa.large_string())
+    plain, fair = (toxicity.fit(texts, labels, fairness=f, least_deviation=0.1).scores(neutral)[0] for f in (0, 20))
+    assert fair < plain - 0.05
+
+
 def test_insults_count_and_names_of_groups_do_not():
     # sentences made up for the test: insults often come with one group's name
     rng = random.Random(1)
