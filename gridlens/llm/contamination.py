@@ -75,7 +75,7 @@ class Passages:
         item, at, item_word, size = item[order], at[order], item_word[order], size[order]
         # windows that follow each other make one longer match
         new = np.ones(len(at), bool)
-        new[1:] = (np.diff(item) != 0) | (np.diff(at) != 1)
+        new[1:] = (np.diff(item) != 0) | (np.diff(at) != 1) | (np.diff(item_word) != 1)
         begin = np.flatnonzero(new)
         stop = np.append(begin[1:], len(at))[: len(begin)] - 1
         length = at[stop] - at[begin] + size[stop]
@@ -121,8 +121,8 @@ def find_passages(
 ) -> DataFrame:
     """Adds `n_words` and `passages`, the verbatim matches of each text with benchmark items.
 
-    A match is a stretch of the text whose every `window` consecutive words occur in the item; an item of
-    fewer words matches whole. Each has item_id, item_word (where its first words lie in the item), doc_word and
+    A match is a stretch of `window` words or more that the text and the item have in common; an item of fewer words
+    matches whole. Where the item repeats `window` words, a longer match may be listed in parts. Each has item_id, item_word (where its first words lie in the item), doc_word and
     words. Words are runs of ASCII letters and digits and of all other non-ASCII characters, in lower case for A-Z.
     Null and empty texts have no words and match nothing; so do such items. Repeated item ids count as one
     item each; columns with these two names are replaced.
@@ -174,7 +174,8 @@ def is_contaminated() -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows whose texts are not contaminated by the benchmark, with the columns they had."""
-    return find_passages(docs, benchmark, text_col).where(~is_contaminated()).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    return find_passages(rows, benchmark).where(~is_contaminated()).select("row.*")
 
 
 def contamination_summary(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
