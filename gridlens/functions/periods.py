@@ -100,59 +100,31 @@ def assign_period(df: DataFrame, date_col: str, grain: str, *, keep_end: bool =
     return out
 
 
-def period_calendar(spark, grain: str, start, end) -> DataFrame:
-    """One row per period of ``grain`` beginning in ``[start, end)``.
+def period_calendar(dates: DataFrame, date_col: str) -> DataFrame:
+    """Every period, at all grains, that holds any day from the first to the last of ``dates``.
 
-    Columns: grain, period_key, period_start, period_end, days, hours,
-    hours_before (hours from 1 January to the period start).
+    Columns: grain, period_key, period_start, period_end (exclusive), last_day, days, hours, hours_before (hours from
+    1 January to the start), expected_samples, previous_key (the period just before) and prior_year_key (the key with its
+    year lowered by one; NULL for 29 February, and for week 53 after a year of 52 weeks).
     """
-    lo, hi = py_period_span(grain, start, end)
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(lo), F.date_sub(F.lit(hi), 1))).alias("d")
-    )
-    starts = days.where(period_start("d", grain) == F.col("d")).select(F.col("d").alias("period_start"))
-    return starts.select(
-        F.lit(grain).alias("grain"),
-        period_key("period_start", grain).alias("period_key"),
-        "period_start",
-        period_end("period_start", grain).alias("period_end"),
-    ).withColumn("days", F.datediff("period_end", "period_start").cast("long")).withColumn(
-        "hours", (F.col("days") * 24).cast("double")
-    ).withColumn(
-        "hours_before", (F.datediff("period_start", F.trunc("period_start", "year")) * 24).cast("double")
+    ends = dates.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).where(F.col("lo").isNotNull())
+    days = ends.select(F.explode(F.sequence("lo", "hi")).alias("_day"))
+    periods = stamp_all_grains(days, "_day").drop("_day").distinct()
+    length, start = F.datediff("period_end", "period_start").cast("long"), F.col("period_start")
+    year = F.left("period_key", F.lit(4)).cast("int") - 1
+    rest = F.substring("period_key", 5, 4)
+    # 28 December always lies in the last week of its year
+    last_week = F.weekofyear(F.make_date(year, F.lit(12), F.lit(28)))
+    missing = ((F.col("grain") == WEEK) & (rest.try_cast("int") > last_week)) | ((F.col("grain") == DAY) & (rest == "0229"))
+    return periods.select(
+        "grain", "period_key", "period_start", "period_end", F.date_sub("period_end", 1).alias("last_day"),
+        length.alias("days"), (length * 24).alias("hours"),
+        (F.datediff(start, F.trunc(start, "year")) * 24).cast("long").alias("hours_before"),
+        (length * 96).alias("expected_samples"), period_key_any(F.date_sub(start, 1)).alias("previous_key"),
+        F.when(~missing, F.concat(F.lpad(year.cast("string"), 4, "0"), rest)).alias("prior_year_key"),
     )
 
 
-def day_spine(spark, start, end) -> DataFrame:
-    """One row per day in ``[start, end)``, column ``day``."""
-    start, end = py_date(start), py_date(end)
-    if end <= start:
-        return spark.range(0).select(F.lit(start).alias("day"))
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end - _dt.timedelta(days=1)))).alias("day")
-    )
-
-
-def previous_period_start(start, grain: str, n: int = 1) -> Column:
-    """Start of the period ``n`` steps before the period beginning on ``start``."""
-    s = _col(start)
-    if grain == DAY:
-        return F.date_sub(s, n)
-    if grain == WEEK:
-        return F.date_sub(s, 7 * n)
-    return F.add_months(s, -_MONTHS[grain] * n)
-
-
-def same_period_last_year(start, grain: str) -> Column:
-    """Start of the same period one year earlier (ISO week number kept for weeks)."""
-    s = _col(start)
-    if grain == WEEK:
-        return F.date_sub(s, 364)
-    if grain == DAY:
-        return F.add_months(s, -12)
-    return F.add_months(s, -12)
-
-
 # --- Python-side helpers for partition bounds --------------------------------------------
 
 
@@ -256,11 +228,6 @@ def stamp_all_grains(df: DataFrame, date_col: str, grains: Iterable[str] = GRAIN
 # --- several grains in one pass ----------------------------------------------------------------
 
 
-def grain_spans(grains: Iterable[str], start, end) -> dict[str, tuple[_dt.date, _dt.date]]:
-    """For each grain, the caller's ``[start, end)`` range of period starts."""
-    return {g: (py_date(start), py_date(end)) for g in grains}
-
-
 def day_span(spans: dict[str, tuple]) -> tuple[_dt.date, _dt.date]:
     """Smallest day range covering every period of every grain in ``spans`` whole."""
     pairs = [py_period_span(g, s, e) for g, (s, e) in spans.items()]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.periods import assign_period, day_span, period_start_any, stamp_grains
+from gridlens.functions.periods import day_span, period_start_any, stamp_grains
 from gridlens.sources.tables import scan_period
 
 # The 17 base alarm codes, in code order.
@@ -196,7 +196,3 @@ def unit_items(with_severity_items: bool) -> list[str]:
 
 def is_code_item(item: Column) -> Column:
     return item.isin(*UNIT_CODES)
-
-
-def stamp(df: DataFrame, date_col: str, grain: str) -> DataFrame:
-    return assign_period(df, date_col, grain)

@@ -40,17 +40,6 @@ def org_dim(org_units: DataFrame) -> DataFrame:
     return org_units.select("unit_id", "unit_name", "unit_level", "parent_id", "parent_name")
 
 
-def province_id(org_units: DataFrame) -> DataFrame:
-    """One-row frame with the lowest level-3 unit id (no row when there is none).
-
-    A global aggregate has at most one row, so the broadcast is bounded.
-    """
-    return F.broadcast(
-        org_units.where(F.col("unit_level") == "3").agg(F.min("unit_id").alias("province_id"))
-        .where(F.col("province_id").isNotNull())
-    )
-
-
 def feeder_registry(feeders: DataFrame) -> DataFrame:
     """Distinct registered feeders (repeated registry rows are exact copies)."""
     return feeders.select(*FEEDER_COLUMNS).distinct()
@@ -96,11 +85,6 @@ def registered_links(meter_links: DataFrame, kind: str, assets: DataFrame) -> Da
     return links(meter_links, kind).join(assets.select("asset_id").distinct(), "asset_id", "left_semi")
 
 
-def meter_counts(meter_links: DataFrame, kind: str) -> DataFrame:
-    """Distinct metering ids per asset: columns asset_id, meters."""
-    return links(meter_links, kind).groupBy("asset_id").agg(F.count("*").alias("meters"))
-
-
 def feeder_profile(feeders: DataFrame, org_units: DataFrame) -> DataFrame:
     """Registered feeders whose crew is a known unit, with crew name and parent."""
     org = org_dim(org_units).select(

@@ -58,16 +58,3 @@ def province_column(org_units: DataFrame) -> Column:
     return (
         org_units.where(F.col("unit_level") == "3").agg(F.min("unit_id").alias("province_id")).scalar()
     )
-
-
-def explode_targets(df: DataFrame, targets: list[tuple[str | None, Column]]) -> DataFrame:
-    """One row per (row, target) with a non-NULL target unit: columns ``unit_id`` and ``level_label``."""
-    structs = [
-        F.struct(
-            (F.lit(level) if level is not None else F.lit(None).cast("string")).alias("level_label"),
-            expr.cast("string").alias("target"),
-        )
-        for level, expr in targets
-    ]
-    out = df.select("*", F.inline(F.array(*structs)))
-    return out.where(F.col("target").isNotNull()).withColumnRenamed("target", "unit_id_t")
