@@ -21,6 +21,7 @@ from gridlens.functions.periods import (
     DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, day_span, py_period_end, py_period_key,
     py_period_start, py_period_starts,
 )
+from gridlens.functions.periods import period_calendar as calendar
 
 from gridlens.operators import alarms as AL
 from gridlens.operators import assets as A
@@ -28,6 +29,7 @@ from gridlens.plans import alarm_reports as AR
 from gridlens.plans import jobs as J
 from gridlens.plans import registry_reports as RR
 from gridlens.plans import status_reports as SR
+from gridlens.plans import telemetry_reports as TR
 from gridlens.plans import ticket_trip_reports as TT
 from gridlens.plans import unit_reports as UR
 from gridlens.sources import store as ST
@@ -376,6 +378,43 @@ def transformer_alarm_breakdown(spark: SparkSession, data_dir: str) -> DataFrame
                               _spans(GRAINS, lo, hi))
 
 
+# --- telemetry: silences, losses, means and left-out rows -----------------------------------------
+
+
+def _reading_days(t: Tables):
+    return _range_over(t, {"feeder_readings": ["dt"], "transformer_readings": ["dt"]})
+
+
+def telemetry_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return TR.telemetry_silences(t.feeders, t.transformers, t.meter_links, t.feeder_readings, t.transformer_readings,
+                                 *_reading_days(t))
+
+
+def feeder_line_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = day_range(t.feeder_readings, "ts")
+    return TR.feeder_line_loss(t.feeders, t.meter_links, t.feeder_readings, t.transformer_readings, _spans(GRAINS, lo, hi))
+
+
+def weighted_load_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return TR.weighted_load_means(t.feeders, t.org_units, t.feeder_readings, t.transformers, t.meter_links,
+                                  t.transformer_readings, _spans(COARSE_GRAINS, *_reading_days(t)))
+
+
+def excluded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    days = {"feeder_readings": ["dt"], "transformer_readings": ["dt"], "alarms": ["dt"], "switch_events": ["ts"]}
+    return TR.excluded_facts(t.feeder_readings, t.transformer_readings, t.alarms, t.switch_events, t.switch_tags, t.switches,
+                             t.feeders, t.transformers, t.meter_links, t.org_units, *_range_over(t, days))
+
+
+def period_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar of all periods that the tickets' statistics days lie in."""
+    return calendar(Tables(spark, data_dir).tickets, "stat_date")
+
+
 # --- subject jobs over every period of the data ----------------------------------------------------
 
 
@@ -399,7 +438,11 @@ FACT_DAYS = {
 
 def _job_days(t: Tables, *subjects: str):
     """``[first, last + 1)`` over all fact tables that the subjects' jobs read."""
-    tables = {name: cols for s in subjects for name, cols in FACT_DAYS[s].items()}
+    return _range_over(t, {name: cols for s in subjects for name, cols in FACT_DAYS[s].items()})
+
+
+def _range_over(t: Tables, tables: dict):
+    """``[first, last + 1)`` over the day columns of several tables."""
     ranges = [day_range(getattr(t, name), *cols) for name, cols in tables.items()]
     filled = [(lo, hi) for lo, hi in ranges if lo < hi] or ranges
     return min(lo for lo, _ in filled), max(hi for _, hi in filled)
@@ -455,6 +498,16 @@ def transformer_long_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job_chain(spark, data_dir, J.TRANSFORMER, lo, hi, [DAY, MONTH, *LONG_GRAINS], set(LONG_GRAINS))
 
 
+def selected_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transformer report of the last month with readings or alarms, chosen by number, on top of its stored days."""
+    t = Tables(spark, data_dir)
+    _, hi = _job_days(t, J.TRANSFORMER)
+    month = py_period_start(hi - _dt.timedelta(days=1), MONTH)
+    root = _fresh_store(spark)
+    J.transformer_job(spark, data_dir, root, DAY, _all_starts(DAY, month, py_period_end(month, MONTH)))
+    return J.selected_transformer_reports(spark, data_dir, root, MONTH, [month])
+
+
 def ticket_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lo, hi = day_range(t.tickets, "stat_date")
@@ -484,12 +537,15 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     _, hi = _alarm_days(t)
     run_date = hi + _dt.timedelta(days=1)
     root = _fresh_store(spark)
-    for subject in (J.FEEDER, J.TRANSFORMER):
+
+    def fill(subject: str) -> None:
         # earlier runs have left the days and months that the coarser reports merge
         starts = {g: J.default_period(subject, g, run_date) for g in COARSE_GRAINS}
         first, last = min(starts.values()), max(py_period_end(s, g) for g, s in starts.items())
         for g in (DAY, MONTH):
             J.JOBS[subject](spark, data_dir, root, g, _all_starts(g, first, last))
+
+    J.side_by_side([lambda s=s: fill(s) for s in (J.FEEDER, J.TRANSFORMER)])
     return J.scheduled_refresh(spark, data_dir, root, run_date)
 
 

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,15 @@ def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def side_by_side(tasks: list) -> list:
+    """The results of several functions that run Spark jobs without reading each other's tables.
+
+    Small reports leave most of a cluster idle, so they are submitted together.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as threads:
+        return list(threads.map(lambda task: task(), tasks))
+
+
 def _spans(grain: str, starts: list) -> dict:
     starts = sorted(py_date(s) for s in starts)
     return {grain: (starts[0], py_period_end(starts[-1], grain))}
@@ -80,14 +90,14 @@ def feeder_job(spark: SparkSession, data_dir: str, store_root: str, grain: str,
         return spark.createDataFrame([], RESULT_SCHEMA)
     spans = _spans(grain, starts)
     lo, hi = day_span(spans)
-    out = []
+    out = []  # reports, each a function that stores it
     if grain == DAY:
-        out.append(_store(spark, store_root, "feeder_status_daily",
+        out.append(partial(_store, spark, store_root, "feeder_status_daily",
                           SR.feeder_status_daily(t.feeders, t.org_units, t.feeder_readings, lo, hi), grain, starts))
-        out.append(_store(spark, store_root, "feeder_alarms_daily",
+        out.append(partial(_store, spark, store_root, "feeder_alarms_daily",
                           AR.feeder_alarms_daily(t.feeders, t.alarms, lo, hi), grain, starts))
         for scope in (UR.CITY, UR.CREW):
-            out.append(_store(spark, store_root, f"feeder_completeness_{scope}",
+            out.append(partial(_store, spark, store_root, f"feeder_completeness_{scope}",
                               UR.feeder_completeness(t.feeders, t.org_units, t.meter_links, t.feeder_readings,
                                                      scope, lo, hi), grain, starts))
     else:
@@ -96,118 +106,167 @@ def feeder_job(spark: SparkSession, data_dir: str, store_root: str, grain: str,
         empty_alarms = AR.feeder_alarms_daily(t.feeders, t.alarms, lo, lo)
         if grain in SHORT_GRAINS:
             daily = _stored(spark, store_root, "feeder_status_daily", DAY, day_keys, empty_status)
-            out.append(_store(spark, store_root, "feeder_status_rollup", SR.rollup_feeder_status(daily, spans),
+            out.append(partial(_store, spark, store_root, "feeder_status_rollup", SR.rollup_feeder_status(daily, spans),
                               grain, starts))
             adaily = _stored(spark, store_root, "feeder_alarms_daily", DAY, day_keys, empty_alarms)
-            out.append(_store(spark, store_root, "feeder_alarms_rollup", AR.rollup_alarms(adaily, spans),
+            out.append(partial(_store, spark, store_root, "feeder_alarms_rollup", AR.rollup_alarms(adaily, spans),
                               grain, starts))
         else:
             month_keys = _keys(MONTH, py_period_starts(MONTH, lo, hi))
             empty_m = SR.rollup_feeder_status(empty_status, {MONTH: None})
             monthly = _stored(spark, store_root, "feeder_status_rollup", MONTH, month_keys, empty_m)
-            out.append(_store(spark, store_root, "feeder_status_long", SR.long_feeder_status(monthly, spans),
+            out.append(partial(_store, spark, store_root, "feeder_status_long", SR.long_feeder_status(monthly, spans),
                               grain, starts))
             empty_am = AR.rollup_alarms(empty_alarms, {MONTH: None})
             amonthly = _stored(spark, store_root, "feeder_alarms_rollup", MONTH, month_keys, empty_am)
-            out.append(_store(spark, store_root, "feeder_alarms_long", AR.long_alarms(amonthly, spans),
+            out.append(partial(_store, spark, store_root, "feeder_alarms_long", AR.long_alarms(amonthly, spans),
                               grain, starts))
         empty_c = UR.feeder_completeness(t.feeders, t.org_units, t.meter_links, t.feeder_readings, UR.CITY, lo, lo)
         daily_c = _union([
             _stored(spark, store_root, f"feeder_completeness_{sc}", DAY, day_keys, empty_c).withColumn("scope", F.lit(sc))
             for sc in (UR.CITY, UR.CREW)
         ])
-        out.append(_store(spark, store_root, "feeder_completeness_rollup",
+        out.append(partial(_store, spark, store_root, "feeder_completeness_rollup",
                           UR.completeness_rollup(daily_c, spans, "line_type"), grain, starts))
     for scope in (UR.CITY, UR.CREW):
-        out.append(_store(spark, store_root, f"feeder_unit_alarms_{scope}",
+        out.append(partial(_store, spark, store_root, f"feeder_unit_alarms_{scope}",
                           UR.feeder_unit_alarms(t.feeders, t.org_units, t.meter_links, t.feeder_readings, t.alarms,
                                                 scope, spans), grain, starts))
-    out.append(_store(spark, store_root, "feeder_alarm_breakdown",
+    out.append(partial(_store, spark, store_root, "feeder_alarm_breakdown",
                       UR.alarm_breakdown(A.FEEDER, t.feeders, None, t.meter_links, t.org_units, t.alarms, spans),
                       grain, starts))
-    return _union(out)
+    return _union(side_by_side(out))
 
 
 # --- transformers --------------------------------------------------------------------------------
 
 
+#: Transformer reports by number, in the order in which they depend on each other.
+STATUS, ALARMS, UNIT_ALARMS_CITY, COMPLETENESS_CITY, UNIT_ALARMS_CREW, COMPLETENESS_CREW, BREAKDOWN = range(1, 8)
+TRANSFORMER_REPORTS = (STATUS, ALARMS, COMPLETENESS_CITY, COMPLETENESS_CREW, UNIT_ALARMS_CITY, UNIT_ALARMS_CREW, BREAKDOWN)
+#: The counted alarm rows behind the alarm report of a period, which the unit summaries read.
+ALARM_ROWS = "transformer_alarm_rows"
+
+
 def transformer_job(spark: SparkSession, data_dir: str, store_root: str, grain: str, starts: list) -> DataFrame:
     """Transformer reports of ``grain`` for the periods beginning on ``starts``, in dependency order."""
+    stored = selected_transformer_reports(spark, data_dir, store_root, grain, starts)
+    # above a day both scopes of the completeness are one report
+    return stored.groupBy("report", "grain", "period_key").agg(F.sum("rows").alias("rows"))
+
+
+def selected_transformer_reports(
+    spark: SparkSession, data_dir: str, store_root: str, grain: str, starts: list, numbers=TRANSFORMER_REPORTS,
+) -> DataFrame:
+    """Compute and store only the reports chosen by number; all others keep their stored rows.
+
+    1 status, 2 alarms, 3 and 5 unit alarms of cities and crews, 4 and 6 completeness of cities and crews, 7 breakdown. They
+    run in the order 1, 2, 4, 6, 3, 5, 7, however given; other numbers have no effect. Reports 3 and 5 read the alarm and
+    completeness rows that are stored by then, from this or an earlier run: without alarms they are empty, without
+    completeness they lack the registered assets. Returns number, report, grain, period_key and rows.
+    """
     t = Tables(spark, data_dir)
-    if not starts:
-        return spark.createDataFrame([], RESULT_SCHEMA)
+    chosen = [n for n in TRANSFORMER_REPORTS if n in set(numbers)]
+    if not starts or not chosen:
+        return spark.createDataFrame([], "number int, " + RESULT_SCHEMA)
     spans = _spans(grain, starts)
     lo, hi = day_span(spans)
-    out = []
-    empty_reg = UR.transformer_population_lookup(t.transformers, t.meter_links, t.org_units, spans).limit(0)
-    if grain == DAY:
-        out.append(_store(spark, store_root, "transformer_status_daily",
-                          SR.transformer_status_daily(t.transformers, t.meter_links, t.transformer_readings, lo, hi),
-                          grain, starts))
+    keys, day_keys = _keys(grain, starts), _keys(DAY, _day_starts(starts, grain))
+    month_keys = [] if grain in (DAY, *SHORT_GRAINS) else _keys(MONTH, py_period_starts(MONTH, lo, hi))
+    scopes = {COMPLETENESS_CITY: UR.CITY, COMPLETENESS_CREW: UR.CREW, UNIT_ALARMS_CITY: UR.CITY, UNIT_ALARMS_CREW: UR.CREW}
+    suffix = "daily" if grain == DAY else "rollup" if grain in SHORT_GRAINS else "long"
+
+    def store(report: str, df: DataFrame) -> DataFrame:
+        return _store(spark, store_root, report, df, grain, starts)
+
+    def read(report: str, of_grain: str, of_keys: list[str], empty: DataFrame) -> DataFrame:
+        return _stored(spark, store_root, report, of_grain, of_keys, empty)
+
+    def status() -> DataFrame:
+        if grain == DAY:
+            df = SR.transformer_status_daily(t.transformers, t.meter_links, t.transformer_readings, lo, hi)
+        else:
+            none = SR.transformer_status_daily(t.transformers, t.meter_links, t.transformer_readings, lo, lo)
+            if grain in SHORT_GRAINS:
+                daily = read("transformer_status_daily", DAY, day_keys, none)
+                df = SR.rollup_transformer_status(daily, t.transformers, t.meter_links, spans)
+            else:
+                none = SR.rollup_transformer_status(none, t.transformers, t.meter_links, {MONTH: None})
+                monthly = read("transformer_status_rollup", MONTH, month_keys, none)
+                df = SR.long_transformer_status(monthly, t.transformers, t.meter_links, spans)
+        return store(f"transformer_status_{suffix}", df)
+
+    def alarms() -> DataFrame:
         passed, rejected = AR.alarm_quarantine(t.alarms, lo, hi)
-        rejected = rejected.withColumn("grain", F.lit(DAY)).withColumn("period_key", F.date_format("dt", "yyyyMMdd"))
-        _store(spark, store_root, "alarm_rejects", rejected, grain, starts)
-        clean = AL.clean_alarms_spans(passed, A.TRANSFORMER, spans)
-        out.append(_store(spark, store_root, "transformer_alarms_daily", AR.transformer_alarms_from_clean(clean),
-                          grain, starts))
-        for scope in (UR.CITY, UR.CREW):
-            out.append(_store(spark, store_root, f"transformer_completeness_{scope}",
-                              UR.transformer_completeness(t.transformers, t.org_units, t.meter_links,
-                                                          t.transformer_readings, scope, lo, hi), grain, starts))
-        empty_c = UR.transformer_completeness(t.transformers, t.org_units, t.meter_links, t.transformer_readings,
-                                              UR.CITY, lo, lo)
-        keys = _keys(DAY, starts)
-        registered = _union([
-            _stored(spark, store_root, f"transformer_completeness_{sc}", DAY, keys, empty_c)
-            .select(F.lit(sc).alias("scope"), F.lit(DAY).alias("grain"), "period_key", "unit_id", "ownership", "area",
-                    "registered")
-            for sc in (UR.CITY, UR.CREW)
-        ])
-    else:
-        day_keys = _keys(DAY, _day_starts(starts, grain))
-        passed, _ = AR.alarm_quarantine(t.alarms, lo, hi)
-        clean = AL.clean_alarms_spans(passed, A.TRANSFORMER, spans)
-        empty_status = SR.transformer_status_daily(t.transformers, t.meter_links, t.transformer_readings, lo, lo)
-        empty_alarms = AR.transformer_alarms_daily(t.alarms, lo, lo)
-        if grain in SHORT_GRAINS:
-            daily = _stored(spark, store_root, "transformer_status_daily", DAY, day_keys, empty_status)
-            out.append(_store(spark, store_root, "transformer_status_rollup",
-                              SR.rollup_transformer_status(daily, t.transformers, t.meter_links, spans), grain, starts))
-            adaily = _stored(spark, store_root, "transformer_alarms_daily", DAY, day_keys, empty_alarms)
-            out.append(_store(spark, store_root, "transformer_alarms_rollup",
-                              AR.rollup_transformer_alarms(adaily, t.transformers, spans), grain, starts))
+        if grain == DAY:
+            rejected = rejected.withColumn("grain", F.lit(DAY)).withColumn("period_key", F.date_format("dt", "yyyyMMdd"))
+            store("alarm_rejects", rejected)
+        store(ALARM_ROWS, AL.clean_alarms_spans(passed, A.TRANSFORMER, spans))
+        if grain == DAY:
+            df = AR.transformer_alarms_from_clean(counted_alarms())
         else:
-            month_keys = _keys(MONTH, py_period_starts(MONTH, lo, hi))
-            empty_m = SR.rollup_transformer_status(empty_status, t.transformers, t.meter_links, {MONTH: None})
-            monthly = _stored(spark, store_root, "transformer_status_rollup", MONTH, month_keys, empty_m)
-            out.append(_store(spark, store_root, "transformer_status_long",
-                              SR.long_transformer_status(monthly, t.transformers, t.meter_links, spans), grain, starts))
-            empty_am = AR.rollup_transformer_alarms(empty_alarms, t.transformers, {MONTH: None})
-            amonthly = _stored(spark, store_root, "transformer_alarms_rollup", MONTH, month_keys, empty_am)
-            out.append(_store(spark, store_root, "transformer_alarms_long",
-                              AR.long_transformer_alarms(amonthly.drop(*AR.TRANSFORMER_REGISTRY_ATTRS),
-                                                         t.transformers, spans), grain, starts))
-        empty_c = UR.transformer_completeness(t.transformers, t.org_units, t.meter_links, t.transformer_readings,
-                                              UR.CITY, lo, lo)
-        daily_c = _union([
-            _stored(spark, store_root, f"transformer_completeness_{sc}", DAY, day_keys, empty_c)
-            .withColumn("scope", F.lit(sc))
-            for sc in (UR.CITY, UR.CREW)
-        ])
-        out.append(_store(spark, store_root, "transformer_completeness_rollup",
-                          UR.completeness_rollup(daily_c, spans, "ownership"), grain, starts))
-        rollup = ST.read_store(spark, os.path.join(store_root, "transformer_completeness_rollup"), grain,
-                               _keys(grain, starts))
-        registered = empty_reg if rollup is None else rollup.select(
-            "scope", "grain", "period_key", "unit_id", "ownership", "area", "registered"
-        )
-    for scope in (UR.CITY, UR.CREW):
-        out.append(_store(spark, store_root, f"transformer_unit_alarms_{scope}",
-                          UR.transformer_unit_alarms(clean, t.org_units, registered, scope), grain, starts))
-    out.append(_store(spark, store_root, "transformer_alarm_breakdown",
-                      UR.alarm_breakdown(A.TRANSFORMER, None, t.transformers, t.meter_links, t.org_units, t.alarms,
-                                         spans), grain, starts))
-    return _union(out)
+            none = AR.transformer_alarms_daily(t.alarms, lo, lo)
+            if grain in SHORT_GRAINS:
+                df = AR.rollup_transformer_alarms(read("transformer_alarms_daily", DAY, day_keys, none), t.transformers, spans)
+            else:
+                none = AR.rollup_transformer_alarms(none, t.transformers, {MONTH: None})
+                monthly = read("transformer_alarms_rollup", MONTH, month_keys, none)
+                df = AR.long_transformer_alarms(monthly.drop(*AR.TRANSFORMER_REGISTRY_ATTRS), t.transformers, spans)
+        return store(f"transformer_alarms_{suffix}", df)
+
+    def counted_alarms() -> DataFrame:
+        rows = ST.read_store(spark, os.path.join(store_root, ALARM_ROWS), grain, keys)
+        return AL.clean_alarms_spans(t.alarms, A.TRANSFORMER, spans).limit(0) if rows is None else rows
+
+    def no_completeness() -> DataFrame:
+        return UR.transformer_completeness(t.transformers, t.org_units, t.meter_links, t.transformer_readings, UR.CITY, lo, lo)
+
+    def completeness(scope: str) -> DataFrame:
+        if grain == DAY:
+            return store(f"transformer_completeness_{scope}", UR.transformer_completeness(
+                t.transformers, t.org_units, t.meter_links, t.transformer_readings, scope, lo, hi))
+        daily = read(f"transformer_completeness_{scope}", DAY, day_keys, no_completeness()).withColumn("scope", F.lit(scope))
+        rows = UR.completeness_rollup(daily, spans, "ownership")
+        # the other scope lies in the same table and stays as it is
+        other = ST.read_store(spark, os.path.join(store_root, "transformer_completeness_rollup"), grain, keys)
+        both = rows if other is None else rows.unionByName(other.where(F.col("scope") != scope).select(*rows.columns))
+        store("transformer_completeness_rollup", both).collect()
+        stored = ST.read_store(spark, os.path.join(store_root, "transformer_completeness_rollup"), grain, keys)
+        counts = {} if stored is None else {
+            r["period_key"]: r["count"] for r in stored.where(F.col("scope") == scope).groupBy("period_key").count().collect()}
+        return spark.createDataFrame([("transformer_completeness_rollup", grain, k, counts.get(k, 0)) for k in keys], RESULT_SCHEMA)
+
+    def unit_alarms(scope: str) -> DataFrame:
+        columns = ["scope", "grain", "period_key", "unit_id", "ownership", "area", "registered"]
+        if grain == DAY:
+            registered = _union([
+                read(f"transformer_completeness_{sc}", DAY, keys, no_completeness()).withColumns({"scope": F.lit(sc), "grain": F.lit(DAY)})
+                .select(*columns) for sc in (UR.CITY, UR.CREW)
+            ])
+        else:
+            rollup = ST.read_store(spark, os.path.join(store_root, "transformer_completeness_rollup"), grain, keys)
+            registered = spark.createDataFrame([], "scope string, grain string, period_key string, unit_id string, ownership string, "
+                                               "area string, registered bigint") if rollup is None else rollup.select(*columns)
+        return store(f"transformer_unit_alarms_{scope}", UR.transformer_unit_alarms(counted_alarms(), t.org_units, registered, scope))
+
+    def breakdown() -> DataFrame:
+        return store("transformer_alarm_breakdown", UR.alarm_breakdown(
+            A.TRANSFORMER, None, t.transformers, t.meter_links, t.org_units, t.alarms, spans))
+
+    steps = {STATUS: status, ALARMS: alarms, BREAKDOWN: breakdown}
+    steps |= {n: (lambda s=scopes[n]: completeness(s)) for n in (COMPLETENESS_CITY, COMPLETENESS_CREW)}
+    steps |= {n: (lambda s=scopes[n]: unit_alarms(s)) for n in (UNIT_ALARMS_CITY, UNIT_ALARMS_CREW)}
+
+    def run(*numbers: int) -> list[DataFrame]:
+        return [steps[n]().select(F.lit(n).alias("number"), "report", "grain", "period_key", "rows") for n in numbers if n in chosen]
+
+    # unit summaries read what the others store; above a day both completeness scopes share a table
+    facts = [(STATUS,), (ALARMS,), (COMPLETENESS_CITY, COMPLETENESS_CREW), (BREAKDOWN,)]
+    done = side_by_side([lambda n=n: run(*n) for n in facts])
+    done += side_by_side([lambda n=n: run(n) for n in (UNIT_ALARMS_CITY, UNIT_ALARMS_CREW)])
+    by_number = {n: df for n, df in zip([n for group in facts for n in group if n in chosen] +
+                                        [n for n in (UNIT_ALARMS_CITY, UNIT_ALARMS_CREW) if n in chosen], sum(done, []), strict=True)}
+    return _union([by_number[n] for n in chosen])
 
 
 # --- tickets, trips and reliability -------------------------------------------------------------------
@@ -341,17 +400,19 @@ def scheduled_refresh(
     spark: SparkSession, data_dir: str, store_root: str, run_date, subjects=SUBJECTS, grains=GRAINS,
 ) -> DataFrame:
     """Run the requested subject jobs for their default periods, finer grains first."""
-    out = []
-    for grain in GRAINS:
-        if grain not in grains:
-            continue
-        for subject in subjects:
+
+    def run(subject: str) -> list[DataFrame]:
+        out = []
+        for grain in (g for g in GRAINS if g in grains):
             start = default_period(subject, grain, run_date)
             if subject == TRIP:
                 rel = [py_date(run_date) - _dt.timedelta(days=2)] if grain == DAY else [start]
                 out.append(trip_job(spark, data_dir, store_root, grain, [start], rel))
             else:
                 out.append(JOBS[subject](spark, data_dir, store_root, grain, [start]))
+        return out
+
+    out = sum(side_by_side([partial(run, s) for s in subjects]), [])
     return _union(out) if out else spark.createDataFrame([], RESULT_SCHEMA)
 
 
@@ -367,11 +428,10 @@ def report_backfill(
     after each job, so a re-run after a stop skips them and redoes the rest.
     Returns report, grain, period_key, rows and status ('done' or 'skipped').
     """
-    out = []
-    for grain in GRAINS:
-        if grain not in grains:
-            continue
-        for subject in subjects:
+
+    def run(subject: str) -> list[DataFrame]:
+        out = []
+        for grain in (g for g in GRAINS if g in grains):
             starts = py_period_starts(grain, start, end)
             log_dir = os.path.join(store_root, BACKFILL_LOG, subject)
             prior = ST.read_store(spark, log_dir, grain, None)
@@ -386,6 +446,9 @@ def report_backfill(
             res = spark.createDataFrame(res.collect(), RESULT_SCHEMA)
             ST.replace_periods(res, log_dir, grain, _keys(grain, todo))
             out.append(res.withColumn("status", F.lit("done")))
+        return out
+
+    out = sum(side_by_side([partial(run, s) for s in subjects]), [])
     if not out:
         return spark.createDataFrame([], RESULT_SCHEMA + ", status string")
     return _union(out).select("report", "grain", "period_key", "rows", "status")
@@ -421,11 +484,15 @@ def late_data_rerun(
     spark: SparkSession, data_dir: str, store_root: str, subjects, changed_days,
 ) -> DataFrame:
     """Recompute every stored period of every grain that holds a changed day, finer grains first."""
-    out = []
-    for grain in GRAINS:
-        for subject in subjects:
+
+    def run(subject: str) -> list[DataFrame]:
+        out = []
+        for grain in GRAINS:
             stored = {k for g, k, _, _ in ST.current_runs(spark, os.path.join(store_root, ALWAYS_STORED[subject])) if g == grain}
             starts = [s for s in affected_periods(changed_days, grain, subject) if py_period_key(s, grain) in stored]
             if starts:
                 out.append(JOBS[subject](spark, data_dir, store_root, grain, starts))
+        return out
+
+    out = sum(side_by_side([partial(run, s) for s in subjects]), [])
     return _union(out) if out else spark.createDataFrame([], RESULT_SCHEMA)

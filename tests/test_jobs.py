@@ -4,9 +4,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from gridlens.operators import alarms as AL
+from gridlens.operators import assets as A
+from gridlens.plans import alarm_reports as AR
 from gridlens.plans import folder_runs
 from gridlens.plans import jobs as J
 from gridlens.plans import ticket_trip_reports as TT
+from gridlens.plans import unit_reports as UR
 from gridlens.sources import store as ST
 from gridlens.sources.tables import Tables
 
@@ -15,7 +19,7 @@ SUBJECTS, GRAINS = (J.TICKET, J.TRIP), ("week",)
 
 def held(spark, root, report):
     rows = ST.read_store(spark, f"{root}/{report}")
-    return sorted(map(str, rows.select(*sorted(rows.columns)).collect()))
+    return [] if rows is None else sorted(map(str, rows.select(*sorted(rows.columns)).collect()))
 
 
 def test_a_backfill_skips_what_another_run_finished(spark, small_dir, tmp_path):
@@ -68,3 +72,36 @@ def test_jobs_run_over_the_days_of_all_their_tables(spark, tmp_path, monkeypatch
     assert folder_runs.feeder_daily_job(spark, str(tmp_path)) == (3, 7)
     assert folder_runs.transformer_long_job(spark, str(tmp_path)) == (4, 8)
     assert folder_runs.report_backfill(spark, str(tmp_path)) == (1, 11)
+
+
+def test_chosen_reports_in_two_runs_store_what_one_run_does(spark, small_dir, tmp_path):
+    split, whole = str(tmp_path / "split"), str(tmp_path / "whole")
+    day, week = [dt.date(2024, 3, 5)], [dt.date(2024, 3, 4)]
+    run = lambda root, grain, starts, *numbers: J.selected_transformer_reports(spark, small_dir, root, grain, starts, *numbers).collect()
+    for grain, starts in (("day", day), ("week", week)):
+        first = run(split, grain, starts, (6, 4, 2, 2, 99))
+        assert [r.number for r in first] == [2, 4, 6]
+        rest = run(split, grain, starts, (7, 5, 3, 1))
+        assert [r.number for r in rest] == [1, 3, 5, 7]
+        at_once = run(whole, grain, starts)
+        assert [r.number for r in at_once] == [1, 2, 4, 6, 3, 5, 7]
+        assert sorted(first + rest) == sorted(at_once) and sum(r.rows for r in at_once) > 0
+    for report in {r.report for r in at_once} | {"transformer_unit_alarms_city", "transformer_completeness_city"}:
+        assert held(spark, split, report) == held(spark, whole, report)
+    # stored unit alarms are those of the report over the same day
+    t = Tables(spark, small_dir)
+    spans = {"day": (day[0], dt.date(2024, 3, 6))}
+    passed, _ = AR.alarm_quarantine(t.alarms, *spans["day"])
+    registered = UR.transformer_population_lookup(t.transformers, t.meter_links, t.org_units, spans)
+    fresh = UR.transformer_unit_alarms(AL.clean_alarms_spans(passed, A.TRANSFORMER, spans), t.org_units, registered, UR.CITY)
+    stored = ST.read_store(spark, f"{whole}/transformer_unit_alarms_city", "day").select(*fresh.columns)
+    assert stored.exceptAll(fresh).count() == 0 and fresh.exceptAll(stored).count() == 0
+
+
+def test_unit_alarms_without_earlier_reports(spark, small_dir, tmp_path):
+    day = [dt.date(2024, 3, 5)]
+    alone = J.selected_transformer_reports(spark, small_dir, str(tmp_path), "day", day, [3]).collect()
+    assert [(r.report, r.rows) for r in alone] == [("transformer_unit_alarms_city", 0)]
+    J.selected_transformer_reports(spark, small_dir, str(tmp_path), "day", day, [2, 3]).collect()
+    rows = ST.read_store(spark, f"{tmp_path}/transformer_unit_alarms_city").collect()
+    assert rows and all(r.registered is None and r.share is None for r in rows)
