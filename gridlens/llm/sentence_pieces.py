@@ -103,6 +103,12 @@ class PieceCodec:
         self.surface_bounds = np.concatenate([[0], np.cumsum([len(x) for x in surface])])
         self.known: dict[bytes, bytes] = {}
 
+    def forget(self) -> None:
+        """Frees what was remembered of the words so far."""
+        self.known.clear()
+        if self.viterbi.merges:
+            self.viterbi.merges.together.clear()
+
     def word(self, word: str) -> bytes:
         out = array("i")
         for piece in self.viterbi.segment(word.replace(" ", SPACE)):
@@ -160,7 +166,7 @@ def encode_pieces(docs: DataFrame, text_col: str = "text", model: str | None = N
         pieces = codec(path)
         return lambda batch: with_columns(batch, {"piece_ids": pieces.encode(batch.column(text_col))})
 
-    return map_texts(docs, text_col, work, with_fields(docs, "piece_ids array<int>"))
+    return map_texts(docs, text_col, work, with_fields(docs, "piece_ids array<int>"), done=lambda: codec(path).forget())
 
 
 def decode_pieces(docs: DataFrame, ids_col: str = "piece_ids", model: str | None = None) -> DataFrame:

@@ -122,14 +122,21 @@ def map_texts(
     work: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
     schema: StructType | str,
     limit: int = PIECE_BYTES,
+    done: Callable[[], None] | None = None,
 ) -> DataFrame:
-    """Applies a function to every piece of a DataFrame's batches. `work` makes the function, once a task."""
+    """Applies a function to every piece of a DataFrame's batches. `work` makes the function, once a task.
+
+    `done` is called at the end of a task: Python processes outlive it, and so does what they remember.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = work()
         for batch in batches:
             for piece in pieces(batch, text_col, limit):
                 yield apply(piece)
+        if done:
+            done()
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
