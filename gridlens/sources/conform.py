@@ -33,6 +33,7 @@ TICKETS_SCHEMA = T.StructType([
 ])
 
 
+WHITE_SPACE = " \t\n\r\f\v"
 # How values of each type are written; anything else is malformed.
 DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME = DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
@@ -52,7 +53,7 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         if isinstance(f.dataType, T.StringType):
             cols.append(c.alias(f.name))
             continue
-        text = F.trim(c.cast("string"))
+        text = F.btrim(c.cast("string"), F.lit(WHITE_SPACE))
         form = FORMS.get(type(f.dataType))
         if form:
             text = F.when(text.rlike(f"^({form})$"), text)

@@ -88,7 +88,7 @@ def test_values_in_another_form_than_declared_become_null(spark):
     for kind, values in junk.items():
         schema = spark.createDataFrame([], f"v {kind}").schema
         assert conform_schema(spark.createDataFrame([(v,) for v in values], "v string"), schema).where("v is not null").count() == 0
-    good = conform_schema(spark.createDataFrame([(" -1.50 ",)], "v string"), spark.createDataFrame([], "v double").schema)
+    good = conform_schema(spark.createDataFrame([("\t -1.50\r\n",)], "v string"), spark.createDataFrame([], "v double").schema)
     assert good.first()["v"] == -1.5
 
 
@@ -138,3 +138,21 @@ def test_alarm_stream_resumes_without_loss_or_repeats(spark, small_dir, tmp_path
     want = ok.distinct()
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_a_new_checkpoint_adds_to_the_accepted_alarms(spark, small_dir, tmp_path):
+    from gridlens.streaming import ingest as IN
+
+    alarms = spark.read.parquet(os.path.join(small_dir, "alarms.parquet")).select(*IN.ALARM_SCHEMA.fieldNames())
+    day = alarms.agg(F.max("dt")).first()[0]
+    one_day = alarms.where(F.col("dt") == day)
+    ok, _ = AL.quarantine(one_day)
+    want = ok.distinct()
+    halves = [one_day.where(F.hash("asset_id") % 2 == 0), one_day.where(F.hash("asset_id") % 2 != 0)]
+    # both streams number their first batch 0 and bring rows of the same day
+    for i, rows in enumerate([*halves, one_day]):
+        source = str(tmp_path / f"source{i}")
+        rows.write.parquet(source)
+        IN.alarm_ingest(spark, source, str(tmp_path / "accepted"), str(tmp_path / "errors"), str(tmp_path / f"checkpoint{i}")).awaitTermination()
+    got = IN.accepted_alarms(spark, str(tmp_path / "accepted"))
+    assert want.count() > 1 and got.count() == want.count() and got.exceptAll(want).count() == 0
