@@ -27,6 +27,7 @@ from gridlens.operators import alarms as AL
 from gridlens.operators import assets as A
 from gridlens.plans import alarm_reports as AR
 from gridlens.plans import jobs as J
+from gridlens.plans import network_reports as NR
 from gridlens.plans import registry_reports as RR
 from gridlens.plans import status_reports as SR
 from gridlens.plans import telemetry_reports as TR
@@ -415,6 +416,36 @@ def period_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar(Tables(spark, data_dir).tickets, "stat_date")
 
 
+# --- operating and planning the network -----------------------------------------------------------
+
+
+def interruption_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = _trip_days(t)
+    return NR.interruption_hours(t.switch_events, t.switch_tags, t.switches, t.transformers, t.meter_links, t.org_units,
+                                 _first(MONTH, lo), hi)
+
+
+def unit_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = day_range(t.transformer_readings, "ts")
+    return NR.unit_peak_load(t.transformer_readings, t.meter_links, t.transformers, t.org_units, _spans(GRAINS, lo, hi))
+
+
+def alarm_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    days = _range_over(t, {"transformer_readings": ["ts"], "alarms": ["alarm_date"]})
+    return NR.alarm_detection(t.transformer_readings, t.meter_links, t.transformers, t.alarms, *days)
+
+
+def unit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview of every month with breaker events, tickets or alarms."""
+    t = Tables(spark, data_dir)
+    lo, hi = _range_over(t, {"switch_events": ["ts"], "tickets": ["stat_date"], "alarms": ["dt", "alarm_date"]})
+    return NR.unit_scorecard(t.org_units, t.transformers, t.switches, t.switch_events, t.switch_tags, t.tickets, t.outages,
+                             t.feeders, t.meter_links, t.feeder_readings, t.alarms, _first(MONTH, lo), hi)
+
+
 # --- subject jobs over every period of the data ----------------------------------------------------
 
 

@@ -72,18 +72,31 @@ def telemetry_silences(
 # --- energy and losses --------------------------------------------------------------------------
 
 
-def quarter_hour_energy(readings: DataFrame, device: str, power: Column, lo, hi) -> DataFrame:
-    """Energy in MWh per device and quarter-hour of ``ts``: a quarter of the mean power there, in MW.
+def quarter_of(ts: str) -> Column:
+    """Quarter-hour of the day, 0 to 95."""
+    return (F.hour(ts) * 4 + F.floor(F.minute(ts) / 15)).cast("int")
+
+
+def read_between(readings: DataFrame, lo, hi) -> DataFrame:
+    """Readings taken in ``[lo, hi)`` by their own time, whatever day they were filed under."""
+    return readings.where((F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz")))
+
+
+def quarter_hour_power(readings: DataFrame, device: str, power: Column, lo, hi) -> DataFrame:
+    """Mean power per device and quarter-hour of ``ts``.
 
     Readings repeated in every column count once; those without power are skipped.
-    Columns: the device, day, quarter (0 to 95), energy.
+    Columns: the device, day, quarter (0 to 95), power.
     """
-    day = F.to_date("ts").alias("day")
-    quarter = (F.hour("ts") * 4 + F.floor(F.minute("ts") / 15)).cast("int").alias("quarter")
-    inside = readings.where((F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz")))
-    values = inside.select(device, day, quarter, "ts", power.alias("power"), F.xxhash64(*readings.columns).alias("row"))
+    inside = read_between(readings, lo, hi)
+    values = inside.select(device, F.to_date("ts").alias("day"), quarter_of("ts").alias("quarter"), "ts", power.alias("power"), F.xxhash64(*readings.columns).alias("row"))
     once = values.where(F.col("power").isNotNull()).distinct()
-    return once.groupBy(device, "day", "quarter").agg((F.avg("power") / 4).alias("energy"))
+    return once.groupBy(device, "day", "quarter").agg(F.avg("power").alias("power"))
+
+
+def quarter_hour_energy(readings: DataFrame, device: str, power: Column, lo, hi) -> DataFrame:
+    """Energy in MWh per device and quarter-hour: a quarter of the mean power there, in MW."""
+    return quarter_hour_power(readings, device, power, lo, hi).select(device, "day", "quarter", (F.col("power") / 4).alias("energy"))
 
 
 def feeder_line_loss(

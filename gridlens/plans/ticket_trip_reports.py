@@ -35,6 +35,17 @@ def repair_durations(tickets: DataFrame) -> DataFrame:
     )
 
 
+def ticket_tree_targets(org_units: DataFrame) -> list[Column]:
+    """Units of the tree that a ticket row counts under, from its unit's ``own_level`` and ``own_parent``."""
+    lvl, parent = F.col("own_level"), F.col("own_parent")
+    return [
+        province_column(org_units),
+        F.when(lvl == "4", F.col("unit_id")).when(lvl == "5", parent),
+        F.when(lvl == "5", F.col("unit_id")),
+        F.when(lvl == "8", F.col("unit_id")),
+    ]
+
+
 def ticket_summary(tickets: DataFrame, org_units: DataFrame, grain: str, start, end) -> DataFrame:
     """Per period, unit at every level and ticket dimensions: counts, impact and repair times.
 
@@ -52,15 +63,8 @@ def ticket_summary(tickets: DataFrame, org_units: DataFrame, grain: str, start,
         hours.alias("repair_hours"), classify.repair_band(hours).alias("band"),
     )
     rows = with_unit_info(rows, "unit_id", org_units, "own")
-    lvl, parent = F.col("own_level"), F.col("own_parent")
-    org_target = [
-        province_column(org_units),
-        F.when(lvl == "4", F.col("unit_id")).when(lvl == "5", parent),
-        F.when(lvl == "5", F.col("unit_id")),
-        F.when(lvl == "8", F.col("unit_id")),
-    ]
     targets = [F.struct(t.cast("string").alias("target"), F.lit(True).alias("from_tree"),
-                        F.lit(None).cast("string").alias("given_name")) for t in org_target]
+                        F.lit(None).cast("string").alias("given_name")) for t in ticket_tree_targets(org_units)]
     targets.append(F.struct(F.col("crew_id").alias("target"), F.lit(False).alias("from_tree"),
                             F.col("crew_name").alias("given_name")))
     expanded = rows.select("*", F.inline(F.array(*targets))).where(F.col("target").isNotNull())
@@ -350,8 +354,8 @@ def trip_period_ratios(
 # --- devices and reliability ---------------------------------------------------------------
 
 
-def device_population(transformers: DataFrame, org_units: DataFrame) -> DataFrame:
-    """Distinct registered transformers per unit at levels 3, 4, 5 and 8 and per area."""
+def transformer_targets(transformers: DataFrame, org_units: DataFrame) -> DataFrame:
+    """Each registered transformer once per unit it counts under (levels 3, 4, 5 and 8) and area."""
     t = A.transformer_assets(transformers).select("asset_id", "city_id", "crew_id", "rural_flag")
     t = with_unit_info(t, "city_id", org_units, "city")
     t = with_unit_info(t, "crew_id", org_units, "crew")
@@ -363,10 +367,15 @@ def device_population(transformers: DataFrame, org_units: DataFrame) -> DataFram
     ]
     structs = [F.struct(F.lit(lv).alias("unit_level"), e.cast("string").alias("unit_id")) for lv, e in targets]
     expanded = t.select("asset_id", "rural_flag", F.inline(F.array(*structs))).where(F.col("unit_id").isNotNull())
-    expanded = expanded.select(
+    return expanded.select(
         "asset_id", "unit_id", "unit_level",
         F.explode(F.array(classify.area_trip("rural_flag"), F.lit(classify.AREA_ALL))).alias("area"),
     )
+
+
+def device_population(transformers: DataFrame, org_units: DataFrame) -> DataFrame:
+    """Distinct registered transformers per unit at levels 3, 4, 5 and 8 and per area."""
+    expanded = transformer_targets(transformers, org_units)
     return expanded.groupBy("unit_id", "unit_level", "area").agg(F.count_distinct("asset_id").alias("devices"))
 
 
