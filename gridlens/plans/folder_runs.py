@@ -27,6 +27,7 @@ from gridlens.operators import alarms as AL
 from gridlens.operators import assets as A
 from gridlens.plans import alarm_reports as AR
 from gridlens.plans import jobs as J
+from gridlens.plans import load_shapes as LS
 from gridlens.plans import network_reports as NR
 from gridlens.plans import registry_reports as RR
 from gridlens.plans import status_reports as SR
@@ -432,6 +433,11 @@ def unit_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return NR.unit_peak_load(t.transformer_readings, t.meter_links, t.transformers, t.org_units, _spans(GRAINS, lo, hi))
 
 
+def load_shape_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return LS.load_shape_groups(t.transformer_readings, t.meter_links, t.transformers)
+
+
 def alarm_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     days = _range_over(t, {"transformer_readings": ["ts"], "alarms": ["alarm_date"]})

@@ -82,16 +82,16 @@ def read_between(readings: DataFrame, lo, hi) -> DataFrame:
     return readings.where((F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz")))
 
 
-def quarter_hour_power(readings: DataFrame, device: str, power: Column, lo, hi) -> DataFrame:
-    """Mean power per device and quarter-hour of ``ts``.
+def power_readings(readings: DataFrame, device: str, power: Column) -> DataFrame:
+    """Readings with power (columns: the device, ts, power), those repeated in every column once."""
+    values = readings.select(device, "ts", power.alias("power"), F.xxhash64(*readings.columns).alias("row"))
+    return values.where(F.col("power").isNotNull()).distinct().drop("row")
 
-    Readings repeated in every column count once; those without power are skipped.
-    Columns: the device, day, quarter (0 to 95), power.
-    """
-    inside = read_between(readings, lo, hi)
-    values = inside.select(device, F.to_date("ts").alias("day"), quarter_of("ts").alias("quarter"), "ts", power.alias("power"), F.xxhash64(*readings.columns).alias("row"))
-    once = values.where(F.col("power").isNotNull()).distinct()
-    return once.groupBy(device, "day", "quarter").agg(F.avg("power").alias("power"))
+
+def quarter_hour_power(readings: DataFrame, device: str, power: Column, lo, hi) -> DataFrame:
+    """Mean power per device and quarter-hour of ``ts``. Columns: the device, day, quarter (0 to 95), power."""
+    once = power_readings(read_between(readings, lo, hi), device, power)
+    return once.groupBy(device, F.to_date("ts").alias("day"), quarter_of("ts").alias("quarter")).agg(F.avg("power").alias("power"))
 
 
 def quarter_hour_energy(readings: DataFrame, device: str, power: Column, lo, hi) -> DataFrame:
