@@ -143,11 +143,14 @@ def clean_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alarm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected daily transformer alarm rows with the rules they fail."""
+    """Transformer alarms stored by day, those to load apart from the rejected ones, which are returned with the rules they fail."""
     t = Tables(spark, data_dir)
-    lo, hi = _alarm_days(t)
-    _, rejected = AR.alarm_quarantine(t.alarms, lo, hi)
-    return rejected
+    days = _alarm_days(t)
+    root = _fresh_store(spark)
+    J.store_checked_alarms(t.alarms, root, *days)
+    _, rejected = AR.alarm_quarantine(t.alarms, *days)
+    stored = ST.read_store(spark, os.path.join(root, J.ALARM_REJECTS), DAY)
+    return rejected if stored is None else stored.select(*rejected.columns)
 
 
 # --- tickets, trips and reliability ---------------------------------------------------------
@@ -209,12 +212,15 @@ def device_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supply_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability of every day and month with outage hours, written onto a stored copy of the outage rows too."""
     t = Tables(spark, data_dir)
     frames = []
     for g in (DAY, MONTH):
         lo, hi = day_range(t.outages.where(F.col("grain") == g), "period_start")
         frames.append(TT.supply_reliability(t.outages, t.transformers, t.org_units, g, _first(g, lo), hi))
-    return _union(frames)
+    reliability = _union(frames)
+    J.write_reliability(spark, t.outages, _fresh_store(spark), reliability, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+    return reliability
 
 
 # --- registries, crosswalk and calendar -------------------------------------------------------

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.periods import (
-    DAY, GRAINS, LONG_GRAINS, MONTH, SHORT_GRAINS, day_span, py_date, py_period_end, py_period_key,
+    DAY, GRAINS, LONG_GRAINS, MONTH, QUARTER, SHORT_GRAINS, day_span, py_date, py_period_end, py_period_key,
     py_period_start, py_period_starts,
 )
 from gridlens.operators import alarms as AL
@@ -200,7 +200,7 @@ def selected_transformer_reports(
         passed, rejected = AR.alarm_quarantine(t.alarms, lo, hi)
         if grain == DAY:
             rejected = rejected.withColumn("grain", F.lit(DAY)).withColumn("period_key", F.date_format("dt", "yyyyMMdd"))
-            store("alarm_rejects", rejected)
+            store(ALARM_REJECTS, rejected)
         store(ALARM_ROWS, AL.clean_alarms_spans(passed, A.TRANSFORMER, spans))
         if grain == DAY:
             df = AR.transformer_alarms_from_clean(counted_alarms())
@@ -303,6 +303,17 @@ def store_outage_target(df: DataFrame, target: str) -> DataFrame:
     return ST.replace_periods(rows, target, ST.ALL, [ST.ALL])
 
 
+ALARM_LOADS, ALARM_REJECTS = "alarm_loads", "alarm_rejects"
+
+
+def store_checked_alarms(alarms: DataFrame, store_root: str, start, end) -> None:
+    """Store the transformer alarms of the days in ``[start, end)``: those to load, and those rejected with the rules they fail."""
+    days = _keys(DAY, py_period_starts(DAY, start, end))
+    for name, rows in zip((ALARM_LOADS, ALARM_REJECTS), AR.alarm_quarantine(alarms, start, end), strict=True):
+        rows = rows.withColumn("grain", F.lit(DAY)).withColumn("period_key", F.date_format("dt", "yyyyMMdd"))
+        ST.replace_periods(rows, os.path.join(store_root, name), DAY, days)
+
+
 def update_outages(spark: SparkSession, target: str, updates: DataFrame, written_at: _dt.datetime) -> dict:
     """Set rate, cumulative and written_at on the stored outage rows matching ``updates``.
 
@@ -340,6 +351,19 @@ def update_outages(spark: SparkSession, target: str, updates: DataFrame, written
     return {r["period_start"]: r["count"] for r in matched.groupBy("period_start").count().collect()}
 
 
+def write_reliability(spark: SparkSession, outages: DataFrame, store_root: str, rel: DataFrame, written_at: _dt.datetime) -> dict:
+    """Write supply reliability onto the stored outage rows, which the first call copies from ``outages``."""
+    target = outage_target(store_root)
+    if read_outage_target(spark, target) is None:
+        store_outage_target(
+            outages.withColumn("rate", F.lit(None).cast("double"))
+            .withColumn("cumulative", F.lit(None).cast("double"))
+            .withColumn("written_at", F.lit(None).cast("timestamp_ntz")),
+            target,
+        )
+    return update_outages(spark, target, rel, written_at)
+
+
 def trip_job(
     spark: SparkSession, data_dir: str, store_root: str, grain: str, starts: list,
     reliability_starts: list | None = None,
@@ -358,16 +382,8 @@ def trip_job(
     rel_starts = starts if reliability_starts is None else reliability_starts
     if grain in (DAY, MONTH) and rel_starts:
         (rlo, rhi), = _spans(grain, rel_starts).values()
-        target = outage_target(store_root)
-        if read_outage_target(spark, target) is None:
-            store_outage_target(
-                t.outages.withColumn("rate", F.lit(None).cast("double"))
-                .withColumn("cumulative", F.lit(None).cast("double"))
-                .withColumn("written_at", F.lit(None).cast("timestamp_ntz")),
-                target,
-            )
         rel = TT.supply_reliability(t.outages, t.transformers, t.org_units, grain, rlo, rhi)
-        updated = update_outages(spark, target, rel, written_at)
+        updated = write_reliability(spark, t.outages, store_root, rel, written_at)
         out.append(spark.createDataFrame(
             [("outage_update", grain, py_period_key(s, grain), updated.get(py_date(s), 0)) for s in rel_starts],
             RESULT_SCHEMA))
@@ -455,9 +471,11 @@ def report_backfill(
 
 
 def affected_periods(changed_days, grain: str, subject: str) -> list[_dt.date]:
-    """Period starts of ``grain`` holding a changed day; for trips also the later
-    periods whose year-to-date or ratios read them (rest of the year, the next
-    period and the same period a year later)."""
+    """Period starts of ``grain`` holding a changed day.
+
+    For trips also the rest of the year, whose year-to-date reads them, and for months and quarters the next period
+    and the same one a year later, whose ratios do.
+    """
     days = sorted({py_date(d) for d in changed_days})
     starts = {py_period_start(d, grain) for d in days}
     if subject == TRIP:
@@ -467,8 +485,8 @@ def affected_periods(changed_days, grain: str, subject: str) -> list[_dt.date]:
             while cur.year == s.year:
                 extra.add(cur)
                 cur = py_period_end(cur, grain)
-            extra.add(py_period_end(s, grain))
-            if grain != DAY and grain != "week":
+            if grain in (MONTH, QUARTER):
+                extra.add(py_period_end(s, grain))
                 extra.add(py_date(f"{s.year + 1}-{s.month:02d}-01"))
         starts |= extra
     return sorted(starts)

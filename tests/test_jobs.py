@@ -105,3 +105,22 @@ def test_unit_alarms_without_earlier_reports(spark, small_dir, tmp_path):
     J.selected_transformer_reports(spark, small_dir, str(tmp_path), "day", day, [2, 3]).collect()
     rows = ST.read_store(spark, f"{tmp_path}/transformer_unit_alarms_city").collect()
     assert rows and all(r.registered is None and r.share is None for r in rows)
+
+
+def test_late_trips_reach_only_periods_that_read_them():
+    late = [dt.date(2023, 8, 20)]
+    assert J.affected_periods(late, "half", J.TRIP) == [dt.date(2023, 7, 1)]
+    assert J.affected_periods(late, "year", J.TRIP) == [dt.date(2023, 1, 1)]
+    assert J.affected_periods(late, "quarter", J.TRIP) == [dt.date(2023, 7, 1), dt.date(2023, 10, 1), dt.date(2024, 7, 1)]
+    assert J.affected_periods(late, "quarter", J.TICKET) == [dt.date(2023, 7, 1)]
+
+
+def test_checked_alarms_are_stored_in_one_table_or_the_other(spark, small_dir, tmp_path):
+    alarms = Tables(spark, small_dir).alarms
+    lo, hi = dt.date(2023, 7, 1), dt.date(2025, 1, 1)
+    J.store_checked_alarms(alarms, str(tmp_path), lo, hi)
+    loads, rejects = (ST.read_store(spark, str(tmp_path / n)) for n in (J.ALARM_LOADS, J.ALARM_REJECTS))
+    assert rejects.where("size(failed_rules) = 0").count() == 0
+    both = loads.select(*alarms.columns).unionAll(rejects.select(*alarms.columns))
+    whole = alarms.where((F.col("asset_kind") == "transformer") & F.col("dt").between(lo, hi - dt.timedelta(days=1)))
+    assert whole.count() > 0 and both.exceptAll(whole).count() == 0 and whole.exceptAll(both).count() == 0
