@@ -8,7 +8,6 @@ which are then compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +24,6 @@ SIMILARITY = 0.8
 #: Two texts of the least similarity share a band with probability 0.998.
 BANDS, BAND_SAMPLES = 12, 4
 
-#: Members of a large bucket are dealt again by so many finer bands.
-FINER_BANDS = 2
-
 #: Bytes of text handled at once: arrays of this size stay in the processor's cache.
 PIECE_BYTES = 1 << 20
 
@@ -39,14 +35,11 @@ RARE_SHARE, RARITY = 0.001, 0.2
 BITS = 44
 #: Buckets of so many members are compared in full at once.
 SMALL_BUCKET = 4
+#: Bounds of sums of weights are lower by this factor, so that rounding loses no pair.
+ROUNDING = 1 - 1e-9
 
 
-@lru_cache(8)
-def _odd_numbers(seed: int) -> np.ndarray:
-    return np.random.Generator(np.random.PCG64(seed)).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
-
-
-_ODD = _odd_numbers(7)
+_ODD = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -164,14 +157,13 @@ class Sampler:
         gamma = _gamma_table()
         self.r, self.log_c = gamma.astype(np.float32), np.log(gamma).astype(np.float32)
 
-    def bands(self, found: Shingles, level: int = 0) -> np.ndarray:
-        """For each text with words (those with a key) the numbers of its bands. Each level has samples of its own."""
-        odd, bands = (_odd_numbers(7 + level), FINER_BANDS if level else BANDS)
+    def bands(self, found: Shingles) -> np.ndarray:
+        """For each text with words (those with a key) the numbers of its bands."""
         begins = np.flatnonzero(np.diff(found.rows, prepend=-1))
         log_w = np.log(self.rarity.weights(found)).astype(np.float32)
-        mask, out = np.uint64(0xFFFF), np.zeros((len(begins), bands), np.uint64)
-        for k in range(bands * BAND_SAMPLES):
-            draw = (found.numbers + odd[20 + k]) * odd[100 + k]
+        mask, out = np.uint64(0xFFFF), np.zeros((len(begins), BANDS), np.uint64)
+        for k in range(BANDS * BAND_SAMPLES):
+            draw = (found.numbers + _ODD[20 + k]) * _ODD[100 + k]
             draw = (draw ^ (draw >> np.uint64(29))) * _ODD[9]
             r = self.r[(draw >> np.uint64(48))]
             beta = ((draw >> np.uint64(16)) & mask).astype(np.float32) * np.float32(2**-16)
@@ -182,10 +174,10 @@ class Sampler:
             sample = (draw * _ODD[10] >> np.uint64(32)) + level.astype(np.int64).astype(np.uint64) & np.uint64(0xFFFFFFFF)
             lowest = np.minimum.reduceat(rank | sample, begins) & np.uint64(0xFFFFFFFF) if len(begins) else np.empty(0, np.uint64)
             out[:, k // BAND_SAMPLES] += lowest * _ODD[200 + k % BAND_SAMPLES]
-        return _mix(out + _ODD[210 : 210 + bands])
+        return _mix(out + _ODD[210 : 210 + BANDS])
 
 
-def _sketches(docs: DataFrame, key: str, text_col: str, rarity, level: int = 0) -> DataFrame:
+def _sketches(docs: DataFrame, key: str, text_col: str, rarity) -> DataFrame:
     """For each text with words a key of its words, and its bands."""
 
     def work():
@@ -194,7 +186,7 @@ def _sketches(docs: DataFrame, key: str, text_col: str, rarity, level: int = 0)
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = shingles(batch.column(text_col))
             full = np.flatnonzero(found.text_keys)
-            bands = sampler.bands(found, level).view(np.int64)
+            bands = sampler.bands(found).view(np.int64)
             return pa.RecordBatch.from_pydict(
                 {
                     "id": batch.column(key).take(pa.array(full)),
@@ -236,42 +228,93 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity, least: float) -> DataFr
     return map_texts(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right"), "left", work, pairs.schema, PIECE_BYTES)
 
 
+def _rare_shingles(texts: DataFrame, rarity, least: float) -> DataFrame:
+    """The rarest shingles of each text: id, bucket (the shingle), rest (the weight from it on), total (that of the text).
+
+    In the order of their rarity, shingles are given as long as those from there on could still make up the least similarity.
+    So two texts that reach it have the first shingle that they share among these.
+    """
+
+    def work():
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            found = shingles(batch.column("text"))
+            order = np.lexsort((found.numbers, rarity.value.slots[found.numbers >> np.uint64(BITS - SLOT_BITS)], found.rows))
+            rows, weights = found.rows[order], rarity.value.weights(found)[order]
+            total = np.bincount(rows, weights, len(batch))[rows]
+            before = np.cumsum(weights) - weights
+            rest = total - before + before[np.searchsorted(rows, rows)]
+            keep = np.flatnonzero(rest >= least * total * ROUNDING)
+            return pa.RecordBatch.from_pydict(
+                {
+                    "id": batch.column("id").take(pa.array(rows[keep])),
+                    "bucket": pa.array(found.numbers[order][keep].view(np.int64)),
+                    "rest": pa.array(rest[keep]),
+                    "total": pa.array(total[keep]),
+                }
+            )
+
+        return apply
+
+    return map_texts(texts, "text", work, f"id {texts.schema['id'].dataType.simpleString()}, bucket bigint, rest double, total double", PIECE_BYTES)
+
+
+def _meet(entries: DataFrame, groups: DataFrame, texts: DataFrame, rarity, least: float, everyone: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Compares members of buckets that are not connected yet. Returns the entries that have not met all others, and the groups.
+
+    All members of a small bucket are compared with each other, and with `everyone` those of all buckets. In a larger one a
+    single member leads and is compared with the others: the one that shares its buckets with most texts, as an original does
+    among its edited copies.
+    """
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    slot = F.when(F.lit(everyone) | (F.col("size") <= SMALL_BUCKET), F.col("id"))
+    entries = entries.join(sizes, "bucket").withColumn("slot", slot).drop("size")
+    lead = entries.groupBy("bucket", "slot").agg(F.max(F.struct("votes", F.xxhash64("id"), "id", "component", "rest", "total")).alias("top"))
+    lead = lead.select("bucket", F.col("slot").isNotNull().alias("all_lead"), *[F.col(f"top.{c}").alias(f"lead_{c}") for c in ("id", "component", "rest", "total")])
+    near = entries.join(lead, "bucket").where("component != lead_component and (not all_lead or id > lead_id)")
+    # if this is the first shingle that both share, they share no more than what follows it
+    near = near.where(F.least("rest", "lead_rest") >= (F.col("total") + F.col("lead_total")) * (least / (1 + least) * ROUNDING))
+    similar = _similar(near.select(F.col("lead_id").alias("a"), F.col("id").alias("b")).distinct(), texts, rarity, least).checkpoint()
+    if not similar.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").unionAll(similar))
+    left = entries.where("slot is null").drop("slot", "component")
+    left = left.join(lead.where("not all_lead").select("bucket", F.col("lead_id").alias("id")), ["bucket", "id"], "left_anti")
+    return _apart(left, groups), groups
+
+
+def _apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of buckets whose members are not all connected, with their components."""
+    # texts without links are not among the groups
+    entries = entries.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = entries.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return entries.join(apart.select("bucket"), "bucket", "left_semi").checkpoint()
+
+
+def _open_pairs(entries: DataFrame) -> float:
+    """How many pairs within the buckets are not connected."""
+    parts = entries.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("n"))
+    pairs = parts.groupBy("bucket").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+    return pairs.agg(F.sum("pairs")).first()[0] or 0.0
+
+
 def _links(entries: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
     """Links (node, component) that connect the texts which similar pairs within the buckets connect.
 
-    All members of a small bucket are compared with each other. In a larger one a single member leads and is compared with all
-    that are not connected with it: the one that shares its buckets with most texts, as an original does among its edited
-    copies. If some stay apart, all but the leader are dealt again by finer bands, which bring together those that are more
-    alike. So the comparisons grow with the number of members and not with its square.
+    The members of large buckets that their leader leaves apart are dealt again by their rarest shingles, which bring together
+    all that are similar enough. There leaders are compared first, as long as that connects most of the others, and then all
+    pairs that are still apart. So no similar pair is missed, and copies of one text do not meet each other in all pairs.
     """
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
-    votes = entries.join(sizes, "bucket").groupBy("id").agg(F.sum("size").alias("votes"))
-    entries = entries.join(votes, "id").withColumn("component", F.col("id"))
+    votes = entries.join(entries.groupBy("bucket").agg(F.count("*").alias("size")), "bucket").groupBy("id").agg(F.sum("size").alias("votes"))
     groups = texts.select(F.col("id").alias("node"), F.col("id").alias("component"))
-    for level in range(1, 1000):
-        open_buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-        open_buckets = open_buckets.where("low != high").select("bucket", (F.col("size") <= SMALL_BUCKET).alias("all_lead"))
-        entries = entries.join(open_buckets, "bucket").checkpoint()
-        if entries.isEmpty():
-            break
-        slot = F.when(F.col("all_lead"), F.col("id"))
-        lead = entries.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("votes", F.xxhash64("id"), "id", "component")).alias("top"))
-        lead = lead.select("bucket", F.col("top.id").alias("leader"), F.col("top.component").alias("led")).checkpoint()
-        near = entries.join(lead, "bucket").where("component != led and (not all_lead or id > leader)")
-        similar = _similar(near.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), texts, rarity, least).checkpoint()
-        if not similar.isEmpty():
-            groups = connected_components(groups.toDF("a", "b").unionAll(similar))
-        # the leader has met its whole bucket; buckets whose members are all connected by now are done
-        left = entries.where("not all_lead").select("bucket", "id", "votes")
-        left = left.join(lead.select("bucket", F.col("leader").alias("id")), ["bucket", "id"], "left_anti")
-        left = left.join(groups.withColumnRenamed("node", "id"), "id")
-        apart = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        left = left.join(apart.select("bucket"), "bucket", "left_semi").checkpoint()
-        if left.isEmpty():
-            break
-        finer = _sketches(texts.join(left.select("id").distinct(), "id", "left_semi"), "id", "text", rarity, level)
-        dealt = left.join(finer.select("id", F.posexplode("bands").alias("band", "value")), "id")
-        entries = dealt.withColumn("bucket", F.xxhash64("bucket", "band", "value")).select("bucket", "id", "votes", "component")
+    entries = entries.join(votes, "id").withColumns({"rest": F.lit(0.0), "total": F.lit(0.0)})
+    left, groups = _meet(_apart(entries, groups), groups, texts, rarity, least)
+    if left.isEmpty():
+        return groups
+    members = left.select("id", "votes").distinct()
+    entries = _rare_shingles(texts.join(members, "id", "left_semi"), rarity, least).join(members, "id")
+    left, before = _apart(entries, groups), float("inf")
+    while pairs := _open_pairs(left):
+        left, groups = _meet(left, groups, texts, rarity, least, everyone=pairs > before / 2)
+        before = pairs
     return groups
 
 

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from gridlens.llm import near_duplicates as nd
 from gridlens.llm.components import connected_components
@@ -77,6 +78,20 @@ def test_links_in_a_large_group_are_found_with_few_comparisons(spark, make_docs,
     assert sum(compared) < 5 * len(made)
 
 
+def test_similar_pairs_in_a_large_bucket_are_all_linked(spark):
+    # pairs of similar texts, made up for the test, of which each is unlike all others of its bucket
+    rng = random.Random(5)
+    made = []
+    for _ in range(40):
+        base = words(rng, 200)
+        made += [" ".join(base), " ".join(base[:-18] + words(rng, 18))]
+    texts = spark.createDataFrame(list(enumerate(made)), "id bigint, text string")
+    rarity = spark.sparkContext.broadcast(nd.shingle_rarity(texts, "text"))
+    entries = texts.select(F.lit(1).cast("bigint").alias("bucket"), "id")
+    found = {r.node: r.component for r in nd._links(entries, texts, rarity, nd.SIMILARITY).collect()}
+    assert [found.get(i, i) for i in range(len(made))] == [i - i % 2 for i in range(len(made))]
+
+
 def test_one_document_of_each_class_stays(spark, make_docs):
     docs = make_docs("a b c d e f", "x y", "A b c d, e f", None, "", "x y")
     docs = docs.unionAll(spark.createDataFrame([(None, "x y", None, None, None)], docs.schema)).withColumnRenamed("lang", "class_id")
