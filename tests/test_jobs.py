@@ -124,3 +124,33 @@ def test_checked_alarms_are_stored_in_one_table_or_the_other(spark, small_dir, t
     both = loads.select(*alarms.columns).unionAll(rejects.select(*alarms.columns))
     whole = alarms.where((F.col("asset_kind") == "transformer") & F.col("dt").between(lo, hi - dt.timedelta(days=1)))
     assert whole.count() > 0 and both.exceptAll(whole).count() == 0 and whole.exceptAll(both).count() == 0
+
+
+def test_grains_of_one_pass_are_stored_at_once_and_as_alone(spark, small_dir, tmp_path):
+    at_once, alone = str(tmp_path / "once"), str(tmp_path / "alone")
+    lo, hi = dt.date(2024, 1, 1), dt.date(2024, 1, 15)
+    grains = ("day", "week", "month")
+    for subject in (J.FEEDER, J.TRANSFORMER):
+        J.report_backfill(spark, small_dir, at_once, [subject], grains, lo, hi)
+        for grain in grains:
+            J.report_backfill(spark, small_dir, alone, [subject], [grain], lo, hi)
+        for report in ("status_rollup", "alarms_rollup", "completeness_rollup", "unit_alarms_city", "alarm_breakdown"):
+            name = f"{subject}_{report}"
+            runs = {run for g, _, run, _ in ST.current_runs(spark, f"{at_once}/{name}") if g != "day"}
+            assert len(runs) == 1, name
+            assert held(spark, at_once, name) == held(spark, alone, name) != [], name
+
+
+def test_completeness_of_a_period_sums_its_days_and_keeps_the_latest_populations(spark):
+    columns = ("scope string, day date, period_key string, unit_id string, unit_name string, unit_level string, line_type string, "
+               "area string, channel string, registered long, mapped long, reporting long, expected long, collected_devices long, "
+               "collected_samples long")
+    row = lambda scope, day, unit, name, line, n: (scope, dt.date(2024, 1, day), "", unit, name, "4", line, "a", "p", n, n, n, 96, 1, n)
+    daily = spark.createDataFrame([
+        row("city", 1, "u", "old", None, 5), row("city", 2, "u", "new", None, 3), row("city", 1, "gone", "x", "l", 9),
+        row("crew", 1, "u", "crew", "l", 7),
+    ], columns)
+    out = UR.completeness_rollup(daily, {"week": (dt.date(2024, 1, 1), dt.date(2024, 1, 8)), "month": (dt.date(2024, 1, 1), dt.date(2024, 1, 2))},
+                                 "line_type")
+    found = sorted((r.grain, r.scope, r.unit_name, r.line_type, r.registered, r.expected, r.collected_samples) for r in out.collect())
+    assert found == [(g, *rest) for g in ("month", "week") for rest in (("city", "new", None, 3, 192, 8), ("crew", "crew", "l", 7, 96, 7))]
