@@ -53,3 +53,10 @@ def test_org_tree_is_broadcast_only_while_spark_allows_its_size(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "BroadcastHashJoin" not in large
+
+
+@pytest.mark.parametrize("name", ["trip_summary", "trip_period_ratios"])
+def test_ratios_to_other_periods_read_the_events_once_per_report(spark, small_dir, name):
+    plan = getattr(folder_runs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    reads = [line for line in plan.splitlines() if "Relation [" in line and "switch_state" in line]
+    assert len(reads) == {"trip_summary": 1, "trip_period_ratios": 2}[name]  # ratios are given for months and for quarters
