@@ -60,3 +60,11 @@ def test_ratios_to_other_periods_read_the_events_once_per_report(spark, small_di
     plan = getattr(folder_runs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     reads = [line for line in plan.splitlines() if "Relation [" in line and "switch_state" in line]
     assert len(reads) == {"trip_summary": 1, "trip_period_ratios": 2}[name]  # ratios are given for months and for quarters
+
+
+def test_unit_alarms_join_groups_before_giving_each_its_items(spark, small_dir):
+    plan = folder_runs.feeder_unit_alarms_crew(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    joins = [i for i, line in enumerate(lines) if "Join LeftOuter" in line]
+    items = [i for i, line in enumerate(lines) if "Generate explode([" in line and "load_" in line]
+    assert items and items[0] < joins[0]
