@@ -154,3 +154,32 @@ def test_completeness_of_a_period_sums_its_days_and_keeps_the_latest_populations
                                  "line_type")
     found = sorted((r.grain, r.scope, r.unit_name, r.line_type, r.registered, r.expected, r.collected_samples) for r in out.collect())
     assert found == [(g, *rest) for g in ("month", "week") for rest in (("city", "new", None, 3, 192, 8), ("crew", "crew", "l", 7, 96, 7))]
+
+
+def test_unit_reports_are_moved_before_groups_are_given_their_items(spark, small_dir, tmp_path, monkeypatch):
+    moved, replace = {}, ST.replace_grains
+
+    def counted(df, target, *args):
+        moved[target.rsplit("/", 1)[1]] = df.count()
+        return replace(df, target, *args)
+
+    monkeypatch.setattr(ST, "replace_grains", counted)
+    stored = {}
+    for job in (J.feeder_job, J.transformer_job):
+        for grain in ("day", "month"):
+            stored |= {r.report: r.rows for r in job(spark, small_dir, str(tmp_path), grain, [dt.date(2024, 3, 1)]).collect()}
+    channels = [r for r in stored if "completeness" in r]
+    assert len(channels) == 6 and all(stored[r] == len(UR.CHANNELS) * moved[r] > 0 for r in channels)
+    items = len(AL.unit_items(with_severity_items=True))
+    assert all(stored[r] == items * moved[r] > 0 for r in ("feeder_unit_alarms_city", "feeder_unit_alarms_crew"))
+
+
+def test_completeness_rollups_keep_groups_without_a_class(spark):
+    rows = [("city", dt.date(2024, 3, d), "", "u", "n", "4", None, "1", ch, 5, 4, d, 96, d, 10 * d)
+            for d in (1, 2) for ch in UR.CHANNELS]
+    daily = spark.createDataFrame(rows, "scope string, day date, period_key string, unit_id string, unit_name string, unit_level string, "
+                                  "line_type string, area string, channel string, registered long, mapped long, reporting long, "
+                                  "expected long, collected_devices long, collected_samples long")
+    month = UR.completeness_rollup(daily, {"month": None}, "line_type").collect()
+    assert {r.channel for r in month} == set(UR.CHANNELS) and len(month) == len(UR.CHANNELS)
+    assert {(r.line_type, r.reporting, r.expected, r.collected_devices, r.collected_samples) for r in month} == {(None, 2, 192, 3, 30)}
