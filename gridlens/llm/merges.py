@@ -6,6 +6,8 @@ from collections.abc import Callable, Container
 
 #: Neighbours whose compatibility is remembered; the memory is cleared beyond.
 REMEMBERED = 500_000
+#: The rank of neighbours that do not merge.
+NEVER = float("inf")
 
 
 class PrefixMerges:
@@ -51,19 +53,26 @@ class PrefixMerges:
         if known is None:
             if len(self.together) >= REMEMBERED:
                 self.together.clear()
-            known = self.together[left, right] = self.rank(left, right) is None and self.merge(left + right) == [left, right]
+            known = self.together[left, right] = self.rank(left, right) is None and self.merge(left + right, len(left)) == [left, right]
         return known
 
-    def merge(self, text: str) -> list[str]:
-        """The encoding of a short string: the best neighbours merge first, the leftmost of equals."""
+    def merge(self, text: str, apart: int = 0) -> list[str] | None:
+        """The encoding of a short string: the best neighbours merge first, the leftmost of equals.
+
+        Nothing is given as soon as the symbols before and after place `apart` merge, if there is one.
+        """
         parts, rank = list(text), self.rank
-        ranks = [rank(a, b) for a, b in zip(parts, parts[1:], strict=False)]
-        while open_pairs := [(r, i) for i, r in enumerate(ranks) if r is not None]:
-            at = min(open_pairs)[1]
+        ranks = [NEVER if (r := rank(a, b)) is None else r for a, b in zip(parts, parts[1:], strict=False)]
+        while ranks and (lowest := min(ranks)) != NEVER:
+            at = ranks.index(lowest)
+            if at < apart:
+                apart -= 1
+                if at == apart:
+                    return None
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
             del ranks[at]
             if at:
-                ranks[at - 1] = rank(parts[at - 1], parts[at])
+                ranks[at - 1] = NEVER if (r := rank(parts[at - 1], parts[at])) is None else r
             if at < len(ranks):
-                ranks[at] = rank(parts[at], parts[at + 1])
+                ranks[at] = NEVER if (r := rank(parts[at], parts[at + 1])) is None else r
         return parts

@@ -40,6 +40,10 @@ class PrefixViterbi:
         self.unknown = min(scores.values()) - UNKNOWN_PENALTY
         rank = lambda a, b: None if (s := scores.get(a + b)) is None else -s
         self.merges = PrefixMerges(scores, self.longest, rank) if byte_pair else None
+        #: the length of the longest piece that ends in two characters
+        self.ends: dict[str, int] = {}
+        for piece in scores:
+            self.ends[piece[-2:]] = max(len(piece), self.ends.get(piece[-2:], 1))
         self.text, self.best, self.last = "", [0.0], [""]
 
     def segment(self, text: str) -> list[str]:
@@ -48,9 +52,47 @@ class PrefixViterbi:
             if a != b:
                 break
             kept += 1
+        del self.best[kept + 1 :], self.last[kept + 1 :]
+        (self._merged if self.merges else self._highest)(text, kept)
+        self.text = text
+        out, at, last = [], len(text), self.last
+        while at:
+            piece = last[at]
+            out.append(piece)
+            at -= len(piece)
+        out.reverse()
+        return out
+
+    def _merged(self, text: str, kept: int) -> None:
+        """Goes on from the first `kept` characters along the one path that merges leave."""
+        best, last, scores, ends = self.best, self.last, self.scores, self.ends
+        fits, together = self.merges.fits, self.merges.together
+        for end in range(kept + 1, len(text) + 1):
+            # no piece with this end is longer
+            start = end - ends.get(text[end - 2 : end], 1) if end > 1 else 0
+            if start < 0:
+                start = 0
+            while True:
+                part = text[start:end]
+                score = scores.get(part)
+                if score is None and start == end - 1:
+                    score = self.unknown
+                if score is not None:
+                    if not start:
+                        break
+                    before = last[start]
+                    known = together.get((before, part))
+                    if fits(before, part) if known is None else known:
+                        break
+                start += 1
+                if start == end:
+                    raise ValueError(f"no piece ends {text[:end]!r}")
+            best.append(best[start] + score)
+            last.append(part)
+
+    def _highest(self, text: str, kept: int) -> None:
+        """Goes on from the first `kept` characters with the highest total scores."""
         best, last, scores = self.best, self.last, self.scores
-        del best[kept + 1 :], last[kept + 1 :]
-        fits = self.merges.fits if self.merges else None
         for end in range(kept + 1, len(text) + 1):
             top, piece = -np.inf, ""
             for start in range(max(0, end - self.longest), end):
@@ -60,20 +102,10 @@ class PrefixViterbi:
                     if start < end - 1:
                         continue
                     score = self.unknown
-                if fits:
-                    if not start or fits(last[start], part):
-                        top, piece = best[start] + score, part
-                        break
-                elif best[start] + score > top:
+                if best[start] + score > top:
                     top, piece = best[start] + score, part
             best.append(top)
             last.append(piece)
-        self.text = text
-        out, at = [], len(text)
-        while at:
-            out.append(last[at])
-            at -= len(last[at])
-        return out[::-1]
 
 
 class PieceCodec:
@@ -110,9 +142,12 @@ class PieceCodec:
             self.viterbi.merges.together.clear()
 
     def word(self, word: str) -> bytes:
+        found = self.viterbi.segment(word.replace(" ", SPACE))
+        ids = list(map(self.ids.get, found))
+        if None not in ids:
+            return array("i", ids).tobytes()
         out = array("i")
-        for piece in self.viterbi.segment(word.replace(" ", SPACE)):
-            i = self.ids.get(piece)
+        for piece, i in zip(found, ids, strict=True):
             out.extend([self.bytes[b] for b in piece.encode()] if i is None else [i])
         return out.tobytes()
 
